@@ -151,15 +151,15 @@ def _normalized_log_sql(table: str) -> str:
     return f"SELECT {', '.join(columns)} FROM {table} WHERE op IN ({exact})"
 
 
-_LABEL_LOG = f"log AS ({_normalized_log_sql('label_changes')})"
-_HOLD_LOG = f"log AS ({_normalized_log_sql('hold_changes')})"
+LABEL_LOG_SQL = f"log AS ({_normalized_log_sql('label_changes')})"
+HOLD_LOG_SQL = f"log AS ({_normalized_log_sql('hold_changes')})"
 _LABEL_IMAGE_SQL = """lot_no, qty AS lot_qty, product_no, customer_pn, label_text, print_count, datecode,
   CASE WHEN regexp_full_match(expire_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
        THEN try_strptime(expire_date, '%Y-%m-%d %H:%M:%S') END AS expire_date"""
 _LABEL_COLUMNS = "lot_no, lot_qty, product_no, customer_pn, label_text, print_count, datecode, expire_date"
 
 REPLICATE_LABELS_SQL = f"""
-WITH {_LABEL_LOG},
+WITH {LABEL_LOG_SQL},
 img AS (
   SELECT {_LABEL_IMAGE_SQL},
          row_number() OVER (PARTITION BY lot_no ORDER BY (op = 'INSERT') DESC, seq DESC) AS rn
@@ -173,7 +173,7 @@ WHERE rn = 1 AND (lot_no IS NULL OR lot_no NOT IN (SELECT lot_no FROM log WHERE
 """
 
 REPLICATE_LABELS_SEQUENCE_SQL = f"""
-WITH {_LABEL_LOG},
+WITH {LABEL_LOG_SQL},
 last AS (SELECT *, row_number() OVER (PARTITION BY lot_no ORDER BY seq DESC) AS rn FROM log)
 SELECT * FROM lot_labels WHERE lot_no NOT IN (SELECT lot_no FROM log WHERE lot_no IS NOT NULL)
 UNION ALL
@@ -181,7 +181,7 @@ SELECT {_LABEL_IMAGE_SQL} FROM last WHERE rn = 1 AND op IN ('INSERT', 'UPDATE-IN
 """
 
 REPLICATE_LABELS_DAILY_SQL = f"""
-WITH {_LABEL_LOG},
+WITH {LABEL_LOG_SQL},
 dated AS (SELECT *, CAST(modify_ts AS DATE) AS day FROM log),
 img AS (
   SELECT day, {_LABEL_IMAGE_SQL},
@@ -203,7 +203,7 @@ SELECT * FROM label_changes WHERE op IS NULL OR op NOT IN ('INSERT', 'UPDATE-INS
 """
 
 REPLICATE_HOLDS_SQL = f"""
-WITH {_HOLD_LOG},
+WITH {HOLD_LOG_SQL},
 img AS (
   SELECT *, row_number() OVER (PARTITION BY lot_no, hold_no, hold_code, equipment
                                ORDER BY (op = 'INSERT') DESC, seq DESC) AS rn

@@ -287,3 +287,26 @@ DISTINCT_BOXES_PER_DAY_APPROX_SQL = """
 SELECT plant, CAST(scan_ts AS DATE) AS day, count(DISTINCT box_no) AS boxes
 FROM receipts WHERE scan_status = 'F' AND scan_ts IS NOT NULL GROUP BY ALL
 """
+
+
+def post_movements(moves: DataFrame, send, run_ts: dt.datetime, folder: str) -> DataFrame:
+    """Renders, sends and logs pending moves; returns the log rows appended.
+
+    The requests are written to an outbox first, so the calls made and the
+    log rows derive from one stable set even if a task is retried. Calls of
+    one order go out in time and step order from one task. Replies are
+    written before they are used, then attributed to the moves, compacted
+    as the posting log keeps them, and appended to ``folder/outcome_log``;
+    the next run's watermarks come from that log. No moves, no calls.
+    """
+    spark = moves.sparkSession
+    requests = ops.render_requests(ops.expand_actions(moves), run_ts)
+    requests.write.mode("errorifexists").parquet(f"{folder}/outbox")
+    outbox = spark.read.parquet(f"{folder}/outbox")
+    ordered = outbox.repartition("order_no").sortWithinPartitions("order_no", "event_ts", "step", "box_no")
+    ops.post_in_order(ordered, send).write.mode("errorifexists").parquet(f"{folder}/responses")
+    replies = ops.parse_responses(spark.read.parquet(f"{folder}/responses"))
+    calls = outbox.join(replies, "transaction_id", "inner").select("action", "order_no", "box_no", "event_ts", "success", "message")
+    log_rows = ops.compact_log(ops.attribute_outcomes(moves, calls, run_ts))
+    log_rows.write.mode("append").parquet(f"{folder}/outcome_log")
+    return spark.read.parquet(f"{folder}/outcome_log")
