@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from lotflow.functions import formulas
 from lotflow.functions.columns import ts_literal, zero_non_finite
@@ -100,10 +100,9 @@ def _evaluate_case(settings: DataFrame, texts: list[str | None]) -> DataFrame:
 
 
 def _evaluate_batches(settings: DataFrame) -> DataFrame:
-    schema = (
-        settings.schema.add(StructField("formula_ok", BooleanType()))
-        .add(StructField("machine_time", DoubleType()))
-        .add(StructField("labour_time", DoubleType()))
+    schema = StructType(
+        list(settings.schema.fields)
+        + [StructField("formula_ok", BooleanType()), StructField("machine_time", DoubleType()), StructField("labour_time", DoubleType())]
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -35,7 +35,7 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest committed version number of a versioned table, if any."""
     versions = []
     for name in list_names(spark, table):
-        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
+        if name.startswith("v=") and name[2:].isdigit() and path_exists(spark, f"{table}/{name}/_SUCCESS"):
             versions.append(int(name[2:]))
     return max(versions) if versions else None
 
