@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import normalize_nulls
+from lotflow.sources.sinks import materialize
 
 EXACT_OPS = ("INSERT", "UPDATE-INS", "UPDATE-DEL", "DELETE")
 IMAGE_OPS = ("INSERT", "UPDATE-INS")
@@ -62,13 +63,19 @@ def apply_phased(
     """
     log = changes.withColumn("_batch", batch if batch is not None else F.lit(0))
     names = replica.columns
-    images = log.filter(F.col("op").isin(*IMAGE_OPS)).select(
-        *image_keys, "_batch", (F.col("op") == "INSERT").alias("_is_insert"), "seq", F.struct(*image).alias("_img")
+    # One pass over the log: per image key and batch, the chosen image and which removals occur.
+    # It is materialised because all three phases read it; the log is scanned and shuffled once.
+    image_row = F.struct((F.col("op") == "INSERT").alias("_is_insert"), "seq", F.struct(*image).alias("_img"))
+    per_batch = materialize(
+        log.groupBy(*image_keys, "_batch").agg(
+            F.max(F.when(F.col("op").isin(*IMAGE_OPS), image_row)).alias("_pick"),
+            F.bool_or(F.col("op") == "UPDATE-DEL").alias("_updel"),
+            F.bool_or(F.col("op") == "DELETE").alias("_delete"),
+        )
     )
-    chosen = images.groupBy(*image_keys, "_batch").agg(F.max(F.struct("_is_insert", "seq", "_img")).alias("_pick"))
-    chosen = chosen.select(*image_keys, "_batch", F.col("_pick._img").alias("_img"))
-    first_phase = log.filter(F.col("op") == "UPDATE-DEL").groupBy(*image_keys).agg(F.max("_batch").alias("_last_updel"))
-    third_phase = log.filter(F.col("op") == "DELETE").groupBy(*delete_keys).agg(F.max("_batch").alias("_last_delete"))
+    chosen = per_batch.filter(F.col("_pick").isNotNull()).select(*image_keys, "_batch", F.col("_pick._img").alias("_img"))
+    first_phase = per_batch.filter("_updel").groupBy(*image_keys).agg(F.max("_batch").alias("_last_updel"))
+    third_phase = per_batch.filter("_delete").groupBy(*delete_keys).agg(F.max("_batch").alias("_last_delete"))
     # A batch-b image is removed by an 'UPDATE-DEL' of a later batch or a 'DELETE' of batch b or later.
     survivors = _null_safe_join(chosen, first_phase, image_keys, "left")
     survivors = survivors.filter(F.col("_last_updel").isNull() | (F.col("_last_updel") <= F.col("_batch")))

@@ -11,7 +11,7 @@ from lotflow.functions.timeparse import strict_compact_date
 from lotflow.operators import ledger as ops
 from lotflow.operators.stock import Site
 from lotflow.session import job_folder, run_folder
-from lotflow.sources.sinks import publish_version
+from lotflow.sources.sinks import materialize, publish_version
 from lotflow.sources.tables import load
 
 SITE = Site()
@@ -156,12 +156,11 @@ def submit_confirmations(spark: SparkSession, root: str) -> DataFrame:
     confirmations = load(spark, root, "confirmations")
     admitted, rebased = _rebased(confirmations, ledger, bounds["a"], bounds["b"])
     ids = ops.assign_batch_ids(admitted, "order_no", ["order_no", "posting_date"], ops.run_stamp(RUN_TS, ledger))
-    staged = (
+    staged = materialize(
         rebased.join(ids, ["order_no", "posting_date"], "inner")
         .withColumn("counter", F.col("new_counter"))
         .drop("new_counter")
         .withColumn("tenant", F.lit(SITE.tenant))
-        .checkpoint()
     )
     return stage_and_record(staged, folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotflow.operators import rules as ops
 from lotflow.session import job_folder
-from lotflow.sources.sinks import append_table
+from lotflow.sources.sinks import append_table, materialize
 from lotflow.sources.tables import load
 
 # Run time stamped on the rows of the default standard-time run.
@@ -23,7 +23,7 @@ def compute_standard_times(settings: DataFrame, run_ts: dt.datetime, table: str,
     instead. Returns the appended rows.
     """
     routed = ops.route_filter(ops.kept_rules(settings))
-    evaluated = ops.evaluate_formulas(routed).checkpoint()
+    evaluated = materialize(ops.evaluate_formulas(routed))
     append_table(evaluated.filter(~F.col("formula_ok")).select("setting_id", "formula", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts")), quarantine)
     rows = ops.standard_times(evaluated, run_ts)
     append_table(rows, table)

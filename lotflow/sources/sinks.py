@@ -18,6 +18,20 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` under the shared checkpoint folder and returns it read back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    Catalyst prunes each branch differently, so without this the input would
+    be scanned once per branch. The checkpoint is reliable storage, so it
+    survives the loss of executors.
+    """
+    from lotflow.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
