@@ -64,3 +64,12 @@ def reporting_window(run_date: dt.date, mode: str) -> tuple[dt.datetime, dt.date
     if mode == "month_to_date":
         return yesterday.replace(day=1), tomorrow
     raise ValueError(f"unknown window mode {mode!r}")
+
+
+def legacy_archive_path(prefix: str, device: Column, ts: Column) -> Column:
+    """The archive path of a reading in the flat legacy layout.
+
+    ``prefix/DEVICE/yyyyMM/yyyyMMdd``: the same folders Spark writes as
+    ``feed=/device_dir=/month=/day=`` partitions, spelled without keys.
+    """
+    return F.concat_ws("/", F.lit(prefix.rstrip("/")), device, F.date_format(ts, "yyyyMM"), F.date_format(ts, "yyyyMMdd"))
