@@ -314,3 +314,41 @@ FROM confirmations
 WHERE regexp_full_match(posting_date, '[0-9]{8}') AND try_strptime(posting_date, '%Y%m%d') IS NOT NULL
   AND event_ts IS NOT NULL AND CAST(event_ts AS DATE) > CAST(try_strptime(posting_date, '%Y%m%d') AS DATE)
 """
+
+
+def confirmation_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant and posting day: confirmations, and order-days unsent, pending or answered.
+
+    An order-day's state is that of its latest ledger attempt for the tenant;
+    order-days without an attempt are unsent.
+    """
+    confirmations = load(spark, root, "confirmations")
+    order_days = confirmations.groupBy("plant", "posting_date", "order_no").agg(F.count(F.lit(1)).alias("_rows"))
+    attempts = load(spark, root, "ledger").filter(F.col("tenant") == SITE.tenant)
+    latest = attempts.groupBy("order_no", "posting_date").agg(F.max(F.struct("batch_id", "action", "status")).alias("_top"))
+    joined = order_days.join(latest, ["order_no", "posting_date"], "left")
+    return joined.groupBy("plant", "posting_date").agg(
+        F.sum("_rows").cast("bigint").alias("confirmations"),
+        F.count(F.lit(1)).alias("order_days"),
+        F.count_if(F.col("_top").isNull()).alias("unsent"),
+        F.count_if(F.col("_top.status") == ops.PENDING).alias("pending"),
+        F.count_if(F.col("_top.status").isin(ops.ACCEPTED, ops.REJECTED, ops.STAGING_FAILED)).alias("answered"),
+    )
+
+
+CONFIRMATION_BACKLOG_SQL = """
+WITH od AS (SELECT plant, posting_date, order_no, count(*) AS n FROM confirmations GROUP BY 1, 2, 3),
+latest AS (
+  SELECT order_no, posting_date, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no, posting_date
+           ORDER BY batch_id DESC, action DESC, status DESC NULLS LAST) AS rn
+    FROM ledger WHERE tenant = '800')
+  WHERE rn = 1
+)
+SELECT od.plant, od.posting_date, sum(od.n) AS confirmations, count(*) AS order_days,
+       count(*) FILTER (WHERE l.order_no IS NULL) AS unsent,
+       count(*) FILTER (WHERE l.status = '001') AS pending,
+       count(*) FILTER (WHERE l.status IN ('002', '003', '004')) AS answered
+FROM od LEFT JOIN latest l ON l.order_no = od.order_no AND l.posting_date = od.posting_date
+GROUP BY 1, 2
+"""

@@ -250,3 +250,28 @@ LABEL_CHURN_TOP_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, lot_no) AS INTEGER) AS position, lot_no, count(*) AS changes
 FROM label_changes GROUP BY lot_no ORDER BY changes DESC, lot_no LIMIT 10
 """
+
+
+def hold_lot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per lot of the hold replica: holds, open holds, released holds and held hours."""
+    holds = phased_holds(load(spark, root, "hold_changes"))
+    released = F.col("hold_ts").isNotNull() & F.col("release_ts").isNotNull()
+    hours = F.when(released, seconds_between(F.col("hold_ts"), F.col("release_ts")) / F.lit(3600.0))
+    return holds.groupBy("lot_no").agg(
+        F.count(F.lit(1)).alias("holds"),
+        F.count_if(F.col("release_ts").isNull()).alias("open_holds"),
+        F.count_if(released).alias("released"),
+        F.sum(hours).alias("held_hours"),
+        F.min("hold_ts").alias("first_hold_ts"),
+        F.max("hold_ts").alias("last_hold_ts"),
+    )
+
+
+HOLD_LOT_HISTORY_SQL = f"""
+WITH r AS ({REPLICATE_HOLDS_SQL})
+SELECT lot_no, count(*) AS holds, count(*) FILTER (WHERE release_ts IS NULL) AS open_holds,
+       count(*) FILTER (WHERE hold_ts IS NOT NULL AND release_ts IS NOT NULL) AS released,
+       sum(epoch_us(release_ts - hold_ts) / 3600000000.0) FILTER (WHERE hold_ts IS NOT NULL AND release_ts IS NOT NULL) AS held_hours,
+       min(hold_ts) AS first_hold_ts, max(hold_ts) AS last_hold_ts
+FROM r GROUP BY lot_no
+"""

@@ -310,3 +310,36 @@ def post_movements(moves: DataFrame, send, run_ts: dt.datetime, folder: str) ->
     log_rows = ops.compact_log(ops.attribute_outcomes(moves, calls, run_ts))
     log_rows.write.mode("append").parquet(f"{folder}/outcome_log")
     return spark.read.parquet(f"{folder}/outcome_log")
+
+
+def posting_outcomes_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per work order in the posting log: attempts, failures, boxes and the latest outcome.
+
+    Only receipt and return rows ('IN', 'OUT') count. The latest outcome is
+    the row with the greatest event time, then run time, then status.
+    """
+    log = load(spark, root, "outcome_log").filter(F.col("direction").isin("IN", "OUT"))
+    grouped = log.groupBy("order_no").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == "FAIL").alias("failures"),
+        F.count_distinct("box_no").alias("boxes"),
+        F.max(F.struct("event_ts", "run_ts", "status")).alias("_last"),
+    )
+    return grouped.select(
+        "order_no", "attempts", "failures", "boxes", F.col("_last.event_ts").alias("last_event_ts"), F.col("_last.status").alias("last_status")
+    )
+
+
+POSTING_OUTCOMES_BY_ORDER_SQL = """
+SELECT order_no, attempts, failures, boxes, last_event_ts, last_status FROM (
+  SELECT order_no, count(*) OVER w AS attempts, count(*) FILTER (WHERE status = 'FAIL') OVER w AS failures,
+         event_ts AS last_event_ts, status AS last_status,
+         row_number() OVER (PARTITION BY order_no ORDER BY event_ts DESC NULLS LAST, run_ts DESC NULLS LAST,
+                            status DESC NULLS LAST) AS rn
+  FROM outcome_log WHERE direction IN ('IN', 'OUT')
+  WINDOW w AS (PARTITION BY order_no)
+) x JOIN (
+  SELECT order_no AS o, count(DISTINCT box_no) AS boxes FROM outcome_log WHERE direction IN ('IN', 'OUT') GROUP BY 1
+) b ON b.o = x.order_no
+WHERE rn = 1
+"""
