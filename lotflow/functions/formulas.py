@@ -13,7 +13,6 @@ IEEE double: a division by zero gives an infinity or NaN rather than an error.
 from __future__ import annotations
 
 import ast
-import math
 import re
 
 import numpy as np
@@ -121,6 +120,3 @@ def evaluate_numpy(tree: ast.expr, values: dict[str, np.ndarray]) -> np.ndarray:
     with np.errstate(all="ignore"):
         return {"+": np.add, "-": np.subtract, "*": np.multiply, "/": np.divide}[_BINARY[type(tree.op)]](left, right)
 
-
-def finite_or_zero(value: float | None) -> float:
-    return value if value is not None and math.isfinite(value) else 0.0

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import stock as ops
-from lotflow.operators.latest import latest_per_key
 from lotflow.operators.watermarks import high_watermarks as watermark_row
 from lotflow.operators.watermarks import incremental_scan, late_arrivals, read_watermarks
 from lotflow.sources.tables import load

@@ -51,3 +51,14 @@ def test_subtract_rows_keeps_single_occurrences_only(spark):
 def test_legacy_archive_path(spark):
     df = spark.createDataFrame([("ADS-01-T01", dt.datetime(2024, 2, 3, 1, 2, 3))], "device string, ts timestamp_ntz")
     assert df.select(legacy_archive_path("/arch/ADS/", F.col("device"), F.col("ts"))).first()[0] == "/arch/ADS/ADS-01-T01/202402/20240203"
+
+
+def test_latest_and_first_per_key_group_null_keys(spark):
+    from lotflow.operators.latest import first_per_key, latest_per_key
+
+    rows = spark.createDataFrame(
+        [(None, 1, "a"), (None, 3, "b"), ("k", 2, "c"), ("k", 2, "d"), ("k", None, "e")], "key string, seq int, v string")
+    latest = sorted((r["key"] or "", r["seq"], r["v"]) for r in latest_per_key(rows, ["key"], ["seq"], ["v"]).collect())
+    first = sorted((r["key"] or "", r["seq"], r["v"]) for r in first_per_key(rows, ["key"], ["seq"], ["v"]).collect())
+    assert latest == [("", 3, "b"), ("k", 2, "d")]
+    assert first == [("", 1, "a"), ("k", None, "e")]
