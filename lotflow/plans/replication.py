@@ -100,9 +100,17 @@ def replicate_holds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Lots whose rows differ between the replica and its last-change-wins update."""
+    """Lots whose rows differ between the replica and its last-change-wins update.
+
+    Only lots named by an applied change can differ, so both sides are cut to
+    those lots before rows are compared; a daily log then costs a shuffle of
+    the day's lots, not of the whole replica.
+    """
     old = load(spark, root, "lot_labels")
-    return ops.snapshot_diff(old, sequence_labels(old, load(spark, root, "label_changes")), "lot_no")
+    log = load(spark, root, "label_changes")
+    touched = ops.applicable(log).select("lot_no").distinct()
+    new = sequence_labels(old, log).join(touched, "lot_no", "left_semi")
+    return ops.snapshot_diff(old.join(touched, "lot_no", "left_semi"), new, "lot_no")
 
 
 def open_holds_by_code(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,14 @@ def test_versions_publish_in_order(spark):
     assert latest_version(spark, table) == 1
     assert [r["x"] for r in read_latest(spark, table).collect()] == [2]
     assert spark.read.parquet(f"{table}/v=0_position").first()["position"] == "7"
+
+
+def test_receipt_exception_report_counts_rows(spark):
+    from lotflow.plans import orders
+
+    root = data_root("sf0.001")
+    folder = tempfile.mkdtemp(prefix="lotflow-exceptions-") + "/report"
+    rows, reported = orders.report_receipt_exceptions(load(spark, root, "receipts"), load(spark, root, "work_orders"), folder)
+    assert reported == rows.count() > 0
+    written = spark.read.option("header", True).csv(folder)
+    assert written.count() == reported
