@@ -41,9 +41,37 @@ def ts_literal(value: dt.datetime | dt.date | str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+_TRUNCATION = {"second": (19, ""), "minute": (16, ":00"), "hour": (13, ":00:00"), "day": (10, " 00:00:00")}
+
+
+def truncate_ntz(col: Column, unit: str) -> Column:
+    """A zone-less timestamp truncated to ``unit`` ('second', 'minute', 'hour', 'day').
+
+    Spark's ``date_trunc`` goes through the session time zone, which moves
+    wall-clock times that fall in a daylight-saving gap. Truncating the text
+    form keeps the wall-clock value whatever the session zone.
+    """
+    length, suffix = _TRUNCATION[unit]
+    return F.concat(F.substring(col.cast("string"), 1, length), F.lit(suffix)).try_cast("timestamp_ntz")
+
+
+def day_text(col: Column, pattern: str = "yyyyMMdd") -> Column:
+    """The calendar day (or month, with 'yyyyMM') of a zone-less timestamp as text, zone-independent."""
+    return F.date_format(F.to_date(col), pattern)
+
+
+def wall_clock_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp's wall-clock value.
+
+    The text form is read as a UTC time, so no session time zone (and no
+    daylight-saving gap) enters the arithmetic.
+    """
+    return F.unix_micros(F.concat(col.cast("string"), F.lit("Z")).try_cast("timestamp"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds with fraction, for zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(1_000_000.0)
 
 
 def reporting_window(run_date: dt.date, mode: str) -> tuple[dt.datetime, dt.datetime]:
@@ -72,4 +100,4 @@ def legacy_archive_path(prefix: str, device: Column, ts: Column) -> Column:
     ``prefix/DEVICE/yyyyMM/yyyyMMdd``: the same folders Spark writes as
     ``feed=/device_dir=/month=/day=`` partitions, spelled without keys.
     """
-    return F.concat_ws("/", F.lit(prefix.rstrip("/")), device, F.date_format(ts, "yyyyMM"), F.date_format(ts, "yyyyMMdd"))
+    return F.concat_ws("/", F.lit(prefix.rstrip("/")), device, day_text(ts, "yyyyMM"), day_text(ts))

@@ -31,10 +31,5 @@ def strict_compact_date(col: Column) -> Column:
     return F.when(F.regexp_like(col, F.lit(COMPACT_DATE_PATTERN)), _try_cast(dashed, "date"))
 
 
-def compact_date(col: Column) -> Column:
-    """A date as 'yyyyMMdd' text."""
-    return F.date_format(col, "yyyyMMdd")
-
-
 def _try_cast(col: Column, type_name: str) -> Column:
     return col.try_cast(type_name)

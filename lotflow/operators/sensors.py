@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.functions.columns import is_finite, seconds_between
+from lotflow.functions.columns import day_text, is_finite, seconds_between, truncate_ntz
 from lotflow.functions.timeparse import strict_timestamp
 
 ARCHIVE_PARTITIONS = ["feed", "device_dir", "month", "day"]
@@ -76,7 +76,7 @@ def hourly_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     its values in one place. Rank error is at most 1/accuracy of the group.
     """
     timed = with_reading_time(readings).filter(F.col("ts").isNotNull() & is_finite(F.col("value")))
-    hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    hour = truncate_ntz(F.col("ts"), "hour")
     grouped = timed.groupBy("device", hour.alias("hour")).agg(F.percentile_approx("value", [0.5, 0.95], accuracy).alias("_q"))
     return grouped.select("device", "hour", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
@@ -91,7 +91,7 @@ def reading_gaps(readings: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
     Only valid for thresholds of at least one hour.
     """
     timed = with_reading_time(readings).filter(F.col("ts").isNotNull())
-    hours = timed.groupBy("device", F.date_trunc("hour", F.col("ts")).alias("_hour")).agg(
+    hours = timed.groupBy("device", truncate_ntz(F.col("ts"), "hour").alias("_hour")).agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last")
     )
     ordered = Window.partitionBy("device").orderBy("_hour")
@@ -129,5 +129,5 @@ def archive_layout(timed: DataFrame) -> DataFrame:
     valid = timed.filter(F.col("ts").isNotNull())
     return valid.select(
         "device", "value", "time", "feed", F.col("device").alias("device_dir"),
-        F.date_format("ts", "yyyyMM").alias("month"), F.date_format("ts", "yyyyMMdd").alias("day"),
+        day_text(F.col("ts"), "yyyyMM").alias("month"), day_text(F.col("ts")).alias("day"),
     )

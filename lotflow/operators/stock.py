@@ -213,7 +213,7 @@ def render_requests(actions: DataFrame, run_ts: dt.datetime) -> DataFrame:
     identity = F.concat_ws(
         "|", "order_no", F.coalesce("box_no", F.lit("")), F.col("event_ts").cast("string"), "action", F.col("step").cast("string")
     )
-    send_time = F.date_format(ts_literal(run_ts), "yyyy-MM-dd HH:mm:ss")
+    send_time = F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S"))
     tid = F.upper(F.substring(F.sha2(identity, 256), 1, 32))
 
     def element(tag: str, value) -> F.Column:

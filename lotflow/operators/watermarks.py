@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.columns import ts_literal
+from lotflow.functions.columns import truncate_ntz, ts_literal
 
 
 def high_watermarks(outcome_log: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def high_watermarks(outcome_log: DataFrame) -> DataFrame:
         F.max(F.when(F.col("direction") == "IN", F.col("event_ts"))).alias("w_in"),
         F.max(F.when(F.col("direction") == "OUT", F.col("event_ts"))).alias("w_out"),
     )
-    in_wm = F.date_trunc("second", F.col("w_in")).cast("timestamp_ntz")
-    out_wm = F.date_trunc("second", F.col("w_out")).cast("timestamp_ntz")
+    in_wm = truncate_ntz(F.col("w_in"), "second")
+    out_wm = truncate_ntz(F.col("w_out"), "second")
     return latest.select(in_wm.alias("in_watermark"), F.coalesce(out_wm, in_wm).alias("out_watermark"))
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow.functions.columns import ts_literal
 from lotflow.operators import rules as ops
 from lotflow.session import job_folder
 from lotflow.sources.sinks import append_table, materialize
@@ -24,7 +25,7 @@ def compute_standard_times(settings: DataFrame, run_ts: dt.datetime, table: str,
     """
     routed = ops.route_filter(ops.kept_rules(settings))
     evaluated = materialize(ops.evaluate_formulas(routed))
-    append_table(evaluated.filter(~F.col("formula_ok")).select("setting_id", "formula", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts")), quarantine)
+    append_table(evaluated.filter(~F.col("formula_ok")).select("setting_id", "formula", ts_literal(run_ts).alias("run_ts")), quarantine)
     rows = ops.standard_times(evaluated, run_ts)
     append_table(rows, table)
     return rows

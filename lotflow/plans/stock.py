@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow.functions.columns import seconds_between
 from lotflow.operators import stock as ops
 from lotflow.operators.watermarks import high_watermarks as watermark_row
 from lotflow.operators.watermarks import incremental_scan, late_arrivals, read_watermarks
@@ -42,7 +43,7 @@ def late_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Scans stored after the watermark with an earlier scan time: never extracted."""
     w_in, _ = read_watermarks(load(spark, root, "outcome_log"))
     late = late_arrivals(load(spark, root, "receipts"), "scan_ts", "created_ts", w_in)
-    lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("scan_ts"), F.col("created_ts")) / F.lit(1_000_000)).cast("bigint")
+    lag = F.floor(seconds_between(F.col("scan_ts"), F.col("created_ts"))).cast("bigint")
     return late.select("batch_id", "order_no", "box_no", "scan_ts", "created_ts", lag.alias("lag_seconds"))
 
 
