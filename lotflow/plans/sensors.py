@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.operators import sensors as ops
 from lotflow.session import run_folder
-from lotflow.sources.tables import load, load_stream
+from lotflow.sources.tables import load, load_stream, spread
 from lotflow.streaming import sensors as streams
 
 
+def _readings(spark: SparkSession, root: str) -> DataFrame:
+    return spread(load(spark, root, "readings"))
+
+
 def drain_readings(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archives everything buffered in ``readings`` under ``folder``; returns the report.
 
@@ -36,7 +40,7 @@ def sensor_archive_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def device_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Readings, usable values, min, max and mean per device and day."""
-    return ops.daily_stats(load(spark, root, "readings"))
+    return ops.daily_stats(_readings(spark, root))
 
 
 def device_daily_stats_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -49,27 +53,27 @@ def device_daily_stats_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def device_hourly_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate hourly median and 95th percentile per device."""
-    return ops.hourly_percentiles(load(spark, root, "readings"))
+    return ops.hourly_percentiles(_readings(spark, root))
 
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Silences of more than an hour per device."""
-    return ops.reading_gaps(load(spark, root, "readings"))
+    return ops.reading_gaps(_readings(spark, root))
 
 
 def sensor_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Readings more than four standard deviations from their device-day mean."""
-    return ops.anomalies(load(spark, root, "readings"))
+    return ops.anomalies(_readings(spark, root))
 
 
 def unparseable_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose time cannot be read."""
-    return ops.unparseable(load(spark, root, "readings"))
+    return ops.unparseable(_readings(spark, root))
 
 
 def device_latest_value(spark: SparkSession, root: str) -> DataFrame:
     """Most recent reading of every device."""
-    return ops.latest_value(load(spark, root, "readings"))
+    return ops.latest_value(_readings(spark, root))
 
 
 _VALID = """

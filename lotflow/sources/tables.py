@@ -73,3 +73,20 @@ def load_folder_stream(spark: SparkSession, folder: str, name: str, max_files_pe
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a batch scan that arrives in fewer splits than there are cores.
+
+    A table stored as one large row group is read by a single task, which
+    then does all per-row parsing alone. When the scan has fewer partitions
+    than the cluster has cores, rows are dealt round-robin over that many
+    partitions first; a scan that already has enough splits (the normal case
+    for large tables) is returned unchanged, so no shuffle is added there.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
