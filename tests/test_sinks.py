@@ -67,3 +67,21 @@ def test_receipt_exception_report_counts_rows(spark):
     assert reported == rows.count() > 0
     written = spark.read.option("header", True).csv(folder)
     assert written.count() == reported
+
+
+def test_closure_rerun_replaces_its_window(spark):
+    from pyspark.sql import functions as F
+
+    from lotflow.plans import orders
+    from lotflow.session import job_folder
+
+    root = data_root("sf0.001")
+    first = orders.close_orders_daily(spark, root).collect()
+    second = orders.close_orders_daily(spark, root).collect()
+    assert len(first) == len(second) > 0
+    assert min(r["batch_id"] for r in second) > max(r["batch_id"] for r in first)
+    store = job_folder(spark, "closures")
+    header = spark.read.parquet(f"{store}/header").filter(F.col("window") == "20240330-20240401")
+    detail = spark.read.parquet(f"{store}/detail").filter(F.col("window") == "20240330-20240401")
+    assert header.count() == len(second) and detail.count() == len(second)
+    assert {r["batch_id"] for r in header.collect()} == {r["batch_id"] for r in second}
