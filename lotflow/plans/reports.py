@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import yields as ops
-from lotflow.session import job_folder
+from lotflow.session import run_folder
 from lotflow.sources.sinks import quoted_csv_lines, write_single_text_file
 from lotflow.sources.tables import load
 
@@ -38,7 +38,7 @@ def build_yield_extract(confirmations: DataFrame, run_date: dt.date, outbox: str
 
 def yield_extract(spark: SparkSession, root: str) -> DataFrame:
     """Builds and delivers the default run's yield extract; returns its rows."""
-    return build_yield_extract(load(spark, root, "confirmations"), EXTRACT_RUN_DATE, f"{job_folder(spark, 'yield_extract')}/outbox")
+    return build_yield_extract(load(spark, root, "confirmations"), EXTRACT_RUN_DATE, f"{run_folder(spark, 'yield_extract')}/outbox")
 
 
 def order_yield_progress(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ latest, so a failed write leaves the previous version in force.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,34 +47,43 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def _version_numbers(spark: SparkSession, table: str, committed: bool) -> list[int]:
+    numbers = []
+    for name in list_names(spark, table):
+        if name.startswith("v=") and name[2:].isdigit():
+            if not committed or path_exists(spark, f"{table}/{name}/_SUCCESS"):
+                numbers.append(int(name[2:]))
+    return numbers
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest committed version number of a versioned table, if any."""
-    versions = []
-    for name in list_names(spark, table):
-        if name.startswith("v=") and name[2:].isdigit() and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            versions.append(int(name[2:]))
+    versions = _version_numbers(spark, table, committed=True)
     return max(versions) if versions else None
 
 
 def publish_version(df: DataFrame, table: str, position: str | None = None) -> str:
     """Writes ``df`` as the next version of ``table`` and returns its path.
 
-    ``position`` (for example the last applied change-log sequence number) is
-    stored beside the data so the next incremental run knows where to resume.
+    The number follows every version folder present, committed or not, so a
+    version left half-written by a crash is skipped rather than reused, and
+    nothing already written is removed. ``position`` (for example the last
+    applied change-log sequence number) is stored beside the data so the
+    next incremental run knows where to resume.
     """
     spark = df.sparkSession
-    current = latest_version(spark, table)
-    target = f"{table}/v={0 if current is None else current + 1}"
+    present = _version_numbers(spark, table, committed=False)
+    target = f"{table}/v={max(present) + 1 if present else 0}"
     df.write.mode("errorifexists").parquet(target)
     if position is not None:
         spark.createDataFrame([(str(position),)], "position string").coalesce(1).write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(f"{target}_position")
     return target
 
 
 def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
-    """The latest version of a versioned table, or ``None`` before the first."""
+    """The latest committed version of a versioned table, or ``None`` before the first."""
     current = latest_version(spark, table)
     if current is None:
         return None
@@ -80,6 +91,37 @@ def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> D
     return reader.parquet(f"{table}/v={current}")
 
 
+def write_batch_attempt(df: DataFrame, store: str, batch_id: int) -> None:
+    """Writes one micro-batch's output under ``store/batch=<id>/attempt=<unique>``.
+
+    A retried batch writes a second attempt beside the first instead of
+    replacing it; ``read_batches`` uses one committed attempt per batch, so
+    the retry neither doubles nor loses the batch.
+    """
+    df.write.mode("errorifexists").parquet(f"{store}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, store: str) -> DataFrame:
+    """All micro-batch outputs of ``store``, one committed attempt per batch.
+
+    The attempt kept per batch is the smallest committed attempt name; the
+    choice table has one row per batch, so it is broadcast.
+    """
+    rows = spark.read.parquet(store)
+    committed = []
+    for batch in list_names(spark, store):
+        if not batch.startswith("batch="):
+            continue
+        attempts = sorted(
+            name for name in list_names(spark, f"{store}/{batch}")
+            if name.startswith("attempt=") and path_exists(spark, f"{store}/{batch}/{name}/_SUCCESS")
+        )
+        if attempts:
+            committed.append((int(batch[6:]), attempts[0][8:]))
+    chosen = spark.createDataFrame(committed, "batch int, attempt string")
+    return rows.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
 def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Appends rows to a Parquet table, matching columns by name."""
     writer = df.write.mode("append")
@@ -88,16 +130,6 @@ def append_table(df: DataFrame, target: str, partition_by: list[str] | None = No
     writer.parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Overwrites only the partitions present in ``df``, so reruns are idempotent."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(target)
-    )
-
-
 def quote_text(col) -> F.Column:
     """A field wrapped in double quotes, inner quotes doubled; null as ``""``."""
     return F.concat(F.lit('"'), F.regexp_replace(F.coalesce(col.cast("string"), F.lit("")), '"', '""'), F.lit('"'))
@@ -120,21 +152,22 @@ def quoted_csv_lines(df: DataFrame, quoted: list[str], bare: list[str] | None =
 
 
 def write_single_text_file(lines: DataFrame, folder: str, file_name: str) -> str:
-    """Writes the ``value`` column to one text file ``folder/file_name``.
+    """Writes the ``value`` column to one new text file ``folder/file_name``.
 
     Only for small, already aggregated results: the lines are gathered into one
     task so the file keeps the header first. The part file is renamed into
     place after Spark's commit, so a half-written file is never visible under
-    the final name.
+    the final name. An existing file of that name is never replaced:
+    ``FileExistsError`` is raised instead.
     """
     spark = lines.sparkSession
-    staging = f"{folder}/_staging_{file_name}"
-    lines.coalesce(1).sortWithinPartitions("_line_order").select("value").write.mode("overwrite").text(staging)
-    fs, staging_path, jvm = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_name}")
+    fs, target, jvm = _fs(spark, f"{folder}/{file_name}")
     if fs.exists(target):
-        fs.delete(target, False)
+        raise FileExistsError(f"{folder}/{file_name}")
+    staging = f"{folder}/_staging_{uuid.uuid4().hex}"
+    lines.coalesce(1).sortWithinPartitions("_line_order").select("value").write.mode("errorifexists").text(staging)
+    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
+    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     fs.rename(parts[0], target)
     fs.delete(staging_path, True)
     return f"{folder}/{file_name}"
@@ -149,5 +182,5 @@ def exception_report(df: DataFrame, folder: str) -> int:
     if df.isEmpty():
         return 0
     observation = Observation("exception_report")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(folder)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("header", True).csv(folder)
     return int(observation.get["rows"])

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.operators import changes as ops
-from lotflow.sources.sinks import path_exists
+from lotflow.sources.sinks import path_exists, read_batches, write_batch_attempt
 
 
 def start_replication(changes: DataFrame, keys: list[str], image: list, store: str, checkpoint: str, available_now: bool = True):
     """Starts a stream that records the latest change per key of each micro-batch.
 
-    Each batch writes its per-key decisions to ``store/batch=<id>``,
-    replacing an earlier attempt of the same batch. Decisions merge by
-    greatest ``seq``, so the replica does not depend on how the log was cut
-    into batches, and a replayed batch changes nothing.
+    Each batch writes its per-key decisions under ``store/batch=<id>``.
+    Decisions merge by greatest ``seq``, so the replica does not depend on
+    how the log was cut into batches, and a replayed batch changes nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decisions = ops.latest_decisions(ops.applicable(batch), keys, image)
-        decisions.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        write_batch_attempt(decisions, store, batch_id)
 
     writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -30,5 +29,5 @@ def replica_view(spark: SparkSession, start: DataFrame, store: str, keys: list[s
     """The replica: ``start`` with every recorded decision applied."""
     if not path_exists(spark, store):
         return start
-    decisions = ops.merge_decisions(spark.read.parquet(store).drop("batch"), keys)
+    decisions = ops.merge_decisions(read_batches(spark, store), keys)
     return ops.replica_from_decisions(start, decisions, keys, start.columns)

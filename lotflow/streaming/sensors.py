@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import sensors as ops
-from lotflow.sources.sinks import path_exists
+from lotflow.sources.sinks import path_exists, read_batches, write_batch_attempt
 
 ARCHIVE_READ_SCHEMA = (
     "device string, value string, time string, feed string, device_dir string, month string, day string"
@@ -32,8 +32,9 @@ def start_archive(readings: DataFrame, folder: str, available_now: bool = True):
     batch commits, and the source offsets advance only after that, so
     readings are consumed only once their files are committed. Invalid
     readings go to a Parquet quarantine the same way. A third stream counts
-    the archived readings per file into ``report/batch=<id>`` (replaced if a
-    batch is retried), so the report needs no pass over the small files.
+    the archived readings per file into ``report/batch=<id>`` (one attempt
+    counted if a batch is retried), so the report needs no pass over the
+    small files.
     Returns the three streaming queries.
     """
     spark = readings.sparkSession
@@ -49,7 +50,7 @@ def start_archive(readings: DataFrame, folder: str, available_now: bool = True):
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         counts = ops.archive_layout(ops.with_reading_time(batch)).groupBy("feed", "device", "month", "day").count()
-        counts.write.mode("overwrite").parquet(f"{folder}/report/batch={batch_id}")
+        write_batch_attempt(counts, f"{folder}/report", batch_id)
 
     writers.append(readings.writeStream.foreachBatch(count_batch).option("checkpointLocation", f"{folder}/_checkpoints/report"))
     if available_now:
@@ -61,7 +62,7 @@ def archive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings archived per feed, device and day."""
     if not path_exists(spark, f"{folder}/report"):
         return spark.createDataFrame([], "feed string, device string, month string, day string, readings bigint")
-    counts = spark.read.parquet(f"{folder}/report").drop("batch")
+    counts = read_batches(spark, f"{folder}/report")
     return counts.groupBy("feed", "device", "month", "day").agg(F.sum("count").cast("bigint").alias("readings"))
 
 
@@ -73,12 +74,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def start_daily_stats(readings: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Starts a stream keeping mergeable daily statistics per device.
 
-    Each micro-batch writes its partial summary to ``store/batch=<id>``,
-    replacing any earlier attempt of the same batch, so a retried batch is
-    not counted twice. Late readings simply join their day's partials.
+    Each micro-batch writes its partial summary under ``store/batch=<id>``;
+    a retried batch adds an attempt that is not counted twice. Late
+    readings simply join their day's partials.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ops.daily_partials(ops.with_reading_time(batch)).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        write_batch_attempt(ops.daily_partials(ops.with_reading_time(batch)), store, batch_id)
 
     writer = readings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -92,4 +93,4 @@ def daily_stats_view(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame(
             [], "device string, day date, readings bigint, usable bigint, min_value double, max_value double, avg_value double"
         )
-    return ops.merge_daily_partials(spark.read.parquet(store).drop("batch"))
+    return ops.merge_daily_partials(read_batches(spark, store))

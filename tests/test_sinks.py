@@ -80,8 +80,38 @@ def test_closure_rerun_replaces_its_window(spark):
     second = orders.close_orders_daily(spark, root).collect()
     assert len(first) == len(second) > 0
     assert min(r["batch_id"] for r in second) > max(r["batch_id"] for r in first)
-    store = job_folder(spark, "closures")
-    header = spark.read.parquet(f"{store}/header").filter(F.col("window") == "20240330-20240401")
-    detail = spark.read.parquet(f"{store}/detail").filter(F.col("window") == "20240330-20240401")
+    store = job_folder(spark, "closure_records")
+    header = orders.closure_records(spark, store, "header").filter(F.col("window") == "20240330-20240401")
+    detail = orders.closure_records(spark, store, "detail").filter(F.col("window") == "20240330-20240401")
     assert header.count() == len(second) and detail.count() == len(second)
     assert {r["batch_id"] for r in header.collect()} == {r["batch_id"] for r in second}
+
+
+def test_extract_never_replaces_a_file(spark):
+    import pytest
+
+    from lotflow.sources.sinks import quoted_csv_lines, write_single_text_file
+
+    folder = tempfile.mkdtemp(prefix="lotflow-once-")
+    lines = quoted_csv_lines(spark.createDataFrame([("a",)], "x string"), quoted=["x"])
+    write_single_text_file(lines, folder, "f.csv")
+    with pytest.raises(FileExistsError):
+        write_single_text_file(lines, folder, "f.csv")
+
+
+def test_half_written_version_is_skipped_not_reused(spark):
+    table = tempfile.mkdtemp(prefix="lotflow-crash-") + "/t"
+    os.makedirs(f"{table}/v=0")  # a version folder without a commit marker, as a crash leaves it
+    target = publish_version(spark.createDataFrame([(1,)], "x int"), table)
+    assert target.endswith("v=1") and latest_version(spark, table) == 1
+
+
+def test_retried_stream_batch_counts_once(spark):
+    from lotflow.sources.sinks import read_batches, write_batch_attempt
+
+    store = tempfile.mkdtemp(prefix="lotflow-attempts-") + "/s"
+    batch = spark.createDataFrame([(1,), (2,)], "x int")
+    write_batch_attempt(batch, store, 0)
+    write_batch_attempt(batch, store, 0)
+    write_batch_attempt(spark.createDataFrame([(3,)], "x int"), store, 1)
+    assert sorted(r["x"] for r in read_batches(spark, store).collect()) == [1, 2, 3]
