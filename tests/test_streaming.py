@@ -93,3 +93,28 @@ def test_replication_view_without_decisions_is_the_start(spark):
     start = load(spark, data_root("sf0.001"), "lot_labels")
     view = change_streams.replica_view(spark, start, tempfile.mkdtemp() + "/none", ["lot_no"])
     assert view.count() == start.count()
+
+
+def test_submission_recorder_restart_equals_batch_recording(spark):
+    from lotflow.operators import ledger as ledger_ops
+    from lotflow.streaming import ledger as ledger_streams
+
+    ledger = load(spark, data_root("sf0.01"), "ledger").filter(F.col("tenant") == "800")
+    staged = ledger.select("batch_id", "order_no", "counter", "posting_date", "tenant").distinct()
+    batches = staged.select("batch_id").distinct()
+    # Made up for the test: the detail write of every batch whose id ends in 1 failed.
+    outcomes = batches.select("batch_id", F.lit("header").alias("record_set"), F.lit(True).alias("ok")).unionByName(
+        batches.select("batch_id", F.lit("detail").alias("record_set"), (~F.col("batch_id").endswith("1")).alias("ok")))
+    folder = tempfile.mkdtemp(prefix="lotflow-recorder-")
+    outcomes.repartition(3).write.parquet(f"{folder}/all")
+    files = sorted(glob.glob(f"{folder}/all/part-*.parquet"))
+    schema = "batch_id string, record_set string, ok boolean"
+    source = f"{folder}/source"
+    for part in (files[:1], files[1:]):
+        _feed(part, source)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        ledger_streams.start_submission_recorder(stream, staged, f"{folder}/rows", f"{folder}/ckpt").awaitTermination()
+    result = ledger_streams.recorded_rows(spark, f"{folder}/rows")
+    expected = ledger_ops.record_submission(staged, outcomes)
+    assert_same_rows(spark_rows(result), spark_rows(expected), "recorded")
+    assert result.filter("status = '004'").count() > 0
