@@ -22,7 +22,7 @@ PENDING, REJECTED, ACCEPTED, STAGING_FAILED = "001", "002", "003", "004"
 
 
 def rollup_acks(acks: DataFrame) -> DataFrame:
-    """One verdict per acknowledged confirmation: 'F' only if every line is 'F'.
+    """One answer per acknowledged confirmation: 'F' only if every line is 'F'.
 
     A null line status counts as an error. ``lines`` counts the group's rows.
     """
@@ -37,21 +37,21 @@ def _new_status(result) -> F.Column:
     return F.when(result == "F", F.lit(ACCEPTED)).when(result == "E", F.lit(REJECTED)).otherwise(F.lit(PENDING))
 
 
-def reconcile_status(ledger: DataFrame, verdicts: DataFrame, tenant: str) -> DataFrame:
+def reconcile_status(ledger: DataFrame, answers: DataFrame, tenant: str) -> DataFrame:
     """Each distinct pending row of the tenant with its new status."""
     pending = ledger.filter((F.col("tenant") == tenant) & (F.col("status") == PENDING)).drop("status").distinct()
-    joined = pending.join(verdicts.select(*ACK_KEYS, "result"), ACK_KEYS, "left")
+    joined = pending.join(answers.select(*ACK_KEYS, "result"), ACK_KEYS, "left")
     return joined.select(*LEDGER_KEYS, "original_posting_date", _new_status(F.col("result")).alias("new_status"))
 
 
-def refresh_ledger(ledger: DataFrame, verdicts: DataFrame, tenant: str) -> DataFrame:
+def refresh_ledger(ledger: DataFrame, answers: DataFrame, tenant: str) -> DataFrame:
     """The whole ledger after reconciliation, as distinct rows.
 
-    Pending rows of the tenant take the verdict of their six key values; every
-    other row is unchanged. Written as one left join against the verdicts
+    Pending rows of the tenant take the answer of their six key values; every
+    other row is unchanged. Written as one left join against the answers
     (one row per key), so no ledger row is multiplied.
     """
-    joined = ledger.join(verdicts.select(*ACK_KEYS, "result"), ACK_KEYS, "left")
+    joined = ledger.join(answers.select(*ACK_KEYS, "result"), ACK_KEYS, "left")
     pending = (F.col("tenant") == tenant) & (F.col("status") == PENDING)
     status = F.when(pending, _new_status(F.col("result"))).otherwise(F.col("status"))
     return joined.select(*LEDGER_KEYS, status.alias("status"), "original_posting_date").distinct()

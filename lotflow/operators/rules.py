@@ -45,13 +45,13 @@ def route_filter(kept: DataFrame, groups: list[str] = ROUTE_GROUPS) -> DataFrame
     A process has group G when any kept row of the process has op_group G.
     For each G in order: if ``attr`` contains G, a ``value`` containing '1'
     requires the group, else one containing '0' forbids it, else the row
-    passes; a later group's verdict replaces an earlier one.
+    passes; a later group's decision replaces an earlier one.
     """
     presence = kept.groupBy("process_no").agg(
         *[F.bool_or(F.col("op_group") == g).alias(f"_has_{g}") for g in groups]
     )
     joined = kept.join(presence, "process_no", "left")
-    verdict = F.lit(True)
+    passes = F.lit(True)
     for g in groups:
         has = F.coalesce(F.col(f"_has_{g}"), F.lit(False))
         test = (
@@ -59,8 +59,8 @@ def route_filter(kept: DataFrame, groups: list[str] = ROUTE_GROUPS) -> DataFrame
             .when(F.coalesce(F.col("value").contains("0"), F.lit(False)), ~has)
             .otherwise(F.lit(True))
         )
-        verdict = F.when(F.coalesce(F.col("attr").contains(g), F.lit(False)), test).otherwise(verdict)
-    return joined.filter(verdict).drop(*[f"_has_{g}" for g in groups])
+        passes = F.when(F.coalesce(F.col("attr").contains(g), F.lit(False)), test).otherwise(passes)
+    return joined.filter(passes).drop(*[f"_has_{g}" for g in groups])
 
 
 def evaluate_formulas(settings: DataFrame) -> DataFrame:

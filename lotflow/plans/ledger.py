@@ -28,7 +28,7 @@ def _acks_of_site(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_acks(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per acknowledged confirmation of the plant."""
+    """One answer per acknowledged confirmation of the plant."""
     return ops.rollup_acks(load(spark, root, "acks").filter(F.col("plant") == SITE.plant))
 
 
@@ -181,13 +181,13 @@ def late_confirmations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_VERDICTS = """
-verdicts AS (
+_ANSWERS = """
+answers AS (
   SELECT batch_id, order_no, counter, tenant, posting_date, action,
          CASE WHEN bool_and(coalesce(status = 'F', false)) THEN 'F' ELSE 'E' END AS result
   FROM acks WHERE tenant = '800' AND plant = 'P100' GROUP BY 1, 2, 3, 4, 5, 6
 )"""
-_VERDICT_JOIN = """v.batch_id = l.batch_id AND v.order_no = l.order_no AND v.counter = l.counter
+_ANSWER_JOIN = """v.batch_id = l.batch_id AND v.order_no = l.order_no AND v.counter = l.counter
   AND v.tenant = l.tenant AND v.posting_date = l.posting_date AND v.action = l.action"""
 
 ROLLUP_ACKS_SQL = """
@@ -197,21 +197,21 @@ FROM acks WHERE plant = 'P100' GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 RECONCILE_STATUS_SQL = f"""
-WITH {_VERDICTS},
+WITH {_ANSWERS},
 l AS (SELECT DISTINCT batch_id, order_no, counter, posting_date, tenant, action, original_posting_date
       FROM ledger WHERE tenant = '800' AND status = '001')
 SELECT l.*, CASE v.result WHEN 'F' THEN '003' WHEN 'E' THEN '002' ELSE '001' END AS new_status
-FROM l LEFT JOIN verdicts v ON {_VERDICT_JOIN}
+FROM l LEFT JOIN answers v ON {_ANSWER_JOIN}
 """
 
 REFRESH_LEDGER_SQL = f"""
-WITH {_VERDICTS}
+WITH {_ANSWERS}
 SELECT DISTINCT l.batch_id, l.order_no, l.counter, l.posting_date, l.tenant, l.action,
        CASE WHEN l.tenant = '800' AND l.status = '001'
             THEN CASE v.result WHEN 'F' THEN '003' WHEN 'E' THEN '002' ELSE '001' END
             ELSE l.status END AS status,
        l.original_posting_date
-FROM ledger l LEFT JOIN verdicts v ON {_VERDICT_JOIN}
+FROM ledger l LEFT JOIN answers v ON {_ANSWER_JOIN}
 """
 
 PENDING_RANGE_SQL = """

@@ -113,7 +113,7 @@ def test_daily_batches_replay_like_successive_runs(spark):
 ACKS = "batch_id string, order_no string, counter bigint, tenant string, posting_date string, action string, status string"
 
 
-def test_verdicts_and_new_statuses(spark):
+def test_ack_answers_and_new_statuses(spark):
     acks = spark.createDataFrame(
         [("b1", "o", 1, "800", "d", "A", "F"), ("b1", "o", 1, "800", "d", "A", "F"),
          ("b2", "o", 1, "800", "d", "A", "F"), ("b2", "o", 1, "800", "d", "A", "E"),
