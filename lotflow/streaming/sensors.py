@@ -25,39 +25,47 @@ def archive_parallelism(spark: SparkSession) -> int:
 
 
 def start_archive(readings: DataFrame, folder: str, available_now: bool = True):
-    """Starts the archive, quarantine and report streams over ``readings``.
+    """Starts the archive stream and the quarantine-and-report stream over ``readings``.
 
     Valid readings go to one headed CSV per feed, device and day per
     micro-batch, through Spark's file sink: files become visible only when the
     batch commits, and the source offsets advance only after that, so
-    readings are consumed only once their files are committed. Invalid
-    readings go to a Parquet quarantine the same way. A third stream counts
-    the archived readings per file into ``report/batch=<id>`` (one attempt
-    counted if a batch is retried), so the report needs no pass over the
-    small files.
-    Returns the three streaming queries.
+    readings are consumed only once their files are committed. The second
+    stream handles each micro-batch once for two outputs: invalid readings go
+    to ``quarantine`` and the count of archived readings per file to
+    ``report``, each in the batch's own attempt folder (a retried batch
+    counts once), so the report needs no pass over the small files.
+    Returns the two streaming queries.
     """
     spark = readings.sparkSession
     timed = ops.with_reading_time(readings)
     laid_out = ops.archive_layout(timed).repartition(archive_parallelism(spark), *ops.ARCHIVE_PARTITIONS)
-    rejected = timed.filter(F.col("ts").isNull()).drop("ts")
-    writers = [
+    archive = (
         laid_out.writeStream.format("csv").option("header", True).partitionBy(*ops.ARCHIVE_PARTITIONS)
-        .option("checkpointLocation", f"{folder}/_checkpoints/archive").option("path", f"{folder}/archive"),
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", f"{folder}/_checkpoints/quarantine").option("path", f"{folder}/quarantine"),
-    ]
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = ops.archive_layout(ops.with_reading_time(batch)).groupBy("feed", "device", "month", "day").count()
-        write_batch_attempt(counts, f"{folder}/report", batch_id)
-
-    writers.append(readings.writeStream.foreachBatch(count_batch).option("checkpointLocation", f"{folder}/_checkpoints/report"))
+        .option("checkpointLocation", f"{folder}/_checkpoints/archive").option("path", f"{folder}/archive")
+    )
+
+    def quarantine_and_count(batch: DataFrame, batch_id: int) -> None:
+        timed_batch = ops.with_reading_time(batch).persist()
+        try:
+            write_batch_attempt(timed_batch.filter(F.col("ts").isNull()).drop("ts"), f"{folder}/quarantine", batch_id)
+            counts = ops.archive_layout(timed_batch).groupBy("feed", "device", "month", "day").count()
+            write_batch_attempt(counts, f"{folder}/report", batch_id)
+        finally:
+            timed_batch.unpersist()
+
+    side = readings.writeStream.foreachBatch(quarantine_and_count).option("checkpointLocation", f"{folder}/_checkpoints/side")
+    writers = [archive, side]
     if available_now:
         writers = [w.trigger(availableNow=True) for w in writers]
     return [w.start() for w in writers]
 
 
+def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings set aside for an invalid time, as read."""
+    return read_batches(spark, f"{folder}/quarantine")
+
+
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings archived per feed, device and day."""
     if not path_exists(spark, f"{folder}/report"):

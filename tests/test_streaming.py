@@ -72,8 +72,8 @@ def test_archive_stream_restart_neither_loses_nor_repeats(spark):
     per_file = archived.groupBy("feed", "device_dir", "month", "day").count()
     assert_same_rows(spark_rows(per_file), spark_rows(expected), "files")
     assert archived.filter(F.col("device") != F.col("device_dir")).count() == 0
-    quarantined = spark.read.parquet(f"{state}/quarantine")
-    assert quarantined.count() == timed.filter(F.col("ts").isNull()).count()
+    rejected = sensor_streams.quarantined(spark, state)
+    assert_same_rows(spark_rows(rejected), spark_rows(timed.filter(F.col("ts").isNull()).drop("ts")), "quarantine")
 
 
 def test_daily_stats_stream_restart_equals_batch(spark):
