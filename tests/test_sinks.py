@@ -115,3 +115,22 @@ def test_retried_stream_batch_counts_once(spark):
     write_batch_attempt(batch, store, 0)
     write_batch_attempt(spark.createDataFrame([(3,)], "x int"), store, 1)
     assert sorted(r["x"] for r in read_batches(spark, store).collect()) == [1, 2, 3]
+
+
+def test_catch_up_covers_missing_days_once(spark):
+    from lotflow.plans import orders
+    from tests.conftest import duck_for
+
+    root = data_root("sf0.01")
+    store = tempfile.mkdtemp(prefix="lotflow-catchup-") + "/closures"
+    receipts, work_orders = load(spark, root, "receipts"), load(spark, root, "work_orders")
+    first = orders.catch_up_closures(receipts, work_orders, store, dt.date(2024, 4, 1), dt.date(2024, 3, 25)).collect()
+    expected = set(duck_for(root).execute("""
+        SELECT DISTINCT strftime(CAST(r.scan_ts AS DATE), '%Y%m%d'), w.order_no, w.mo_no
+        FROM receipts r JOIN work_orders w ON w.mo_no = substr(r.lot_no, 1, 12) AND w.status = '99'
+        WHERE r.scan_status = 'F' AND r.scan_ts >= TIMESTAMP '2024-03-25' AND r.scan_ts < TIMESTAMP '2024-04-01'
+    """).fetchall())
+    assert {(r["day"], r["order_no"], r["mo_no"]) for r in first} == expected
+    assert len({r["batch_id"] for r in first}) == len(first)
+    again = orders.catch_up_closures(receipts, work_orders, store, dt.date(2024, 4, 1), dt.date(2024, 3, 25)).collect()
+    assert again == []
