@@ -283,3 +283,36 @@ SELECT lot_no, count(*) AS holds, count(*) FILTER (WHERE release_ts IS NULL) AS
        min(hold_ts) AS first_hold_ts, max(hold_ts) AS last_hold_ts
 FROM r GROUP BY lot_no
 """
+
+
+def label_replica_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Lots where three-phase replication leaves other rows than last-change-wins.
+
+    Sizes the side effects of the phased mode (duplicated inserts, lost
+    re-inserts, inserts beating later updates). Only lots named by an applied
+    change can differ, so both replicas are compared on those lots only.
+    ``change`` tells how the phased rows relate to the last-change rows:
+    'INSERT' when only the phased replica has the lot, 'DELETE' when only the
+    last-change replica has it, 'UPDATE' when both have differing rows.
+    """
+    start, log = load(spark, root, "lot_labels"), load(spark, root, "label_changes")
+    touched = ops.applicable(log).select("lot_no").distinct()
+    phased = phased_labels(start, log).join(touched, "lot_no", "left_semi")
+    latest = sequence_labels(start, log).join(touched, "lot_no", "left_semi")
+    return ops.snapshot_diff(latest, phased, "lot_no")
+
+
+LABEL_REPLICA_DRIFT_SQL = f"""
+WITH phased AS ({REPLICATE_LABELS_SQL}),
+latest AS ({REPLICATE_LABELS_SEQUENCE_SQL}),
+p AS (SELECT DISTINCT * FROM phased),
+q AS (SELECT DISTINCT * FROM latest),
+changed AS (
+  SELECT lot_no FROM (SELECT * FROM p EXCEPT SELECT * FROM q)
+  UNION SELECT lot_no FROM (SELECT * FROM q EXCEPT SELECT * FROM p)
+)
+SELECT c.lot_no,
+       CASE WHEN c.lot_no NOT IN (SELECT lot_no FROM q) THEN 'INSERT'
+            WHEN c.lot_no NOT IN (SELECT lot_no FROM p) THEN 'DELETE' ELSE 'UPDATE' END AS change
+FROM (SELECT DISTINCT lot_no FROM changed) c
+"""

@@ -343,3 +343,34 @@ SELECT order_no, attempts, failures, boxes, last_event_ts, last_status FROM (
 ) b ON b.o = x.order_no
 WHERE rn = 1
 """
+
+
+def box_posting_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per box: first finished scan, first successful receipt posting run, hours between.
+
+    Boxes count when they have both; the posting time is the run time of the
+    earliest successful 'IN' log row of the box.
+    """
+    scans = load(spark, root, "receipts").filter(
+        (F.col("scan_status") == "F") & F.col("box_no").isNotNull() & F.col("scan_ts").isNotNull()
+    ).groupBy("box_no").agg(F.min("scan_ts").alias("first_scan_ts"))
+    posted = load(spark, root, "outcome_log").filter(
+        (F.col("status") == "SUCCESS") & (F.col("direction") == "IN") & F.col("box_no").isNotNull() & F.col("run_ts").isNotNull()
+    ).groupBy("box_no").agg(F.min("run_ts").alias("first_posted_ts"))
+    joined = scans.join(posted, "box_no", "inner")
+    return joined.withColumn("latency_hours", seconds_between(F.col("first_scan_ts"), F.col("first_posted_ts")) / F.lit(3600.0))
+
+
+BOX_POSTING_LATENCY_SQL = """
+WITH s AS (
+  SELECT box_no, min(scan_ts) AS first_scan_ts FROM receipts
+  WHERE scan_status = 'F' AND box_no IS NOT NULL AND scan_ts IS NOT NULL GROUP BY box_no
+),
+p AS (
+  SELECT box_no, min(run_ts) AS first_posted_ts FROM outcome_log
+  WHERE status = 'SUCCESS' AND direction = 'IN' AND box_no IS NOT NULL AND run_ts IS NOT NULL GROUP BY box_no
+)
+SELECT s.box_no, s.first_scan_ts, p.first_posted_ts,
+       epoch_us(p.first_posted_ts - s.first_scan_ts) / 3600000000.0 AS latency_hours
+FROM s JOIN p ON p.box_no = s.box_no
+"""
