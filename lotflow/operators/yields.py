@@ -9,8 +9,22 @@ MEASURES = ["input_qty", "output_qty", "reject_qty", "defect_qty", "yield", "def
 
 
 def _ratio(numerator, denominator) -> F.Column:
-    """Decimal ratio rounded half up to 4 places; null for a zero denominator."""
-    return F.when(denominator != 0, F.round(numerator / denominator, 4)).cast("decimal(12,4)")
+    """Decimal ratio rounded half up (away from zero) to 4 places; null for a zero denominator.
+
+    Spark divides decimals to 15 fractional digits. When that quotient sits
+    exactly half-way between two 4-place values, the exact quotient may lie
+    just below or above it, so that case is settled with exact integer
+    arithmetic on the operands: |n| * 20000 against (2k + 1) * |d|.
+    """
+    n, d = numerator.cast("decimal(23,3)"), denominator.cast("decimal(23,3)")
+    scaled = F.abs(n / d) * F.lit(10000)
+    whole = F.floor(scaled)
+    on_half = (scaled - whole) == F.lit(0.5).cast("decimal(2,1)")
+    up = F.abs(n) * F.lit(20000) >= (whole * F.lit(2) + F.lit(1)) * F.abs(d)
+    magnitude = F.when(on_half, F.when(up, whole + F.lit(1)).otherwise(whole)).otherwise(F.round(scaled, 0))
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    value = (sign * magnitude).cast("decimal(20,0)") / F.lit(10000)
+    return F.when(d != 0, value.cast("decimal(12,4)"))
 
 
 def yield_summary(confirmations: DataFrame, keys: list[str]) -> DataFrame:

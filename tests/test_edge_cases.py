@@ -208,3 +208,18 @@ def test_requests_escape_values(spark):
     actions = spark.createDataFrame([("1<2", "B&1", None, T(1), "IN", "RECEIPT", 1)], MOVES + ", action string, step int")
     request = stock.render_requests(actions, T(2)).first()["request"]
     assert "<OrderNo>1&lt;2</OrderNo>" in request and "<BoxNo>B&amp;1</BoxNo>" in request
+
+
+def test_yield_ratio_rounds_exactly_near_half_way(spark):
+    from decimal import Decimal
+
+    from lotflow.operators.yields import _ratio
+
+    cases = spark.createDataFrame(
+        [(Decimal("12344999999999999.000"), Decimal("100000000000000000.000")),  # exact 0.12344999999999999
+         (Decimal("12345.000"), Decimal("100000.000")),  # exactly half-way: rounds up
+         (Decimal("-12345.000"), Decimal("100000.000")),  # half-way, negative: away from zero
+         (Decimal("1.000"), Decimal("3.000")), (Decimal("2.000"), Decimal("3.000")), (Decimal("1.000"), Decimal("0.000"))],
+        "n decimal(23,3), d decimal(23,3)")
+    got = [r[0] for r in cases.select(_ratio(F.col("n"), F.col("d"))).collect()]
+    assert got == [Decimal("0.1234"), Decimal("0.1235"), Decimal("-0.1235"), Decimal("0.3333"), Decimal("0.6667"), None]
