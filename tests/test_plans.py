@@ -44,3 +44,13 @@ def test_no_cartesian_product_or_python_udf(spark, module_name, name):
     plan = _plan(getattr(module, name)(spark, data_root("sf0.001")))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert operator not in plan, f"{name}: {operator}"
+
+
+@pytest.mark.parametrize("module_name,name", [("stock", "box_last_outcome"), ("replication", "replicate_labels_sequence"),
+                                              ("ledger", "latest_attempt"), ("sensors", "device_latest_value")])
+def test_latest_per_key_combines_before_the_shuffle(spark, module_name, name):
+    """A key holding a large share of the rows is reduced inside each task before any exchange."""
+    module = importlib.import_module(f"lotflow.plans.{module_name}")
+    plan = _plan(getattr(module, name)(spark, data_root("sf0.001")))
+    assert "partial_max(" in plan
+    assert "Window" not in plan.split("\n\n")[0]
