@@ -374,3 +374,30 @@ SELECT s.box_no, s.first_scan_ts, p.first_posted_ts,
        epoch_us(p.first_posted_ts - s.first_scan_ts) / 3600000000.0 AS latency_hours
 FROM s JOIN p ON p.box_no = s.box_no
 """
+
+
+def order_receipt_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per work order: finished boxes never posted successfully, and the oldest of their scans.
+
+    A box counts as posted once the posting log holds a successful 'IN' row
+    for it. Orders without unposted boxes give no row.
+    """
+    scans = load(spark, root, "receipts").filter(
+        (F.col("scan_status") == "F") & F.col("box_no").isNotNull() & F.col("scan_ts").isNotNull()
+    )
+    posted = load(spark, root, "outcome_log").filter(
+        (F.col("status") == "SUCCESS") & (F.col("direction") == "IN") & F.col("box_no").isNotNull()
+    ).select("box_no").distinct()
+    waiting = scans.join(posted, "box_no", "left_anti")
+    return waiting.groupBy("order_no").agg(
+        F.count_distinct("box_no").alias("unposted_boxes"), F.min("scan_ts").alias("oldest_scan_ts")
+    )
+
+
+ORDER_RECEIPT_BACKLOG_SQL = """
+SELECT order_no, count(DISTINCT box_no) AS unposted_boxes, min(scan_ts) AS oldest_scan_ts
+FROM receipts r
+WHERE scan_status = 'F' AND box_no IS NOT NULL AND scan_ts IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM outcome_log o WHERE o.status = 'SUCCESS' AND o.direction = 'IN' AND o.box_no = r.box_no)
+GROUP BY order_no
+"""
