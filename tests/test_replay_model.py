@@ -64,3 +64,21 @@ def test_daily_replay_equals_loop(spark, scale):
     actual = replication.replicate_labels_daily(spark, root)
     assert_same_rows(spark_rows(actual), [tuple(_canon(v) for v in r) for r in expected], f"daily@{scale}")
 
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_diff_equals_per_lot_set_comparison(spark, scale):
+    root = data_root(scale)
+    old_rows = [tuple(r) for r in load(spark, root, "lot_labels").collect()]
+    new_rows = [tuple(r) for r in replication.replicate_labels_sequence(spark, root).collect()]
+    old, new = {}, {}
+    for r in old_rows:
+        old.setdefault(r[0], set()).add(r)
+    for r in new_rows:
+        new.setdefault(r[0], set()).add(r)
+    expected = {}
+    for lot in set(old) | set(new):
+        if old.get(lot, set()) != new.get(lot, set()):
+            expected[lot] = "INSERT" if lot not in old else "DELETE" if lot not in new else "UPDATE"
+    actual = {r["lot_no"]: r["change"] for r in replication.snapshot_diff(spark, root).collect()}
+    assert actual == expected
