@@ -34,7 +34,7 @@ def _model(text, gross, frame, size):
         if any(used[n] is None for n in names):
             return None
     import re
-    wrapped = re.sub(r"[0-9]+(?:\.[0-9]+)?", lambda m: f"Num({m.group(0)})", text)
+    wrapped = re.sub(r"[0-9]+(?:\.[0-9]+)?", lambda m: f"Num('{m.group(0)}')", text)
     env = {"Num": Num, "GROSSDIE": Num(gross or 0.0), "FRAMEDIE": Num(frame or 0.0), "ProductSize": Num(size or 0.0)}
     return float(eval(compile(wrapped.strip(), "<formula>", "eval"), {"__builtins__": {}}, env))
 
@@ -108,3 +108,39 @@ def test_submission_records_rebased_pending_rows(spark):
     ledger = load(spark, root, "ledger").filter(F.col("tenant") == "800")
     top = {r[0]: r[1] for r in ledger.groupBy("order_no").agg(F.max("batch_id")).collect()}
     assert all(r["batch_id"] > top.get(r["order_no"], "") for r in recorded)
+
+
+def _random_formula(rng, depth=0):
+    """A formula of the allowed grammar, with divisions that may hit zero."""
+    pick = rng.random()
+    if depth > 3 or pick < 0.3:
+        return rng.choice(["GROSSDIE", "FRAMEDIE", "ProductSize", "0", "2", "0.5", "10", "007"])
+    if pick < 0.4:
+        return f"-({_random_formula(rng, depth + 1)})"
+    op = rng.choice(["+", "-", "*", "/", "/"])
+    return f"({_random_formula(rng, depth + 1)} {op} {_random_formula(rng, depth + 1)})"
+
+
+@pytest.mark.parametrize("limit", [rules.CASE_FORMULA_LIMIT, 0])
+def test_random_formulas_match_model(spark, monkeypatch, limit):
+    import random
+
+    rng = random.Random(7)
+    values = [0.0, -0.0, 1.0, 3.5, -2.0, None]
+    rows = [(i, _random_formula(rng), rng.choice(values), rng.choice(values), rng.choice(values), rng.choice(values))
+            for i in range(200)]
+    monkeypatch.setattr(rules, "CASE_FORMULA_LIMIT", limit)
+    settings = spark.createDataFrame(
+        rows, "setting_id bigint, formula string, gross_die double, frame_die double, product_size double, ratio double")
+    got = {r["setting_id"]: r for r in rules.evaluate_formulas(settings).collect()}
+    for sid, text, gross, frame, size, ratio in rows:
+        assert formulas.is_valid(text), text
+        raw = _model(text, gross, frame, size)
+        assert got[sid]["machine_time"] == pytest.approx(_finite(raw), rel=1e-12), (text, gross, frame, size)
+        if raw is None or ratio is None:
+            labour = None
+        elif ratio == 0:
+            labour = float("nan") if raw == 0 or raw != raw else math.copysign(float("inf"), raw) * math.copysign(1.0, ratio)
+        else:
+            labour = raw / ratio
+        assert got[sid]["labour_time"] == pytest.approx(_finite(labour), rel=1e-12), (text, ratio)
