@@ -316,3 +316,35 @@ SELECT c.lot_no,
             WHEN c.lot_no NOT IN (SELECT lot_no FROM p) THEN 'DELETE' ELSE 'UPDATE' END AS change
 FROM (SELECT DISTINCT lot_no FROM changed) c
 """
+
+
+def replicate_holds_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The hold replica after daily three-phase runs, one per calendar day of the log.
+
+    Each day removes rows matching its 'UPDATE-DEL' images (all four image
+    keys, nulls equal), appends per image key the latest 'INSERT', else the
+    latest 'UPDATE-INS' image, then removes every row whose hold number has a
+    'DELETE' that day. Computed in one plan over all days.
+    """
+    log = load(spark, root, "hold_changes")
+    empty = spark.createDataFrame([], HOLD_SCHEMA)
+    return ops.apply_phased(empty, ops.applicable(log), HOLD_IMAGE_KEYS, HOLD_DELETE_KEYS, hold_image(), F.to_date("modify_ts"))
+
+
+REPLICATE_HOLDS_DAILY_SQL = f"""
+WITH {HOLD_LOG_SQL},
+dated AS (SELECT *, CAST(modify_ts AS DATE) AS day FROM log),
+img AS (
+  SELECT *, row_number() OVER (PARTITION BY lot_no, hold_no, hold_code, equipment, day
+                               ORDER BY (op = 'INSERT') DESC, seq DESC) AS rn
+  FROM dated WHERE op IN ('INSERT', 'UPDATE-INS')
+),
+updel AS (SELECT lot_no, hold_no, hold_code, equipment, max(day) AS day FROM dated WHERE op = 'UPDATE-DEL' GROUP BY ALL),
+del AS (SELECT hold_no, max(day) AS day FROM dated WHERE op = 'DELETE' GROUP BY hold_no)
+SELECT i.lot_no, i.hold_no, i.hold_code, i.equipment, i.hold_reason, i.hold_user, i.hold_ts, i.release_ts
+FROM img i
+LEFT JOIN updel u ON u.lot_no IS NOT DISTINCT FROM i.lot_no AND u.hold_no IS NOT DISTINCT FROM i.hold_no
+  AND u.hold_code IS NOT DISTINCT FROM i.hold_code AND u.equipment IS NOT DISTINCT FROM i.equipment
+LEFT JOIN del d ON d.hold_no = i.hold_no
+WHERE i.rn = 1 AND (u.day IS NULL OR u.day <= i.day) AND (d.day IS NULL OR d.day < i.day)
+"""

@@ -82,3 +82,36 @@ def test_snapshot_diff_equals_per_lot_set_comparison(spark, scale):
             expected[lot] = "INSERT" if lot not in old else "DELETE" if lot not in new else "UPDATE"
     actual = {r["lot_no"]: r["change"] for r in replication.snapshot_diff(spark, root).collect()}
     assert actual == expected
+
+
+def _hold_loop_model(log):
+    keys = ("lot_no", "hold_no", "hold_code", "equipment")
+    columns = keys + ("hold_reason", "hold_user", "hold_ts", "release_ts")
+    days = {}
+    for row in log:
+        if row["op"] in OPS:
+            clean = {k: _clean(v) if k != "op" else v for k, v in row.asDict().items()}
+            days.setdefault(row["modify_ts"].date(), []).append(clean)
+    rows = []
+    for day in sorted(days):
+        batch = days[day]
+        updel = {tuple(r[k] for k in keys) for r in batch if r["op"] == "UPDATE-DEL"}
+        rows = [r for r in rows if r[:4] not in updel]
+        chosen = {}
+        for r in batch:
+            if r["op"] in ("INSERT", "UPDATE-INS"):
+                key, rank = tuple(r[k] for k in keys), (r["op"] == "INSERT", r["seq"])
+                if key not in chosen or rank > chosen[key][0]:
+                    chosen[key] = (rank, r)
+        rows += [tuple(r[c] for c in columns) for _, r in chosen.values()]
+        deleted = {r["hold_no"] for r in batch if r["op"] == "DELETE"}
+        rows = [r for r in rows if r[1] not in deleted]
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_hold_replay_equals_loop(spark, scale):
+    root = data_root(scale)
+    expected = _hold_loop_model(load(spark, root, "hold_changes").collect())
+    actual = replication.replicate_holds_daily(spark, root)
+    assert_same_rows(spark_rows(actual), [tuple(_canon(v) for v in r) for r in expected], f"holds daily@{scale}")
