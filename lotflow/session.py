@@ -8,16 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lotflow") -> SparkSession:
-    """A session with adaptive execution on and the UI off.
-
-    On a cluster the session comes from the platform; this builder is meant for
-    local runs and tests.
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lotflow", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with adaptive execution on and the UI off, for local runs and tests.
+
+    On a cluster the session comes from the platform, which names a shared
+    folder in ``spark.checkpoint.dir``. Here that folder is ``checkpoint_dir``,
+    or a new temporary folder, which is enough where all tasks run on one machine.
     """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="lotflow-"))
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -34,16 +38,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, versioned tables and job outputs go below it, so every
-    executor sees them. When the setting is absent (a bare local session) a
-    fresh local folder is created and registered as the checkpoint folder.
+    executor sees them. A session without that setting (and without a
+    checkpoint folder set on its context) raises ``ValueError``: a folder
+    chosen here could be local to one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        root = tempfile.mkdtemp(prefix="lotflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share, when the session is built")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
