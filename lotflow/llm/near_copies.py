@@ -117,7 +117,40 @@ def _close(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return with_y.filter(able).select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def near_copies(docs: DataFrame, least: float = 0.8, stars: int = 2) -> DataFrame:
+def _sizes(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Size of each member's set, and the greatest size that a partner among the members can have.
+
+    Regions that no other member has are in no common part. What is left, and
+    both sizes, bound the similarity.
+    """
+
+    def single(batches):
+        for batch in batches:
+            values = [np.frombuffer(r, np.int32) for r in batch.column("regions").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int32()))], names=["doc_id", "regions"])
+
+    own = staged(sets.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "regions"), "sets_apart")
+    each = own.mapInArrow(single, "doc_id long, regions array<int>").select("doc_id", F.explode("regions").alias("region"))
+    alone = each.groupBy("region").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    size = F.length("regions") / 4
+    common = size - F.coalesce("alone", F.lit(0))
+    return own.join(alone, "doc_id", "left").select("doc_id", size.alias("size"), (common * (1 + least) / least - size).alias("most"))
+
+
+def _pairs_apart(tops: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """All pairs that share a band, lie in different components and can be similar by their sizes."""
+    many = tops.select("band", "top").distinct().groupBy("band").count().filter("count > 1").select("band")
+    apart = staged(tops.join(many, "band"), "members_apart")
+    step = lambda size: F.floor(F.log(size) / float(np.log(1.03)))
+    rows = staged(apart.join(_sizes(apart, sets, least), "doc_id").filter(F.col("most") >= F.col("size") * least), "members_able")
+    steps = F.explode(F.sequence(step(F.col("size") * least), step(F.least("most", F.col("size") / least))))
+    left = rows.select("band", F.col("top").alias("a_top"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("most").alias("a_most"), steps.alias("step"))
+    right = rows.select("band", F.col("top").alias("b_top"), F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("most").alias("b_most"), step(F.col("size")).alias("step"))
+    able = (F.col("a_top") < F.col("b_top")) & (F.col("a_size") <= F.col("b_most") + 1e-6) & (F.col("b_size") <= F.col("a_most") + 1e-6)
+    return left.join(right, ["band", "step"]).filter(able).select("a", "b")
+
+
+def near_copies(docs: DataFrame, least: float = 0.8, stars: int = 3) -> DataFrame:
     """(doc_id, class_id) for every row of ``docs`` (doc_id, text); class_id is the smallest doc_id of its class.
 
     A class holds documents with equal texts and those linked, directly or
@@ -127,9 +160,10 @@ def near_copies(docs: DataFrame, least: float = 0.8, stars: int = 2) -> DataFram
     link nothing and have the class of an equal text, or null.
 
     Documents that share a band are first compared with one of them, in
-    ``stars`` rounds with another one each time. What is then still apart
-    within a band is compared in full, so no candidate pair is left out,
-    and a band full of copies needs only one comparison for each of them.
+    ``stars`` rounds with others each time. What is then still apart within a
+    band is compared in full, but for pairs whose sizes rule them out, so no
+    link between candidates is missed, and a band full of copies needs
+    only a few comparisons for each of them.
     """
     signed = staged(_signed(docs), "signatures")
     least_row = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "bands"))
@@ -148,17 +182,11 @@ def near_copies(docs: DataFrame, least: float = 0.8, stars: int = 2) -> DataFram
             now = members.join(top, F.col("doc_id") == F.col("_id"), "left").select("band", "doc_id", F.coalesce("parent", "doc_id").alias("top"))
         now = staged(now, "band_tops")
         if turn < stars:
-            order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+            order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
             centre = staged(now.groupBy("band").agg(F.min(F.struct(order.alias("o"), "doc_id", "top")).alias("c")).select("band", F.col("c.doc_id").alias("a"), F.col("c.top").alias("a_top")), "centres")
             pairs = now.join(centre, "band").filter("top <> a_top").select("a", F.col("doc_id").alias("b"))
         else:
-            tops = now.select("band", "top").distinct()
-            many = tops.groupBy("band").count().filter("count > 1").select("band")
-            tops = staged(tops.join(many, "band"), "tops_apart")
-            apart = tops.select("band", F.col("top").alias("a_top")).join(tops.select("band", F.col("top").alias("b_top")), "band").filter("a_top < b_top")
-            left = now.select("band", F.col("top").alias("a_top"), F.col("doc_id").alias("a"))
-            right = now.select("band", F.col("top").alias("b_top"), F.col("doc_id").alias("b"))
-            pairs = apart.join(left, ["band", "a_top"]).join(right, ["band", "b_top"]).select("a", "b")
+            pairs = _pairs_apart(now, sets, least)
         pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         found = _close(pairs, sets, least)
         links = staged(found if links is None else links.union(found), "near_links")

@@ -30,7 +30,7 @@ from lotflow.llm.words import mixed
 
 LENGTH, PREFIX = 50, 20
 #: Strings examined at once; bytes of text whose runs are sent together; bytes of text per sorting group.
-_STRINGS, _SENT, _GROUP = 1_000_000, 24 << 20, 16 << 20
+_STRINGS, _SENT, _GROUP = 1_000_000, 8 << 20, 16 << 20
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 20) - 1)
 
