@@ -89,25 +89,6 @@ def ieee_divide(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator == 0, by_zero).otherwise(F.try_divide(numerator, denominator))
 
 
-def to_column(tree: ast.expr) -> Column:
-    """Spark expression computing a parsed formula over the rule columns."""
-    if isinstance(tree, ast.Constant):
-        return F.lit(float(tree.value))
-    if isinstance(tree, ast.Name):
-        return F.col(VARIABLES[tree.id]).cast("double")
-    if isinstance(tree, ast.UnaryOp):
-        return -to_column(tree.operand)
-    left, right = to_column(tree.left), to_column(tree.right)
-    op = _BINARY[type(tree.op)]
-    if op == "+":
-        return left + right
-    if op == "-":
-        return left - right
-    if op == "*":
-        return left * right
-    return ieee_divide(left, right)
-
-
 def evaluate_numpy(tree: ast.expr, values: dict[str, np.ndarray]) -> np.ndarray:
     """Vectorised evaluation of a parsed formula over column arrays."""
     if isinstance(tree, ast.Constant):

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # Exact layout of a reading time: 'yyyy-MM-dd HH:mm:ss' with an optional
 # fraction of 1 to 6 digits, nothing before or after.
-READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+READING_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Exact layout of a label expiry time: 'yyyy-MM-dd HH:mm:ss'.
-SECOND_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECOND_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Exact layout of a posting date: 'yyyyMMdd'.
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+COMPACT_DATE_PATTERN = r"\A[0-9]{8}\z"
 
 
 def strict_timestamp(col: Column, pattern: str = READING_TIME_PATTERN) -> Column:

@@ -55,9 +55,9 @@ def apply_phased(
 ) -> DataFrame:
     """The replica after replaying ``changes`` in phases, batch after batch.
 
-    ``changes`` come from ``applicable``. Phase one and the image choice use
-    ``image_keys`` (nulls equal); phase three removes rows whose
-    ``delete_keys`` equal those of a 'DELETE' row. ``image`` maps a log row to the replica's columns.
+    ``changes`` come from ``applicable``. Images are chosen per ``image_keys``
+    (nulls equal). Phase one removes rows whose ``delete_keys`` equal those of an
+    'UPDATE-DEL' row, phase three those of a 'DELETE' row. ``image`` maps a log row to the replica's columns.
     ``batch`` orders the batches (a single batch when omitted). Starting rows
     are kept, repeats included, unless a phase removes their key.
     """
@@ -74,15 +74,15 @@ def apply_phased(
         )
     )
     chosen = per_batch.filter(F.col("_pick").isNotNull()).select(*image_keys, "_batch", F.col("_pick._img").alias("_img"))
-    first_phase = per_batch.filter("_updel").groupBy(*image_keys).agg(F.max("_batch").alias("_last_updel"))
+    first_phase = per_batch.filter("_updel").groupBy(*delete_keys).agg(F.max("_batch").alias("_last_updel"))
     third_phase = per_batch.filter("_delete").groupBy(*delete_keys).agg(F.max("_batch").alias("_last_delete"))
     # A batch-b image is removed by an 'UPDATE-DEL' of a later batch or a 'DELETE' of batch b or later.
-    survivors = _null_safe_join(chosen, first_phase, image_keys, "left")
+    survivors = _null_safe_join(chosen, first_phase, delete_keys, "left")
     survivors = survivors.filter(F.col("_last_updel").isNull() | (F.col("_last_updel") <= F.col("_batch")))
     flat = survivors.select("_batch", *[F.col(f"_img.{c}").alias(c) for c in names])
     flat = flat.join(third_phase, delete_keys, "left")
     appended = flat.filter(F.col("_last_delete").isNull() | (F.col("_last_delete") < F.col("_batch"))).select(*names)
-    base = _null_safe_join(replica, first_phase.select(*image_keys), image_keys, "left_anti")
+    base = _null_safe_join(replica, first_phase.select(*delete_keys), delete_keys, "left_anti")
     base = base.join(third_phase.select(*delete_keys), delete_keys, "left_anti")
     return base.select(*names).unionByName(appended.select(*names))
 
@@ -123,12 +123,16 @@ def replica_from_decisions(replica: DataFrame, decisions: DataFrame, keys: list[
     return untouched.select(*names).unionByName(images.select(*names))
 
 
-def ack_changes(log: DataFrame, consumed: DataFrame) -> DataFrame:
-    """The log after acknowledging ``consumed``: exactly those ``seq`` values go.
+def ack_changes(log: DataFrame, position: int | None) -> DataFrame:
+    """The log after acknowledging everything applied up to ``position``, its greatest ``seq``.
 
-    Rows that arrived after the read, and rows with other ops, stay.
+    Rows that arrived after the read have a greater ``seq`` and stay, as do rows with
+    other ops. ``None`` acknowledges nothing.
     """
-    return log.join(consumed.select("seq").distinct(), "seq", "left_anti")
+    if position is None:
+        return log
+    done = (F.col("seq") <= position) & F.col("op").isin(*EXACT_OPS)
+    return log.filter(~F.coalesce(done, F.lit(False)))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -160,17 +160,16 @@ def run_stamp(run_ts: dt.datetime, existing_ids: DataFrame) -> int:
 
 
 def assign_batch_ids(keys: DataFrame, partition_key: str, order: list[str], stamp: int) -> DataFrame:
-    """Adds a 20-digit ``batch_id``: the run prefix and an 8-digit sequence number.
+    """Adds a 20-digit ``batch_id``, counted up from the run prefix followed by zeros.
 
     Numbers are dense over the run and increase with ``order`` within each
     ``partition_key`` value (for example with posting date within an order).
+    A run of more than 10^8 ids goes on into the following prefixes, which
+    ``run_stamp`` then skips.
     """
     numbered = dense_index(keys, partition_key, order, "_seq")
-    too_many = numbered.agg(F.max("_seq").alias("m")).first()["m"]
-    if too_many is not None and too_many >= 100_000_000:
-        raise ValueError("more than 10^8 batch ids in one run")
-    batch = F.concat(F.lit(f"{stamp:012d}"), F.lpad(F.col("_seq").cast("string"), 8, "0"))
-    return numbered.withColumn("batch_id", batch).drop("_seq")
+    number = F.lit(f"{stamp:012d}00000000").cast("decimal(20,0)") + F.col("_seq")
+    return numbered.withColumn("batch_id", F.lpad(number.cast("string"), 20, "0")).drop("_seq")
 
 
 HEADER_COLUMNS = ["plant", "order_no", "operation_no", "counter", "rework_flag", "yield_qty", "scrap_qty", "posting_date", "event_ts"]

@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from lotflow.functions import formulas
-from lotflow.functions.columns import ts_literal, zero_non_finite
+from lotflow.functions.columns import ts_literal
 
 RULE_KEY = ["product_no", "product_version", "process_no", "op_group", "unit_no", "value"]
 # Operation groups that routing conditions may require or forbid, in the order they are tested.
 ROUTE_GROUPS = ["S105", "S233"]
-# Above this many distinct formulas the formulas are evaluated in Arrow batches instead of one CASE expression.
-CASE_FORMULA_LIMIT = 256
 
 
 def active_rules(settings: DataFrame) -> DataFrame:
@@ -67,66 +63,28 @@ def evaluate_formulas(settings: DataFrame) -> DataFrame:
     """Adds ``formula_ok``, ``machine_time`` and ``labour_time``.
 
     Times are IEEE double results with null, NaN and infinities turned into
-    0; invalid formulas give ``formula_ok`` false and null times. The distinct
-    formula texts are validated on the driver; up to ``CASE_FORMULA_LIMIT`` of
-    them become one CASE expression evaluated in the JVM. Beyond that, rows
-    are evaluated in Arrow batches by formula, so no cap drops any formula.
+    0; invalid formulas give ``formula_ok`` false and null times. Formulas are
+    evaluated in Arrow batches that hold only the columns they need; within a
+    batch, rows with the same formula are computed together.
     """
-    distinct = settings.agg(F.count_distinct("formula").alias("n")).first()["n"]
-    if distinct <= CASE_FORMULA_LIMIT:
-        texts = [r["formula"] for r in settings.select("formula").distinct().collect()]
-        return _evaluate_case(settings, texts)
-    return _evaluate_batches(settings)
-
-
-def _evaluate_case(settings: DataFrame, texts: list[str | None]) -> DataFrame:
-    valid = {t: formulas.parse_formula(t) for t in texts}
-    valid = {t: tree for t, tree in valid.items() if tree is not None}
-    raw = F.lit(None).cast("double")
-    if valid:
-        chain = None
-        for text, tree in valid.items():
-            branch = formulas.to_column(tree)
-            chain = F.when(F.col("formula") == text, branch) if chain is None else chain.when(F.col("formula") == text, branch)
-        raw = chain
-    ok = F.coalesce(F.col("formula").isin(*valid.keys()), F.lit(False)) if valid else F.lit(False)
-    # Each step is its own column so the formula CASE is computed once and not copied into every check.
-    staged = settings.withColumns({"formula_ok": ok, "_machine_raw": raw})
-    staged = staged.withColumn("_labour_raw", formulas.ieee_divide(F.col("_machine_raw"), F.col("ratio").cast("double")))
-    return staged.withColumns({
-        "machine_time": F.when(F.col("formula_ok"), zero_non_finite(F.col("_machine_raw"))),
-        "labour_time": F.when(F.col("formula_ok"), zero_non_finite(F.col("_labour_raw"))),
-    }).drop("_machine_raw", "_labour_raw")
-
-
-def _evaluate_batches(settings: DataFrame) -> DataFrame:
-    schema = StructType(
-        list(settings.schema.fields)
-        + [StructField("formula_ok", BooleanType()), StructField("machine_time", DoubleType()), StructField("labour_time", DoubleType())]
-    )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
-        for batch in batches:
-            ok = np.zeros(len(batch), dtype=bool)
-            machine = np.full(len(batch), np.nan)
-            values = {c: batch[c].astype("float64").to_numpy() for c in formulas.VARIABLES.values()}
-            for text, positions in batch.groupby("formula", dropna=True).indices.items():
-                if text not in cache:
-                    cache[text] = formulas.parse_formula(text)
-                if cache[text] is None:
-                    continue
-                machine[positions] = formulas.evaluate_numpy(cache[text], {k: v[positions] for k, v in values.items()})
+    @F.pandas_udf("formula_ok boolean, machine_time double, labour_time double")
+    def evaluated(formula: pd.Series, ratio: pd.Series, *numbers: pd.Series) -> pd.DataFrame:
+        values = {name: n.astype("float64").to_numpy() for name, n in zip(formulas.VARIABLES.values(), numbers, strict=True)}
+        ok, machine = np.zeros(len(formula), dtype=bool), np.full(len(formula), np.nan)
+        for text, positions in formula.groupby(formula).indices.items():
+            tree = formulas.parse_formula(text)
+            if tree is not None:
+                machine[positions] = formulas.evaluate_numpy(tree, {k: v[positions] for k, v in values.items()})
                 ok[positions] = True
-            with np.errstate(all="ignore"):
-                labour = machine / batch["ratio"].astype("float64").to_numpy()
-            out = batch.copy()
-            out["formula_ok"] = ok
-            out["machine_time"] = np.where(ok, np.where(np.isfinite(machine), machine, 0.0), np.nan)
-            out["labour_time"] = np.where(ok, np.where(np.isfinite(labour), labour, 0.0), np.nan)
-            yield out
-
-    return settings.mapInPandas(run, schema)
+        with np.errstate(all="ignore"):
+            labour = machine / ratio.astype("float64").to_numpy()
+        times = {"machine_time": machine, "labour_time": labour}
+        return pd.DataFrame({"formula_ok": ok} | {k: np.where(ok, np.where(np.isfinite(v), v, 0.0), np.nan) for k, v in times.items()})
+
+    found = evaluated("formula", F.col("ratio").cast("double"), *(F.col(c).cast("double") for c in formulas.VARIABLES.values()))
+    parts = ("formula_ok", "machine_time", "labour_time")
+    return settings.withColumn("_evaluated", found).withColumns({c: F.col("_evaluated")[c] for c in parts}).drop("_evaluated")
 
 
 def standard_times(rules: DataFrame, run_ts: dt.datetime) -> DataFrame:

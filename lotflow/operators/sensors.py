@@ -81,14 +81,13 @@ def hourly_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     return grouped.select("device", "hour", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def reading_gaps(readings: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
-    """Silences longer than ``gap_seconds`` between consecutive readings of a device.
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Silences longer than an hour between consecutive readings of a device.
 
     Readings are first reduced to the first and last time of each device-hour;
     two times of one hour are less than an hour apart, so every longer gap
     runs from one hour's last reading to the next active hour's first. The
     window then runs over one row per active hour instead of one per reading.
-    Only valid for thresholds of at least one hour.
     """
     timed = with_reading_time(readings).filter(F.col("ts").isNotNull())
     hours = timed.groupBy("device", truncate_ntz(F.col("ts"), "hour").alias("_hour")).agg(
@@ -98,7 +97,7 @@ def reading_gaps(readings: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
     spans = hours.withColumn("gap_start", F.lag("_last").over(ordered)).filter(F.col("gap_start").isNotNull())
     spans = spans.select("device", "gap_start", F.col("_first").alias("gap_end"))
     spans = spans.withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
-    return spans.filter(F.col("gap_seconds") > gap_seconds)
+    return spans.filter(F.col("gap_seconds") > 3600.0)
 
 
 def anomalies(readings: DataFrame, sigmas: float = 4.0, min_readings: int = 20) -> DataFrame:

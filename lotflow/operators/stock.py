@@ -283,26 +283,29 @@ def attribute_outcomes(moves: DataFrame, calls: DataFrame, run_ts: dt.datetime)
     A receipt call's outcome goes to every receipt-bearing move ('IN',
     'IN_OUT') of the same box, as direction 'IN'; a return call's outcome to
     every return-bearing move ('OUT', 'IN_OUT') of the same order, as 'OUT'.
-    ``calls`` holds action, order_no, box_no, event_ts, success and message;
-    the latest call per box or order decides, so the joins never multiply rows.
+    A failed return that names its box goes to that box's moves only.
+    ``calls`` holds action, order_no, box_no, event_ts, success and message.
+    All outcomes are kept, so a failure followed by a success leaves both;
+    calls of a box or order with the same outcome and message count once.
     """
     status = F.when(F.col("success"), F.lit("SUCCESS")).otherwise(F.lit("FAIL"))
-    receipt_calls = calls.filter(F.col("action") == "RECEIPT").filter(F.col("box_no").isNotNull())
-    by_box = receipt_calls.groupBy("box_no").agg(F.max(F.struct("event_ts", status.alias("status"), "message")).alias("_c"))
-    return_calls = calls.filter(F.col("action") == "RETURN")
-    by_order = return_calls.groupBy("order_no").agg(F.max(F.struct("event_ts", status.alias("status"), "message")).alias("_c"))
-    run = ts_literal(run_ts)
-    ins = (
-        moves.filter(F.col("direction").isin("IN", "IN_OUT"))
-        .join(by_box, "box_no", "inner")
-        .select("order_no", "box_no", "customer_lot", "event_ts", F.col("_c.status").alias("status"), F.lit("IN").alias("direction"), F.col("_c.message").alias("message"), run.alias("run_ts"))
-    )
-    outs = (
-        moves.filter(F.col("direction").isin("OUT", "IN_OUT"))
-        .join(by_order, "order_no", "inner")
-        .select("order_no", F.lit(None).cast("string").alias("box_no"), "customer_lot", "event_ts", F.col("_c.status").alias("status"), F.lit("OUT").alias("direction"), F.col("_c.message").alias("message"), run.alias("run_ts"))
-    )
-    return ins.unionByName(outs)
+    told = calls.withColumn("status", status)
+    own_box = F.col("box_no").isNotNull() & ((F.col("action") == "RECEIPT") | (F.col("status") == "FAIL"))
+    by_box = told.filter(own_box).select("action", "box_no", "status", "message").distinct()
+    by_order = told.filter((F.col("action") == "RETURN") & ~own_box).select("order_no", "status", "message").distinct()
+    ins = moves.filter(F.col("direction").isin("IN", "IN_OUT"))
+    outs = moves.filter(F.col("direction").isin("OUT", "IN_OUT"))
+
+    def rows(joined: DataFrame, direction: str, box: F.Column) -> DataFrame:
+        return joined.select(
+            "order_no", box.alias("box_no"), "customer_lot", "event_ts", "status", F.lit(direction).alias("direction"), "message",
+            ts_literal(run_ts).alias("run_ts"),
+        )
+
+    received = rows(ins.join(by_box.filter("action = 'RECEIPT'"), "box_no"), "IN", F.col("box_no"))
+    returned = rows(outs.join(by_order, "order_no"), "OUT", F.lit(None).cast("string"))
+    refused = rows(outs.join(by_box.filter("action = 'RETURN'"), "box_no"), "OUT", F.col("box_no"))
+    return received.unionByName(returned).unionByName(refused)
 
 
 def compact_log(outcomes: DataFrame) -> DataFrame:

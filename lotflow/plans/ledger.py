@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lotflow.functions.timeparse import strict_compact_date
 from lotflow.operators import ledger as ops
 from lotflow.operators.stock import Site
 from lotflow.session import job_folder, run_folder
-from lotflow.sources.sinks import materialize, publish_version
+from lotflow.sources.sinks import append_table, materialize, path_exists, publish_version
 from lotflow.sources.tables import load
 
 SITE = Site()
@@ -20,6 +21,9 @@ FIRST_DAY, LAST_DAY = "20240301", "20240331"
 # Calendar day of the default catch-up run, and the run's clock time.
 TODAY = dt.date(2024, 4, 1)
 RUN_TS = dt.datetime(2024, 4, 1, 0, 10)
+# First posting day and orders of the default submission of chosen orders.
+LISTED_FIRST_DAY = "20240311"
+LISTED_ORDERS = ["000000000001", "000000000002", "000000000009", "000000000011", "999999999999"]
 
 
 def _acks_of_site(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +44,7 @@ def reconcile_status(spark: SparkSession, root: str) -> DataFrame:
 def refresh_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Reconciles the ledger and publishes it as a new version; returns that version."""
     refreshed = ops.refresh_ledger(load(spark, root, "ledger"), ops.rollup_acks(_acks_of_site(spark, root)), SITE.tenant)
-    target = publish_version(refreshed, job_folder(spark, "ledger"))
+    target = publish_version(refreshed, job_folder(spark, "ledger", root))
     return spark.read.parquet(target)
 
 
@@ -116,13 +120,16 @@ def confirmation_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     return ops.detail_rows(_days(load(spark, root, "confirmations"), FIRST_DAY, LAST_DAY), SITE.tenant)
 
 
-def stage_and_record(staged: DataFrame, folder: str) -> DataFrame:
-    """Writes the header, detail and control sets, then the ledger rows.
+def stage_and_record(staged: DataFrame, store: str) -> DataFrame:
+    """Writes the header, detail and control sets, then appends to the submission ledger.
 
-    Each set is written on its own; a failed write marks every batch of the
-    run as staging-failed ('004') so the next run may resend it. The ledger
-    rows are written last, after the data they describe.
+    Each set is written on its own, in a folder of this run; a failed write
+    marks every batch of the run as staging-failed ('004') so the next run may
+    resend it. The ledger rows are written last, after the data they describe,
+    to ``store/ledger_rows``, which ``submit`` reads. Returns the rows added.
     """
+    spark = staged.sparkSession
+    folder = f"{store}/runs/{uuid.uuid4().hex}"
     headers = staged.select(*ops.HEADER_COLUMNS, F.lit(SITE.tenant).alias("tenant"), "batch_id")
     details = ops.detail_rows(staged, SITE.tenant, extra=["batch_id"])
     control = ops.control_rows(headers)
@@ -134,27 +141,38 @@ def stage_and_record(staged: DataFrame, folder: str) -> DataFrame:
         except Exception:  # the failure is recorded in the ledger, not raised
             outcomes.append(False)
     write_ok = staged.select("batch_id").distinct().withColumn("ok", F.lit(all(outcomes)))
-    rows = ops.record_submission(staged, write_ok)
-    rows.write.mode("errorifexists").parquet(f"{folder}/ledger_rows")
-    return staged.sparkSession.read.parquet(f"{folder}/ledger_rows")
-
-
-def submit_confirmations(spark: SparkSession, root: str) -> DataFrame:
-    """Daily catch-up submission; returns the ledger rows it recorded.
-
-    Missing days run from the day after the last posted date through
-    yesterday and are processed in one plan: gate, rebase, number, stage,
-    record.
+    rows = materialize(ops.record_submission(staged, write_ok))
+    append_table(rows, f"{store}/ledger_rows")
+    return rows
+
+
+def submit(
+    confirmations: DataFrame, ledger: DataFrame, store: str, today: dt.date = TODAY,
+    first_day: str | None = None, orders: list[str] | None = None,
+) -> DataFrame:
+    """Submits the days that are missing through yesterday; returns the ledger rows added.
+
+    Days run from the one after the last posted date, or from ``first_day``
+    ('yyyyMMdd'), for all orders or those listed. What earlier runs recorded
+    in ``store`` counts as part of ``ledger``: pending confirmations are not sent again,
+    and counters and batch ids continue after theirs. All days are processed
+    in one plan: gate, rebase, number, stage, record. Confirmations without a
+    counter cannot be answered and are left out.
     """
-    ledger = load(spark, root, "ledger")
-    windows = ops.catch_up_windows(ops.last_posted_date(ledger, SITE.tenant), TODAY)
+    if not SITE.tenant:
+        raise ValueError("no tenant is set")
+    spark = ledger.sparkSession
+    if path_exists(spark, f"{store}/ledger_rows"):
+        ledger = ledger.unionByName(spark.read.schema(ledger.schema).parquet(f"{store}/ledger_rows"))
+    windows = ops.catch_up_windows(ops.last_posted_date(ledger, SITE.tenant), today)
     bounds = windows.agg(F.min("posting_date").alias("a"), F.max("posting_date").alias("b")).first()
-    folder = run_folder(spark, "submit_confirmations")
-    if bounds["a"] is None:
-        empty = spark.createDataFrame([], "batch_id string, order_no string, counter bigint, posting_date string, tenant string")
-        return ops.record_submission(empty, spark.createDataFrame([], "batch_id string, ok boolean"))
-    confirmations = load(spark, root, "confirmations")
-    admitted, rebased = _rebased(confirmations, ledger, bounds["a"], bounds["b"])
+    first, last = first_day or bounds["a"], (today - dt.timedelta(days=1)).strftime("%Y%m%d")
+    if first is None or first > last:
+        return spark.createDataFrame([], ledger.schema)
+    confirmations = confirmations.filter("counter is not null")
+    if orders is not None:
+        confirmations = confirmations.filter(F.col("order_no").isin(*orders))
+    admitted, rebased = _rebased(confirmations, ledger, first, last)
     ids = ops.assign_batch_ids(admitted, "order_no", ["order_no", "posting_date"], ops.run_stamp(RUN_TS, ledger))
     staged = materialize(
         rebased.join(ids, ["order_no", "posting_date"], "inner")
@@ -162,7 +180,20 @@ def submit_confirmations(spark: SparkSession, root: str) -> DataFrame:
         .drop("new_counter")
         .withColumn("tenant", F.lit(SITE.tenant))
     )
-    return stage_and_record(staged, folder)
+    return stage_and_record(staged, store)
+
+
+def submit_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """Daily catch-up submission into a new store; returns the ledger rows it recorded."""
+    return submit(load(spark, root, "confirmations"), load(spark, root, "ledger"), run_folder(spark, "submit_confirmations"))
+
+
+def submit_confirmations_listed(spark: SparkSession, root: str) -> DataFrame:
+    """Submits chosen orders from a chosen day on; returns the ledger rows it recorded."""
+    return submit(
+        load(spark, root, "confirmations"), load(spark, root, "ledger"), run_folder(spark, "submit_confirmations_listed"),
+        first_day=LISTED_FIRST_DAY, orders=LISTED_ORDERS,
+    )
 
 
 def ledger_status_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -66,10 +66,19 @@ def replicate_and_acknowledge(replica: DataFrame, log: DataFrame, store: str) ->
     result = ops.apply_phased(replica, consumed, LABEL_KEYS, LABEL_KEYS, label_image())
     position = consumed.agg(F.max("seq")).first()[0]
     target = publish_version(result, f"{store}/lot_labels", position)
-    publish_version(ops.ack_changes(log, consumed), f"{store}/label_changes")
+    publish_version(ops.ack_changes(log, position), f"{store}/label_changes")
     return replica.sparkSession.read.parquet(target)
 
 
+def replicate_and_acknowledge_holds(log: DataFrame, store: str) -> DataFrame:
+    """As ``replicate_and_acknowledge``, from the hold log into an empty replica."""
+    consumed = ops.applicable(log)
+    position = consumed.agg(F.max("seq")).first()[0]
+    target = publish_version(phased_holds(log), f"{store}/lot_holds", position)
+    publish_version(ops.ack_changes(log, position), f"{store}/hold_changes")
+    return log.sparkSession.read.parquet(target)
+
+
 def replicate_labels(spark: SparkSession, root: str) -> DataFrame:
     """Three-phase replication of the label log; returns the published replica."""
     store = run_folder(spark, "replicate_labels")
@@ -89,14 +98,12 @@ def replicate_labels_daily(spark: SparkSession, root: str) -> DataFrame:
 def remaining_label_changes(spark: SparkSession, root: str) -> DataFrame:
     """Log rows left after applying and acknowledging the whole log."""
     log = load(spark, root, "label_changes")
-    return ops.ack_changes(log, ops.applicable(log))
+    return ops.ack_changes(log, ops.applicable(log).agg(F.max("seq")).first()[0])
 
 
 def replicate_holds(spark: SparkSession, root: str) -> DataFrame:
     """Three-phase replication of the hold log into an empty replica; published."""
-    log = load(spark, root, "hold_changes")
-    target = publish_version(phased_holds(log), f"{run_folder(spark, 'replicate_holds')}/lot_holds")
-    return spark.read.parquet(target)
+    return replicate_and_acknowledge_holds(load(spark, root, "hold_changes"), run_folder(spark, "replicate_holds"))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -339,12 +346,11 @@ img AS (
                                ORDER BY (op = 'INSERT') DESC, seq DESC) AS rn
   FROM dated WHERE op IN ('INSERT', 'UPDATE-INS')
 ),
-updel AS (SELECT lot_no, hold_no, hold_code, equipment, max(day) AS day FROM dated WHERE op = 'UPDATE-DEL' GROUP BY ALL),
+updel AS (SELECT hold_no, max(day) AS day FROM dated WHERE op = 'UPDATE-DEL' GROUP BY hold_no),
 del AS (SELECT hold_no, max(day) AS day FROM dated WHERE op = 'DELETE' GROUP BY hold_no)
 SELECT i.lot_no, i.hold_no, i.hold_code, i.equipment, i.hold_reason, i.hold_user, i.hold_ts, i.release_ts
 FROM img i
-LEFT JOIN updel u ON u.lot_no IS NOT DISTINCT FROM i.lot_no AND u.hold_no IS NOT DISTINCT FROM i.hold_no
-  AND u.hold_code IS NOT DISTINCT FROM i.hold_code AND u.equipment IS NOT DISTINCT FROM i.equipment
+LEFT JOIN updel u ON u.hold_no = i.hold_no
 LEFT JOIN del d ON d.hold_no = i.hold_no
 WHERE i.rn = 1 AND (u.day IS NULL OR u.day <= i.day) AND (d.day IS NULL OR d.day < i.day)
 """

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import yields as ops
-from lotflow.session import run_folder
-from lotflow.sources.sinks import quoted_csv_lines, write_single_text_file
+from lotflow.session import job_folder
+from lotflow.sources.sinks import path_exists, quoted_csv_lines, write_single_text_file
 from lotflow.sources.tables import load
 
 # Run date of the default yield extract; it reports the day before.
@@ -27,18 +27,21 @@ def build_yield_extract(confirmations: DataFrame, run_date: dt.date, outbox: str
     The file ``yield_<run date>.csv`` in ``outbox`` quotes the header and every
     field, measures included, and ends each line with an empty quoted field.
     The summary has one row per plant and operation, so gathering it into
-    one task for the single file is bounded.
+    one task for the single file is bounded. A file already delivered is not
+    written again; the rows are returned all the same.
     """
     day = (run_date - dt.timedelta(days=1)).strftime("%Y%m%d")
     summary = ops.yield_summary(confirmations.filter(F.col("posting_date") == day), ["plant", "operation_no"]).cache()
-    lines = quoted_csv_lines(summary.orderBy("plant", "operation_no"), quoted=summary.columns)
-    write_single_text_file(lines, outbox, f"yield_{run_date:%Y%m%d}.csv")
+    name = f"yield_{run_date:%Y%m%d}.csv"
+    if not path_exists(confirmations.sparkSession, f"{outbox}/{name}"):
+        lines = quoted_csv_lines(summary.orderBy("plant", "operation_no"), quoted=summary.columns)
+        write_single_text_file(lines, outbox, name)
     return summary
 
 
 def yield_extract(spark: SparkSession, root: str) -> DataFrame:
     """Builds and delivers the default run's yield extract; returns its rows."""
-    return build_yield_extract(load(spark, root, "confirmations"), EXTRACT_RUN_DATE, f"{run_folder(spark, 'yield_extract')}/outbox")
+    return build_yield_extract(load(spark, root, "confirmations"), EXTRACT_RUN_DATE, f"{job_folder(spark, 'yield_extract', root)}/outbox")
 
 
 def order_yield_progress(spark: SparkSession, root: str) -> DataFrame:

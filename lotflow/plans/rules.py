@@ -33,7 +33,7 @@ def compute_standard_times(settings: DataFrame, run_ts: dt.datetime, table: str,
 
 def standard_times(spark: SparkSession, root: str) -> DataFrame:
     """The default standard-time run; returns the rows it appended."""
-    folder = job_folder(spark, "standard_times")
+    folder = job_folder(spark, "standard_times", root)
     return compute_standard_times(load(spark, root, "time_settings"), RUN_TS, f"{folder}/standard_times", f"{folder}/quarantine")
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.operators import sensors as ops
 from lotflow.session import run_folder
-from lotflow.sources.tables import load, load_stream, spread
+from lotflow.sources.tables import load, load_stream
 from lotflow.streaming import sensors as streams
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return spread(load(spark, root, "readings"))
+    return load(spark, root, "readings")
 
 
 def drain_readings(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,8 +34,8 @@ def sensor_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_archive_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The continuous archive, one file per micro-batch trigger; reports the archive."""
-    return drain_readings(spark, root, run_folder(spark, "sensor_archive_stream"), max_files_per_trigger=1)
+    """The continuous archive; reports the files written so far."""
+    return drain_readings(spark, root, run_folder(spark, "sensor_archive_stream"))
 
 
 def device_daily_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def device_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 def device_daily_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily statistics kept by a stream over the reading buffer."""
     folder = run_folder(spark, "device_daily_stats_stream")
-    query = streams.start_daily_stats(load_stream(spark, root, "readings", 1), f"{folder}/partials", f"{folder}/_checkpoint")
+    query = streams.start_daily_stats(load_stream(spark, root, "readings"), f"{folder}/partials", f"{folder}/_checkpoint")
     query.awaitTermination()
     return streams.daily_stats_view(spark, f"{folder}/partials")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -296,10 +297,14 @@ def post_movements(moves: DataFrame, send, run_ts: dt.datetime, folder: str) ->
     log rows derive from one stable set even if a task is retried. Calls of
     one order go out in time and step order from one task. Replies are
     written before they are used, then attributed to the moves, compacted
-    as the posting log keeps them, and appended to ``folder/outcome_log``;
-    the next run's watermarks come from that log. No moves, no calls.
+    as the posting log keeps them, and appended to ``folder/outcome_log``,
+    which all runs share; the next run's watermarks come from that log. Each
+    run keeps its moves, calls and replies in a folder of its own.
     """
     spark = moves.sparkSession
+    log, folder = f"{folder}/outcome_log", f"{folder}/runs/{uuid.uuid4().hex}"
+    moves.write.mode("errorifexists").parquet(f"{folder}/moves")
+    moves = spark.read.parquet(f"{folder}/moves")
     requests = ops.render_requests(ops.expand_actions(moves), run_ts)
     requests.write.mode("errorifexists").parquet(f"{folder}/outbox")
     outbox = spark.read.parquet(f"{folder}/outbox")
@@ -308,8 +313,8 @@ def post_movements(moves: DataFrame, send, run_ts: dt.datetime, folder: str) ->
     replies = ops.parse_responses(spark.read.parquet(f"{folder}/responses"))
     calls = outbox.join(replies, "transaction_id", "inner").select("action", "order_no", "box_no", "event_ts", "success", "message")
     log_rows = ops.compact_log(ops.attribute_outcomes(moves, calls, run_ts))
-    log_rows.write.mode("append").parquet(f"{folder}/outcome_log")
-    return spark.read.parquet(f"{folder}/outcome_log")
+    log_rows.write.mode("append").parquet(log)
+    return spark.read.parquet(log)
 
 
 def posting_outcomes_by_order(spark: SparkSession, root: str) -> DataFrame:

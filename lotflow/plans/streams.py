@@ -39,13 +39,13 @@ def replicate_hold_stream(spark: SparkSession, changes: DataFrame, folder: str)
 def label_changes_stream(spark: SparkSession, root: str) -> DataFrame:
     """Label replica kept current from the label log read as a stream."""
     folder = run_folder(spark, "label_changes_stream")
-    return replicate_label_stream(spark, load(spark, root, "lot_labels"), load_stream(spark, root, "label_changes", 1), folder)
+    return replicate_label_stream(spark, load(spark, root, "lot_labels"), load_stream(spark, root, "label_changes"), folder)
 
 
 def hold_changes_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hold replica, last change per hold winning, from the hold log as a stream."""
     folder = run_folder(spark, "hold_changes_stream")
-    return replicate_hold_stream(spark, load_stream(spark, root, "hold_changes", 1), folder)
+    return replicate_hold_stream(spark, load_stream(spark, root, "hold_changes"), folder)
 
 
 LABEL_CHANGES_STREAM_SQL = REPLICATE_LABELS_SEQUENCE_SQL

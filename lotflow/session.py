@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -55,6 +56,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/lotflow/{job}/{uuid.uuid4().hex}"
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A stable folder for state that a job keeps between its runs."""
-    return f"{shared_root(spark)}/lotflow/{job}/state"
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for what a job keeps between its runs over the tables in ``source``."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/lotflow/{job}/{key}"

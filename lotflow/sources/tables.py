@@ -55,16 +55,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reads table ``name`` as a file stream.
+    """Reads table ``name`` as a file stream, whether it is one file or a folder of files.
 
-    The stream watches ``root`` and picks the table's files by name, so new
-    files dropped beside it under the same name pattern are read as they
-    arrive.
+    The last letter is written as a pattern because a stream takes a plain path
+    for a folder. New files of the folder are read as they arrive.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    path = table_path(root, name)
+    return load_folder_stream(spark, f"{path[:-1]}[{path[-1]}]", name, max_files_per_trigger)
 
 
 def load_folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,22 +70,3 @@ def load_folder_stream(spark: SparkSession, folder: str, name: str, max_files_pe
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a batch scan that arrives in fewer splits than there are cores.
-
-    A table stored as one large row group is read by a single task, which
-    then does all per-row parsing alone. When the scan has fewer partitions
-    than the cluster has cores, rows are dealt round-robin over that many
-    partitions first; a scan that already has enough splits (the normal case
-    for large tables) is returned unchanged, so no shuffle is added there.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -62,18 +62,6 @@ def test_formulas_match_model(spark, scale):
         assert got["labour_time"] == pytest.approx(_finite(labour), rel=1e-12), row["formula"]
 
 
-def test_batch_path_equals_case_path(spark, monkeypatch):
-    settings = load(spark, data_root("sf0.01"), "time_settings")
-    case = {r["setting_id"]: (r["formula_ok"], r["machine_time"], r["labour_time"]) for r in rules.evaluate_formulas(settings).collect()}
-    monkeypatch.setattr(rules, "CASE_FORMULA_LIMIT", 0)
-    batched = {r["setting_id"]: (r["formula_ok"], r["machine_time"], r["labour_time"]) for r in rules.evaluate_formulas(settings).collect()}
-    assert case.keys() == batched.keys()
-    for key, (ok, m, l) in case.items():
-        assert batched[key][0] == ok
-        if ok:
-            assert batched[key][1] == pytest.approx(m) and batched[key][2] == pytest.approx(l)
-
-
 def test_rejected_formulas():
     for text in ["GROSSDIE//100", "GROSSDIE**0.5", "grossdie/1000", "GROSSDIE*K2", "", "   ", None, "(1", "1)",
                  "1 2", "+5", "1e5", ".5", "__import__('os')", "GROSSDIE\t/2"]:
@@ -121,15 +109,13 @@ def _random_formula(rng, depth=0):
     return f"({_random_formula(rng, depth + 1)} {op} {_random_formula(rng, depth + 1)})"
 
 
-@pytest.mark.parametrize("limit", [rules.CASE_FORMULA_LIMIT, 0])
-def test_random_formulas_match_model(spark, monkeypatch, limit):
+def test_random_formulas_match_model(spark):
     import random
 
     rng = random.Random(7)
     values = [0.0, -0.0, 1.0, 3.5, -2.0, None]
     rows = [(i, _random_formula(rng), rng.choice(values), rng.choice(values), rng.choice(values), rng.choice(values))
-            for i in range(200)]
-    monkeypatch.setattr(rules, "CASE_FORMULA_LIMIT", limit)
+            for i in range(400)]
     settings = spark.createDataFrame(
         rows, "setting_id bigint, formula string, gross_die double, frame_die double, product_size double, ratio double")
     got = {r["setting_id"]: r for r in rules.evaluate_formulas(settings).collect()}

@@ -95,8 +95,8 @@ def _hold_loop_model(log):
     rows = []
     for day in sorted(days):
         batch = days[day]
-        updel = {tuple(r[k] for k in keys) for r in batch if r["op"] == "UPDATE-DEL"}
-        rows = [r for r in rows if r[:4] not in updel]
+        updel = {r["hold_no"] for r in batch if r["op"] == "UPDATE-DEL"}
+        rows = [r for r in rows if r[1] not in updel]
         chosen = {}
         for r in batch:
             if r["op"] in ("INSERT", "UPDATE-INS"):

@@ -80,7 +80,7 @@ def test_closure_rerun_replaces_its_window(spark):
     second = orders.close_orders_daily(spark, root).collect()
     assert len(first) == len(second) > 0
     assert min(r["batch_id"] for r in second) > max(r["batch_id"] for r in first)
-    store = job_folder(spark, "closure_records")
+    store = job_folder(spark, "closure_records", root)
     header = orders.closure_records(spark, store, "header").filter(F.col("window") == "20240330-20240401")
     detail = orders.closure_records(spark, store, "detail").filter(F.col("window") == "20240330-20240401")
     assert header.count() == len(second) and detail.count() == len(second)
