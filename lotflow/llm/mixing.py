@@ -111,7 +111,8 @@ def mix(
 
     count = F.ceil(F.col("quota") / SLOTS_PER_RUN)
     many = plan.filter("quota > 0").select("source", "blocks", "quota", "base", "slots", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("_run"))
-    many = many.repartition(F.xxhash64("source", "_run"))
+    # Few rows now, but each makes many slots: a fixed number of tasks, as adaptive execution would merge them into one.
+    many = many.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "_run")
     last = F.least((F.col("_run") + 1) * SLOTS_PER_RUN, F.col("quota")) - 1
     drawn = many.select("*", F.explode(F.sequence(F.col("_run") * SLOTS_PER_RUN, last)).alias("draw"))
     place = permuted(F.col("base") + F.col("draw"), F.col("slots"), F.lit(seed))
@@ -124,8 +125,12 @@ def mix(
 
 
 def mixed_pieces(pieces: DataFrame, slots: DataFrame, how: str = "inner") -> DataFrame:
-    """Joins slots to the pieces in their blocks, by source and block index."""
-    taken = slots.select(F.col("source").alias("_of"), F.col("block").alias("_block"), "shard", "position", "turn")
+    """Joins slots to the pieces in their blocks, by source and block index.
+
+    Slots are as many as blocks; the hint keeps them from being broadcast on
+    the strength of the few rows that they are made from.
+    """
+    taken = slots.select(F.col("source").alias("_of"), F.col("block").alias("_block"), "shard", "position", "turn").hint("merge")
     return pieces.join(taken, pieces["source"].eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_block")), how).drop("_of", "_block")
 
 

@@ -3,8 +3,8 @@
 Each sequence begins with a seed document. A BM25 index over the tokens returns
 its nearest unused neighbours, which fill the sequence in turn; the one that no
 longer fits is cut and its rest seeds the next sequence. The index is sharded:
-documents are dealt so that those with the same most telling token meet, and
-each shard is packed on its own. Token statistics are those of the whole corpus.
+documents are dealt by the token with the greatest id, which byte-pair encoding
+gives to its rarest merges, so that those with the same one meet, and each shard is packed on its own. Token statistics are those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -126,12 +126,15 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -
 
     def tokenize(batches):
         for batch in batches:
-            data = [np.append(t, np.uint32(end_id)).astype(kind).tobytes() for t in encoder(tokenizer, "dropped").encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], names=["doc_id", "tokens"])
+            keys, data = [], []
+            for t in encoder(tokenizer, "dropped").encode(batch.column("text").to_pylist()):
+                keys.append(int(t.max(initial=0)))
+                data.append(np.append(t, np.uint32(end_id)).astype(kind).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("doc_id"), pa.array(data, pa.binary())], names=["key", "doc_id", "tokens"])
 
     vocabulary = encoder(tokenizer, "dropped").tokenizer.get_vocab_size()
     kind = np.uint16 if vocabulary <= 1 << 16 else np.uint32
-    tokens = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenize, "doc_id long, tokens binary"), "tokens")
+    tokens = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenize, "key long, doc_id long, tokens binary"), "tokens")
 
     def arrays(column):
         return [np.frombuffer(t, kind) for t in column.to_pylist()]
@@ -152,16 +155,6 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -
     worth[[end_id, *np.flatnonzero(in_docs == 0)]] = 0
     mean_length = (all_bytes or 1) / kind().itemsize / max(1, all_docs)
 
-    def telling(batches):
-        """A token that stands out in a document, as the place where it is dealt to."""
-        for batch in batches:
-            keys = []
-            for t in arrays(batch.column("tokens")):
-                terms, often = _counts(t)
-                shared = worth[terms] * np.log1p(often) * (in_docs[terms] > 1)
-                keys.append(int(terms[shared.argmax()]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *batch.columns], names=["key", *batch.schema.names])
-
     def sequences(batches):
         from pyspark import TaskContext
 
@@ -190,8 +183,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -
         if ids:
             yield close()
 
-    keyed = tokens.mapInArrow(telling, "key long, doc_id long, tokens binary")
-    dealt = keyed.repartitionByRange("key", F.xxhash64("doc_id")).sortWithinPartitions("key", "doc_id", "tokens")
+    dealt = tokens.repartitionByRange("key", F.xxhash64("doc_id")).sortWithinPartitions("key", "doc_id", "tokens")
     return dealt.select("doc_id", "tokens").mapInArrow(sequences, "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
 
 
