@@ -23,6 +23,8 @@ from lotflow.llm.store import staged
 from lotflow.llm.words import grouped, mixed, windows, word_hashes
 
 WORDS, BANDS, ROWS = 5, 25, 5
+#: 64-bit columns that hold a set's parities.
+_PARITIES = [f"parity{k}" for k in range(8)]
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,6 +82,16 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(1, len(both) - shared)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of 512 bits per set of regions, as 8 integers: whether an odd number of regions falls on each bit.
+
+    The rows of two sets differ in at most as many bits as there are regions in only one of them.
+    """
+    bits = 64 * len(_PARITIES)
+    odd = [np.bincount(s % np.uint32(bits), minlength=bits) & 1 for s in sets]
+    return np.packbits(np.array(odd, np.uint8).reshape(-1, bits), axis=1).view(np.int64)
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     """doc_id, a 128-bit digest of the text, band keys and regions of each document."""
 
@@ -118,36 +130,44 @@ def _close(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def _sizes(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Size of each member's set, and the greatest size that a partner among the members can have.
+    """Size and parities of each member's set, and the greatest size that a partner among the members can have.
 
     Regions that no other member has are in no common part. What is left, and
     both sizes, bound the similarity.
     """
 
+    def with_parities(batches):
+        for batch in batches:
+            found = parities([np.frombuffer(r, np.uint32) for r in batch.column("regions").to_pylist()])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found.T)], names=[*batch.schema.names, *_PARITIES])
+
     def single(batches):
         for batch in batches:
             values = [np.frombuffer(r, np.int32) for r in batch.column("regions").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int32()))], names=["doc_id", "regions"])
 
-    own = staged(sets.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "regions"), "sets_apart")
-    each = own.mapInArrow(single, "doc_id long, regions array<int>").select("doc_id", F.explode("regions").alias("region"))
+    own = sets.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "regions")
+    own = staged(own.mapInArrow(with_parities, "doc_id long, regions binary, " + ", ".join(f"{p} long" for p in _PARITIES)), "sets_apart")
+    each = own.select("doc_id", "regions").mapInArrow(single, "doc_id long, regions array<int>").select("doc_id", F.explode("regions").alias("region"))
     alone = each.groupBy("region").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
     size = F.length("regions") / 4
     common = size - F.coalesce("alone", F.lit(0))
-    return own.join(alone, "doc_id", "left").select("doc_id", size.alias("size"), (common * (1 + least) / least - size).alias("most"))
+    return own.join(alone, "doc_id", "left").select("doc_id", size.alias("size"), (common * (1 + least) / least - size).alias("most"), *_PARITIES)
 
 
 def _pairs_apart(tops: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """All pairs that share a band, lie in different components and can be similar by their sizes."""
+    """All pairs that share a band, lie in different components and can be similar by their sizes and parities."""
     many = tops.select("band", "top").distinct().groupBy("band").count().filter("count > 1").select("band")
     apart = staged(tops.join(many, "band"), "members_apart")
     step = lambda size: F.floor(F.log(size) / float(np.log(1.03)))
     rows = staged(apart.join(_sizes(apart, sets, least), "doc_id").filter(F.col("most") >= F.col("size") * least), "members_able")
     steps = F.explode(F.sequence(step(F.col("size") * least), step(F.least("most", F.col("size") / least))))
-    left = rows.select("band", F.col("top").alias("a_top"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("most").alias("a_most"), steps.alias("step"))
-    right = rows.select("band", F.col("top").alias("b_top"), F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("most").alias("b_most"), step(F.col("size")).alias("step"))
+    side = lambda of: [F.col(c).alias(f"{of}_{c}") for c in ("top", "doc_id", "size", "most", *_PARITIES)]
+    left, right = rows.select("band", *side("a"), steps.alias("step")), rows.select("band", *side("b"), step(F.col("size")).alias("step"))
     able = (F.col("a_top") < F.col("b_top")) & (F.col("a_size") <= F.col("b_most") + 1e-6) & (F.col("b_size") <= F.col("a_most") + 1e-6)
-    return left.join(right, ["band", "step"]).filter(able).select("a", "b")
+    differ = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in _PARITIES), F.lit(0))
+    able &= differ <= (F.col("a_size") + F.col("b_size")) * (1 - least) / (1 + least) + 1e-6
+    return left.join(right, ["band", "step"]).filter(able).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
 
 
 def near_copies(docs: DataFrame, least: float = 0.8, stars: int = 3) -> DataFrame:
@@ -161,7 +181,7 @@ def near_copies(docs: DataFrame, least: float = 0.8, stars: int = 3) -> DataFram
 
     Documents that share a band are first compared with one of them, in
     ``stars`` rounds with others each time. What is then still apart within a
-    band is compared in full, but for pairs whose sizes rule them out, so no
+    band is compared in full, but for pairs that exact bounds rule out, so no
     link between candidates is missed, and a band full of copies needs
     only a few comparisons for each of them.
     """

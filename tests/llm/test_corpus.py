@@ -134,6 +134,27 @@ def test_near_copies_share_a_class(docs, none):
     assert near_copies.near_copies(none).count() == 0
 
 
+def test_near_copies_of_one_text_are_linked_as_by_comparing_all(spark):
+    """Made-up copies with a few words changed each, so that many pairs lie close to the limit."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for k in range(150):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 5)):
+            words[at] = f"x{rng.randint(0, 3)}"
+        texts.append(" ".join(words))
+    runs = [Counter(zip(*(t.split()[n:] for n in range(5)), strict=False)) for t in texts]
+    top = list(range(len(texts)))
+    for a, b in ((a, b) for b in range(len(texts)) for a in range(b)):
+        if (runs[a] & runs[b]).total() >= 0.8 * (runs[a] | runs[b]).total() and top[a] != top[b]:
+            low, high = sorted((top[a], top[b]))
+            top = [low if t == high else t for t in top]
+    assert 1 < len(set(top)) < len(top)
+    found = near_copies.near_copies(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), stars=1).collect()
+    assert [r.class_id for r in sorted(found)] == top
+
+
 def test_bytes_that_an_earlier_document_has_are_removed(docs, none):
     seen, found = set(), {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
     for i, text in enumerate(_texts()):
