@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotflow.functions.timeparse import strict_compact_date, strict_timestamp
 from lotflow.operators import sensors as ops
 from lotflow.session import run_folder
+from lotflow.sources.sinks import materialize
 from lotflow.sources.tables import load, load_stream
 from lotflow.streaming import sensors as streams
 
@@ -136,3 +139,78 @@ SELECT l.device, l.latest_time,
         ORDER BY isnan(t.value) DESC NULLS LAST, t.value DESC NULLS LAST LIMIT 1) AS value
 FROM latest l
 """
+
+
+def restored_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct readings of the archive below ``folder``, typed again."""
+    rows = streams.read_archive(spark, folder)
+    return rows.select(
+        "feed", F.col("device_dir").alias("device"), strict_timestamp(F.col("time")).alias("reading_ts"), F.col("value").cast("double").alias("value")
+    ).distinct()
+
+
+def restore_sensor_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archives the reading buffer, then reads the files back as one time series."""
+    folder = run_folder(spark, "restore_sensor_archive")
+    drain_readings(spark, root, folder)
+    return restored_readings(spark, folder)
+
+
+def feed_coverage(readings: DataFrame) -> DataFrame:
+    """Devices that reported or stayed silent, and readings quarantined, per feed and day.
+
+    A quarantined reading counts on the day that the first eight digits of its
+    time text name, if they name one. Every feed has a row for every day that
+    any feed has readings of. The list of those days, which the calendar
+    bounds, is the only thing read back before the final join.
+    """
+    digits = F.substring(F.regexp_replace("time", "[^0-9]", ""), 1, 8)
+    timed = ops.with_reading_time(readings).withColumn("day", F.coalesce(F.to_date("ts"), strict_compact_date(digits)))
+    per_device = materialize(timed.groupBy("feed", "day", "device").agg(F.count("*").alias("n"), F.count("ts").alias("valid")))
+    counted = per_device.groupBy(F.col("feed").alias("_feed"), F.col("day").alias("_day")).agg(
+        F.sum("n").alias("readings"), F.sum(F.col("n") - F.col("valid")).alias("quarantined"),
+        F.count(F.when(F.col("valid") > 0, F.col("device"))).alias("reported"),
+    )
+    days = [row.day for row in per_device.select("day").filter("day is not null").distinct().collect()]
+    feeds = per_device.groupBy("feed").agg(F.count_distinct("device").alias("devices"), F.bool_or(F.col("day").isNull()).alias("_undated"))
+    dated = F.array(*map(F.lit, days)).cast("array<date>")
+    spine = feeds.select("feed", "devices", F.explode(F.when(F.col("_undated"), F.array_append(dated, F.lit(None).cast("date"))).otherwise(dated)).alias("day"))
+    joined = spine.join(counted, F.col("feed").eqNullSafe(F.col("_feed")) & F.col("day").eqNullSafe(F.col("_day")), "left")
+    reported = F.when(F.col("day").isNotNull(), F.coalesce("reported", F.lit(0)))
+    total, bad = F.coalesce("readings", F.lit(0)), F.coalesce("quarantined", F.lit(0))
+    return joined.select(
+        "feed", "day", reported.alias("devices_reported"), (F.col("devices") - reported).alias("devices_silent"),
+        total.alias("readings"), bad.alias("quarantined"), F.when(total > 0, bad / total).alias("quarantined_share"),
+    )
+
+
+def reading_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of every feed and day of the reading buffer."""
+    return feed_coverage(_readings(spark, root))
+
+
+RESTORE_SENSOR_ARCHIVE_SQL = f"""
+WITH {_VALID}
+SELECT DISTINCT feed, device, ts AS reading_ts, value FROM timed WHERE ts IS NOT NULL
+"""
+
+READING_FEED_COVERAGE_SQL = f"""
+WITH {_VALID},
+dated AS (
+  SELECT feed, device, ts, CASE WHEN ts IS NOT NULL THEN CAST(ts AS DATE)
+    WHEN length(d) = 8 THEN try_cast(d[1:4] || '-' || d[5:6] || '-' || d[7:8] AS DATE) END AS day
+  FROM (SELECT *, substr(regexp_replace(time, '[^0-9]', '', 'g'), 1, 8) AS d FROM timed)
+),
+feeds AS (SELECT feed, count(DISTINCT device) AS devices FROM dated GROUP BY feed),
+spine AS (
+  SELECT feed, devices, day FROM feeds, (SELECT DISTINCT day FROM dated WHERE day IS NOT NULL)
+  UNION ALL SELECT feed, devices, NULL FROM feeds WHERE feed IN (SELECT feed FROM dated WHERE day IS NULL)
+),
+counted AS (
+  SELECT feed, day, count(*) AS n, count(*) FILTER (WHERE ts IS NULL) AS q, count(DISTINCT device) FILTER (WHERE ts IS NOT NULL) AS r
+  FROM dated GROUP BY ALL
+)
+SELECT s.feed, s.day, CASE WHEN s.day IS NOT NULL THEN coalesce(r, 0) END, CASE WHEN s.day IS NOT NULL THEN devices - coalesce(r, 0) END,
+       coalesce(n, 0), coalesce(q, 0), q / n
+FROM spine s LEFT JOIN counted c ON c.feed = s.feed AND c.day IS NOT DISTINCT FROM s.day
+"""

@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.functions.columns import seconds_between
+from lotflow.functions.columns import seconds_between, ts_literal
 from lotflow.operators import stock as ops
 from lotflow.operators.watermarks import high_watermarks as watermark_row
 from lotflow.operators.watermarks import incremental_scan, late_arrivals, read_watermarks
+from lotflow.session import run_folder
+from lotflow.sources.sinks import append_table, materialize, path_exists
 from lotflow.sources.tables import load
 
 SITE = ops.Site()
@@ -406,3 +408,69 @@ WHERE scan_status = 'F' AND box_no IS NOT NULL AND scan_ts IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM outcome_log o WHERE o.status = 'SUCCESS' AND o.direction = 'IN' AND o.box_no = r.box_no)
 GROUP BY order_no
 """
+
+
+def recorded_outcomes(moves: DataFrame, replies: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Distinct posting-log rows for ``moves`` from the service's recorded ``replies``.
+
+    A receipt reply, and a failed return reply that names a box, tells of
+    every move of that box; any other return reply of every move of its
+    order. Equal outcomes of a box or order are merged before the join.
+    """
+    body = F.replace(F.replace(F.coalesce("body", F.lit("")), F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">"))
+    found = lambda tag: F.regexp_extract(body, f"(?s)<{tag}>(.*?)</{tag}>", 1)
+    done = F.coalesce((F.col("http_status") == 200) & (found("result") == "success"), F.lit(False))
+    message = F.when(F.regexp_like(body, F.lit("(?s)<sysmsg>.*?</sysmsg>")), found("sysmsg")).otherwise("XML")
+    told = replies.filter(F.col("direction").isin("IN", "OUT")).select(
+        "order_no", "box_no", "direction", F.when(done, "SUCCESS").otherwise("FAIL").alias("status"), message.alias("message")
+    )
+    by_box = (F.col("direction") == "IN") | ((F.col("status") == "FAIL") & F.col("box_no").isNotNull())
+    outcome = ["status", "direction", "message"]
+    moves = moves.select("order_no", "box_no", "customer_lot", "event_ts").distinct()
+    boxes = moves.join(told.filter(by_box).select("box_no", *outcome).distinct(), "box_no")
+    orders = moves.join(told.filter(~by_box).select("order_no", *outcome).distinct(), "order_no")
+    rows = boxes.select(*moves.columns, *outcome).union(orders.select(*moves.columns, *outcome)).distinct()
+    return rows.withColumn("run_ts", ts_literal(run_ts))
+
+
+def log_posting_run(
+    receipts: DataFrame, work_orders: DataFrame, returns: DataFrame, log: DataFrame, replies: DataFrame, store: str, run_ts: dt.datetime
+) -> DataFrame:
+    """Appends one run's outcomes to the posting log in ``store``; returns the rows added.
+
+    ``log`` holds what was posted before ``store`` was begun. Watermarks come
+    from both, so the next run with this store resumes after this one.
+    """
+    spark, added = log.sparkSession, f"{store}/outcome_log"
+    columns = [*ops.MOVE_COLUMNS[:4], "status", "direction", "message", "run_ts"]
+    log = log.select(*columns)
+    if path_exists(spark, added):
+        log = log.unionByName(spark.read.parquet(added))
+    moves = ops.stock_movements(receipts, work_orders, returns, SITE, *read_watermarks(log))
+    rows = materialize(ops.compact_log(materialize(recorded_outcomes(moves, replies, run_ts))).select(*columns))
+    append_table(rows, added)
+    return rows
+
+
+def record_posting_run(spark: SparkSession, root: str) -> DataFrame:
+    """Logs the recorded replies to the pending moves in a new store; returns the rows added."""
+    tables = [load(spark, root, t) for t in ("receipts", "work_orders", "return_events", "outcome_log", "service_replies")]
+    return log_posting_run(*tables, run_folder(spark, "record_posting_run"), POSTING_RUN_TS)
+
+
+RECORD_POSTING_RUN_SQL = f"""
+WITH moves AS (SELECT DISTINCT order_no, box_no, customer_lot, event_ts FROM ({STOCK_MOVEMENTS_SQL})),
+body AS (SELECT *, replace(replace(coalesce(body, ''), '&lt;', '<'), '&gt;', '>') AS b FROM service_replies),
+told AS (
+  SELECT order_no, box_no, direction,
+         CASE WHEN http_status = 200 AND regexp_extract(b, '<result>(.*?)</result>', 1, 's') = 'success' THEN 'SUCCESS' ELSE 'FAIL' END AS status,
+         CASE WHEN regexp_matches(b, '<sysmsg>.*?</sysmsg>', 's') THEN regexp_extract(b, '<sysmsg>(.*?)</sysmsg>', 1, 's') ELSE 'XML' END AS message
+  FROM body
+),
+rows AS (
+  SELECT DISTINCT m.*, t.status, t.direction, t.message FROM moves m JOIN told t
+  ON CASE WHEN t.direction = 'IN' OR (t.status = 'FAIL' AND t.box_no IS NOT NULL) THEN t.box_no = m.box_no ELSE t.order_no = m.order_no END
+)
+SELECT *, TIMESTAMP '2024-03-21 00:10:00' AS run_ts FROM rows r
+WHERE status = 'FAIL' OR event_ts = (SELECT max(event_ts) FROM rows x WHERE x.status = 'SUCCESS' AND x.direction = r.direction)
+"""

@@ -8,9 +8,9 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_root, duck_for
 
-MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors", "streams"]
+MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors", "streams", "tracking"]
 # Jobs that write one file per device and day are covered at one scale only (see test_streaming).
-SKIP = {"sensor_archive", "sensor_archive_stream"}
+SKIP = {"sensor_archive", "sensor_archive_stream", "restore_sensor_archive"}
 
 
 def _cases():
