@@ -47,14 +47,13 @@ def reconcile_status(ledger: DataFrame, answers: DataFrame, tenant: str) -> Data
 def refresh_ledger(ledger: DataFrame, answers: DataFrame, tenant: str) -> DataFrame:
     """The whole ledger after reconciliation, as distinct rows.
 
-    Pending rows of the tenant take the answer of their six key values; every
-    other row is unchanged. Written as one left join against the answers
-    (one row per key), so no ledger row is multiplied.
+    Only pending rows of the tenant are joined with the answers; every other
+    row is unchanged.
     """
-    joined = ledger.join(answers.select(*ACK_KEYS, "result"), ACK_KEYS, "left")
-    pending = (F.col("tenant") == tenant) & (F.col("status") == PENDING)
-    status = F.when(pending, _new_status(F.col("result"))).otherwise(F.col("status"))
-    return joined.select(*LEDGER_KEYS, status.alias("status"), "original_posting_date").distinct()
+    pending = F.coalesce((F.col("tenant") == tenant) & (F.col("status") == PENDING), F.lit(False))
+    answered = reconcile_status(ledger, answers, tenant).withColumnRenamed("new_status", "status")
+    columns = [*LEDGER_KEYS, "status", "original_posting_date"]
+    return ledger.filter(~pending).select(*columns).unionByName(answered.select(*columns)).distinct()
 
 
 def pending_range(ledger: DataFrame, tenant: str) -> DataFrame:
@@ -100,7 +99,7 @@ def _admits(action, status) -> F.Column:
 
 
 def resend_gate(candidates: DataFrame, ledger: DataFrame, tenant: str) -> DataFrame:
-    """Whether each candidate (order_no, posting_date) may be submitted.
+    """Whether each candidate (order_no, posting_date) may be submitted; its other columns are kept.
 
     Admitted when the order-day has no attempt, or its latest attempt is a
     cancellation accepted ('C', '003'), an add rejected ('A', '002') or an add
@@ -113,8 +112,7 @@ def resend_gate(candidates: DataFrame, ledger: DataFrame, tenant: str) -> DataFr
     )
     joined = candidates.join(latest, ["order_no", "posting_date"], "left")
     return joined.select(
-        "order_no",
-        "posting_date",
+        *candidates.columns,
         (F.col("_top").isNull() | F.col("_top._admits")).alias("admitted"),
         F.col("_top.action").alias("last_action"),
         F.col("_top.status").alias("last_status"),
@@ -127,18 +125,20 @@ def counter_offset(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("order_no", "tenant").agg(F.coalesce(F.max(usable), F.lit(0)).cast("bigint").alias("base_counter"))
 
 
-def rebase_counters(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+def rebase_counters(rows: DataFrame, offsets: DataFrame, day_tops: DataFrame | None = None) -> DataFrame:
     """Adds ``new_counter``: counters continued after the ledger and earlier days.
 
-    ``rows`` are the confirmations of admitted order-days; ``offsets`` has
-    ``order_no`` and ``base_counter``. A day's counters move up by the order's
-    base plus the highest local counter of each earlier admitted day of the
-    run. The running sum runs over one row per order-day, so an order with a
-    huge number of confirmations still has only as many window rows as days.
+    ``offsets`` has ``order_no`` and ``base_counter``. A day's counters move up
+    by the order's base plus the highest local counter of each earlier
+    admitted day of the run. ``day_tops`` has one row per admitted order-day
+    with that counter as ``day_top``; only rows of those days are returned.
+    Without it every order-day of ``rows`` is admitted. The running sum runs over
+    one row per order-day, so an order with a huge number of
+    confirmations still has only as many window rows as days.
     """
-    day_max = rows.groupBy("order_no", "posting_date").agg(F.max("counter").alias("_day_max"))
+    tops = day_tops if day_tops is not None else highest_counters(rows)
     earlier = Window.partitionBy("order_no").orderBy("posting_date").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = day_max.withColumn("_earlier", F.coalesce(F.sum(F.coalesce("_day_max", F.lit(0))).over(earlier), F.lit(0)))
+    shifts = tops.withColumn("_earlier", F.coalesce(F.sum(F.coalesce("day_top", F.lit(0))).over(earlier), F.lit(0)))
     shifts = shifts.join(offsets.select("order_no", "base_counter"), "order_no", "left")
     shifts = shifts.select("order_no", "posting_date", (F.coalesce("base_counter", F.lit(0)) + F.col("_earlier")).alias("_shift"))
     return rows.join(shifts, ["order_no", "posting_date"], "inner").withColumn(
@@ -146,6 +146,11 @@ def rebase_counters(rows: DataFrame, offsets: DataFrame) -> DataFrame:
     ).drop("_shift")
 
 
+def highest_counters(confirmations: DataFrame) -> DataFrame:
+    """One row per order-day with its highest local counter as ``day_top``."""
+    return confirmations.groupBy("order_no", "posting_date").agg(F.max("counter").alias("day_top"))
+
+
 def run_stamp(run_ts: dt.datetime, existing_ids: DataFrame) -> int:
     """12-digit run prefix 'yyMMddHHmmss', raised past every existing id's prefix.
 

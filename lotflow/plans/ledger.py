@@ -26,9 +26,15 @@ LISTED_FIRST_DAY = "20240311"
 LISTED_ORDERS = ["000000000001", "000000000002", "000000000009", "000000000011", "999999999999"]
 
 
-def _acks_of_site(spark: SparkSession, root: str) -> DataFrame:
-    acks = load(spark, root, "acks")
-    return acks.filter((F.col("tenant") == SITE.tenant) & (F.col("plant") == SITE.plant))
+def _answers(spark: SparkSession, root: str, ledger: DataFrame) -> DataFrame:
+    """Answers to the plant's pending confirmations.
+
+    The first and last pending posting dates are read back, so the scan of
+    the acknowledgements skips all others.
+    """
+    first, last = ops.pending_range(ledger, SITE.tenant).first()
+    of_site = (F.col("tenant") == SITE.tenant) & (F.col("plant") == SITE.plant)
+    return ops.rollup_acks(load(spark, root, "acks").filter(of_site & F.col("posting_date").between(F.lit(first), F.lit(last))))
 
 
 def rollup_acks(spark: SparkSession, root: str) -> DataFrame:
@@ -38,13 +44,14 @@ def rollup_acks(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_status(spark: SparkSession, root: str) -> DataFrame:
     """New status of each pending ledger row from the acknowledgements."""
-    return ops.reconcile_status(load(spark, root, "ledger"), ops.rollup_acks(_acks_of_site(spark, root)), SITE.tenant)
+    ledger = load(spark, root, "ledger")
+    return ops.reconcile_status(ledger, _answers(spark, root, ledger), SITE.tenant)
 
 
 def refresh_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Reconciles the ledger and publishes it as a new version; returns that version."""
-    refreshed = ops.refresh_ledger(load(spark, root, "ledger"), ops.rollup_acks(_acks_of_site(spark, root)), SITE.tenant)
-    target = publish_version(refreshed, job_folder(spark, "ledger", root))
+    ledger = load(spark, root, "ledger")
+    target = publish_version(ops.refresh_ledger(ledger, _answers(spark, root, ledger), SITE.tenant), job_folder(spark, "ledger", root))
     return spark.read.parquet(target)
 
 
@@ -89,16 +96,21 @@ def counter_offset(spark: SparkSession, root: str) -> DataFrame:
     return ops.counter_offset(load(spark, root, "ledger"))
 
 
-def _rebased(confirmations: DataFrame, ledger: DataFrame, first: str, last: str) -> tuple[DataFrame, DataFrame]:
-    admitted = _gate(confirmations, ledger, first, last).filter("admitted").select("order_no", "posting_date")
-    rows = _days(confirmations, first, last).join(admitted, ["order_no", "posting_date"], "left_semi")
+def _admitted_tops(confirmations: DataFrame, ledger: DataFrame, first: str, last: str) -> DataFrame:
+    """Admitted order-days with their highest local counter, from one aggregation."""
+    tops = ops.highest_counters(_days(confirmations, first, last))
+    return ops.resend_gate(tops, ledger, SITE.tenant).filter("admitted").select("order_no", "posting_date", "day_top")
+
+
+def _rebased(confirmations: DataFrame, ledger: DataFrame, admitted: DataFrame, first: str, last: str) -> DataFrame:
     offsets = ops.counter_offset(ledger.filter(F.col("tenant") == SITE.tenant))
-    return admitted, ops.rebase_counters(rows, offsets)
+    return ops.rebase_counters(_days(confirmations, first, last), offsets, admitted)
 
 
 def rebase_counters(spark: SparkSession, root: str) -> DataFrame:
     """Counters of admitted order-days continued after the ledger and earlier days."""
-    _, rebased = _rebased(load(spark, root, "confirmations"), load(spark, root, "ledger"), FIRST_DAY, LAST_DAY)
+    confirmations, ledger = load(spark, root, "confirmations"), load(spark, root, "ledger")
+    rebased = _rebased(confirmations, ledger, _admitted_tops(confirmations, ledger, FIRST_DAY, LAST_DAY), FIRST_DAY, LAST_DAY)
     return rebased.select("order_no", "posting_date", "operation_no", "counter", "new_counter")
 
 
@@ -172,8 +184,9 @@ def submit(
     confirmations = confirmations.filter("counter is not null")
     if orders is not None:
         confirmations = confirmations.filter(F.col("order_no").isin(*orders))
-    admitted, rebased = _rebased(confirmations, ledger, first, last)
-    ids = ops.assign_batch_ids(admitted, "order_no", ["order_no", "posting_date"], ops.run_stamp(RUN_TS, ledger))
+    admitted = materialize(_admitted_tops(confirmations, ledger, first, last))
+    rebased = _rebased(confirmations, ledger, admitted, first, last)
+    ids = ops.assign_batch_ids(admitted.select("order_no", "posting_date"), "order_no", ["order_no", "posting_date"], ops.run_stamp(RUN_TS, ledger))
     staged = materialize(
         rebased.join(ids, ["order_no", "posting_date"], "inner")
         .withColumn("counter", F.col("new_counter"))

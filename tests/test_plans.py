@@ -4,15 +4,15 @@ import importlib
 
 import pytest
 
-from lotflow.plans import stock
+from lotflow.plans import ledger, stock
 from tests.conftest import data_root
 
-MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors"]
+MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors", "tracking"]
 # Jobs whose DataFrame is read back from what they wrote, or that hand work to a caller's function.
 WRITERS = {"refresh_ledger", "replicate_labels", "replicate_holds", "submit_confirmations", "yield_extract",
            "standard_times", "sensor_archive", "sensor_archive_stream", "device_daily_stats_stream",
            "close_orders_daily", "close_orders_month_to_date", "close_orders_listed", "close_orders_catch_up",
-           "receipt_exceptions", "assign_batch_ids"}
+           "receipt_exceptions", "assign_batch_ids", "restore_sensor_archive", "record_posting_run", "current_standard_times"}
 
 
 def _plan(df):
@@ -54,3 +54,14 @@ def test_latest_per_key_combines_before_the_shuffle(spark, module_name, name):
     plan = _plan(getattr(module, name)(spark, data_root("sf0.001")))
     assert "partial_max(" in plan
     assert "Window" not in plan.split("\n\n")[0]
+
+
+def test_acknowledgements_outside_the_pending_days_are_skipped(spark):
+    plan = _plan(ledger.reconcile_status(spark, data_root("sf0.01")))
+    scan = next(part for part in plan.split("Scan parquet") if "acks.parquet" in part.split("ReadSchema")[0])
+    assert "GreaterThanOrEqual(posting_date," in scan and "LessThanOrEqual(posting_date," in scan
+
+
+def test_rebasing_scans_confirmations_twice(spark):
+    plan = _plan(ledger.rebase_counters(spark, data_root("sf0.01")))
+    assert sum("confirmations.parquet" in part.split("ReadSchema")[0] for part in plan.split("Scan parquet")) <= 2
