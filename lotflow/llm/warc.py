@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from lotflow.llm.store import file_system, new_folder, staged
 
 MAGIC, GAP = b"WARC/1.0\r\n", b"\r\n\r\n"
-#: A record's own header ends within so many bytes; longer ones do not occur in this format's records.
+#: What every record's header begins with: the version and a field's name.
+_BEGINS = re.compile(rb"WARC/1\.0\r\n[^\s:]+[ \t]*:")
+#: Bytes of a header that are read first; a longer one is read on.
 HEADER_BYTES = 1 << 16
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -66,8 +68,14 @@ def write_archive(pages: DataFrame, revisit_bytes: int = 0) -> str:
 def _header(f, at: int) -> tuple[dict[bytes, bytes], int, int] | None:
     """Fields of the record that starts at ``at``, where its block starts, and where the next record would."""
     f.seek(at)
-    head, gap, _ = f.read(HEADER_BYTES).partition(GAP)
-    if not gap or not head.startswith(MAGIC):
+    data = f.read(HEADER_BYTES)
+    while (stop := data.find(GAP)) < 0:
+        more = f.read(len(data)) if _BEGINS.match(data) else b""
+        if not more:
+            return None
+        data += more
+    head = data[:stop]
+    if not _BEGINS.match(head):
         return None
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
     length = fields.get(b"content-length", b"")
@@ -134,7 +142,8 @@ def read_archive(spark: SparkSession, folder: str, block_bytes: int = 8 << 20) -
 
     Columns: page_id, record_type, refers_to, url, payload_digest, payload_bytes
     (both of the full payload, also for revisits) and payload (null for
-    revisits). An empty folder or file gives no rows.
+    revisits). An empty folder or file gives no rows. A file that does not
+    consist of whole records up to its end is an error.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "length")
 
@@ -148,7 +157,11 @@ def read_archive(spark: SparkSession, folder: str, block_bytes: int = 8 << 20) -
                 system, own = file_system(path)
                 rows, held = [], 0
                 with system.open_input_file(own) as f:
-                    while at < start + block_bytes and (record := _header(f, at)):
+                    length = f.size()
+                    while at < min(start + block_bytes, length):
+                        record = _header(f, at)
+                        if record is None or record[2] > length:
+                            raise ValueError(f"{path}: no whole record at byte {at} of {length}")
                         fields, begins, at = record
                         f.seek(begins)
                         http, _, payload = f.read(at - len(GAP) - begins).partition(GAP)

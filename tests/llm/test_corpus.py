@@ -90,6 +90,18 @@ def test_archives_round_trip_with_record_starts_inside_payloads(spark):
             assert (found[i].refers_to, found[i].payload) == (target, None if target else data)
 
 
+def test_archives_hold_headers_of_any_length_and_end_with_a_whole_record(spark, tmp_path):
+    pages = [(1, "u", "a"), (2, "data:" + "x y" * 60_000, "b"), (3, "u", "c")]
+    folder = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    for block in (1000, 1 << 20):
+        found = {r.page_id: (r.url, r.payload) for r in warc.read_archive(spark, folder, block).collect()}
+        assert found == {i: (url.replace(" ", "%20"), html.encode()) for i, url, html in pages}
+    # A made-up record whose block is cut off.
+    (tmp_path / "part-0").write_bytes(b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 500\r\n\r\ncut off")
+    with pytest.raises(Exception, match="no whole record at byte 0"):
+        warc.read_archive(spark, str(tmp_path), 1000).collect()
+
+
 def test_packing_keeps_every_token_once_without_padding(docs, none):
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, _file("word_bpe_49k.json"), window=256).collect():
