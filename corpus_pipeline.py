@@ -33,9 +33,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near copies: that with the smallest doc_id."""
-    classes = near_copies.near_copies(docs)
-    return docs.join(classes.filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each class of near copies: that with the smallest doc_id, or one without if none has any.
+
+    Rows are told apart by a key of their own, as they may share a doc_id.
+    """
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows_to_compare")
+    classes = near_copies.near_copies(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "hash", "_row"))
+    kept = classes.join(keyed.select("_row", "doc_id", F.xxhash64("text").alias("hash")), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -77,14 +77,16 @@ def mix(
     0 for the first pass through the source. ``most`` bounds the turns.
 
     Null sources are a source of their own. Rows that share a doc_id count as
-    separate documents. An empty table gives empty results.
+    separate documents. An empty table gives empty results. Other columns of
+    ``docs`` are kept in ``pieces``; they order rows with equal doc_id and size.
     """
-    rows = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "size")]
+    rows = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), *others)
     # A source may hold most rows, so its words are numbered in runs of documents, then the runs.
     runs = F.lit(max(1, rows.count() // DOCS_PER_RUN))
     run = ["source", "run"]
     rows = rows.withColumn("run", F.pmod(F.xxhash64("doc_id", F.lit(seed)), runs))
-    within = Window.partitionBy(*run).orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*run).orderBy("doc_id", "size", *others).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     totals = staged(rows.groupBy(*run).agg(F.sum("size").alias("words")), "mix_runs")
     offsets = totals.select(F.col("source").alias("_source"), F.col("run").alias("_run"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
@@ -101,7 +103,7 @@ def mix(
     facts = plan.select(F.col("source").alias("_of"), "source_size", "target")
     placed = rows.withColumn("first", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(offsets, placed["source"].eqNullSafe(F.col("_source")) & (F.col("run") == F.col("_run")))
-    placed = placed.select("doc_id", "source", "size", (F.col("first") + F.col("offset")).alias("first"))
+    placed = placed.select("doc_id", "source", "size", *others, (F.col("first") + F.col("offset")).alias("first"))
     placed = placed.join(facts, placed["source"].eqNullSafe(F.col("_of"))).drop("_of")
     end = F.col("first") + F.col("size")
     spanned = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("first") / block_words), F.floor((end - 1) / block_words)))
@@ -154,15 +156,17 @@ def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
 
     A text taken whole stays as it is; otherwise its words keep the white space
     that follows them. ``n_chars``, where there is one, is counted anew. Other
-    columns are kept. doc_id must tell documents apart; null texts are never drawn.
+    columns are kept. Rows that share a doc_id, or have none, are documents of
+    their own; null texts are never drawn.
     """
-    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
-    used = mixed_pieces(*mix(sized, **parameters)).groupBy("doc_id", "turn").agg(
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
+    sized = staged(keyed.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_row"), "mix_sizes")
+    used = mixed_pieces(*mix(sized, **parameters)).groupBy("_row", "turn").agg(
         F.sum("words").alias("_taken"), F.first("size").alias("_size"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_parts")
     )
     words = F.regexp_extract_all("text", F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), 0)
     chosen = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_words"), (p["start"] + 1).cast("int"), p["words"].cast("int"))))
-    out = docs.join(used, "doc_id").withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words))
+    out = keyed.join(used, "_row").withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words))
     text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.array_join(chosen, ""))
     out = out.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lotflow.llm import line_chunks, main_text, mixing, near_copies, neighbours, packing, quality, repeats, tokens, warc, wavelet
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -191,6 +192,16 @@ def test_mix_meets_targets_and_repeats_no_document_more_than_twice(docs, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+def test_rows_that_share_a_doc_id_or_have_none_stay_documents_of_their_own(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (2, texts[3])]
+    table = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, table, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2]), (2, texts[3])])
+    once = mixing.mixed_documents(table, share=1.0, most=1.0).collect()
+    assert Counter((r.doc_id, r.text) for r in once) == Counter(rows)
+
+
 def test_neighbours_are_found_and_ranked(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(400, 8)).round(3)
