@@ -30,8 +30,9 @@ INLINE = {
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Ends of paths that hold a paragraph, title or entry, not an article.
-LINES = {(name,) for name in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption", "caption")}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Punctuation of running text.
+_MARKS = ".,;:!?"
 #: Words in a class, id or role that name a part beside the article.
 BESIDE = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
@@ -114,16 +115,18 @@ def main_text(page: str | None, least: float = 0.25) -> str:
 
     Per path, text length and punctuation per block are aggregated; both ratios
     are smoothed over neighbouring blocks and fused into one score. Paths whose
-    mean score is at least ``least`` times the length-weighted mean select the
-    article's place: the deepest element that holds nine tenths of their text.
-    Every block in it is kept, but for those of paths made of links.
+    mean score is at least ``least`` times the length-weighted mean, and that are
+    not made of links, hold content. An article or main element with nine
+    tenths of their text is kept whole, but for paths made of links. Without
+    one, every block on a content path is kept, wherever it stands, and headings
+    in the elements around them, which are too short to score.
     """
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked in blocks:
-        for k, n in enumerate((1, len(text), sum(map(text.count, ".,;:!?")), linked)):
+        for k, n in enumerate((1, len(text), sum(map(text.count, _MARKS)), linked)):
             totals[path][k] += n
     ratio = {p: math.log1p(max(0, chars - links) / n) * (1 + math.log1p(marks / n)) for p, (n, chars, marks, links) in totals.items()}
     own = [ratio[path] for path, _, _ in blocks]
@@ -132,16 +135,22 @@ def main_text(page: str | None, least: float = 0.25) -> str:
     for (path, _, _), s in zip(blocks, smooth, strict=True):
         score[path] += s / totals[path][0]
     mean = sum(score[p] * totals[p][1] for p in totals) / sum(t[1] for t in totals.values())
-    chosen = {p for p in totals if score[p] >= least * mean and 2 * totals[p][3] <= totals[p][1]}
+    plain = {p for p in totals if 2 * totals[p][3] <= totals[p][1]}
+    chosen = {p for p in plain if score[p] >= least * mean}
     if not chosen:
         return ""
     held: dict[tuple[str, ...], int] = defaultdict(int)
     for path in chosen:
-        for depth in range(len(path) + (path[-1:] not in LINES)):
-            held[path[:depth]] += totals[path][1]
-    place = max((p for p in held if held[p] >= 0.9 * held[()]), key=len)
-    general = not {"article", "main"} & set(place)
-    return " ".join(text for path, text, _ in blocks if path[: len(place)] == place and (path in chosen or not general and 2 * totals[path][3] <= totals[path][1]))
+        for depth, name in enumerate(path, 1):
+            if name in ("article", "main"):
+                held[path[:depth]] += totals[path][1]
+    place = min((p for p in held if held[p] >= 0.9 * sum(totals[c][1] for c in chosen)), key=len, default=None)
+    if place is None:
+        inside = {path[:depth] for path in chosen for depth in range(len(path))}
+        kept = chosen | {p for p in plain if p and p[-1] in HEADINGS and p[:-1] in inside}
+    else:
+        kept = {p for p in plain if p[: len(place)] == place}
+    return " ".join(text for path, text, _ in blocks if path in kept)
 
 
 def extract(pages: DataFrame, into: str = "text") -> DataFrame:

@@ -132,6 +132,15 @@ def test_main_text_leaves_out_what_stands_beside_the_article(spark):
     assert {r.page_id: r.text for r in main_text.extract(rows).collect()} == {1: "Title Some long text, with marks & more. Short.", 2: "", 3: ""}
 
 
+def test_main_text_holds_all_parts_of_the_article():
+    lead, body = "A lead, in short.", "A long body, with many words and marks. " * 20
+    for page in (
+        f"<article><h1>The title</h1><p>{lead}</p><div><p>{body}</p></div></article>",
+        f"<div><h1>The title</h1><p>{lead}</p><ul><li>{body}</li></ul></div>",
+    ):
+        assert main_text.main_text(f"<body><nav><a href=x>Home</a></nav>{page}</body>") == f"The title {lead} {body.strip()}"
+
+
 def test_repeated_passages_of_lines_go_but_for_the_first(docs, none):
     found = {r.doc_id: r for r in line_chunks.dedupe_lines(docs).collect()}
     texts = _texts()
