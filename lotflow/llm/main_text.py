@@ -4,7 +4,7 @@ Text belongs to the path of block elements from the root down to it. Parts of
 a page that are made of the same path (paragraphs, menu entries) are judged
 together: long, punctuated text outside links marks a content path, short text
 in links a menu. Elements that say what they are (navigation, footers,
-scripts, adverts, comments) are left out before that.
+scripts, adverts, comments) are left out before that, unless they hold the page.
 """
 
 from __future__ import annotations
@@ -44,9 +44,7 @@ BESIDE = {
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_beside(name: str, attributes: str) -> bool:
-    if name in ASIDE:
-        return True
+def _is_named_beside(name: str, attributes: str) -> bool:
     if name in ("html", "body", "article", "main") and "comment" not in attributes.lower():
         return False
     given = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
@@ -56,15 +54,17 @@ def _is_beside(name: str, attributes: str) -> bool:
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: tag path, text and how many of its characters are in links."""
     blocks: list[tuple[tuple[str, ...], str, int]] = []
-    open_: list[tuple[str, bool]] = []  # block elements and whether they stand beside the article
+    around: list[tuple[int, ...]] = []  # for each block, the elements around it that are named as standing beside the article
+    open_: list[tuple[str, int]] = []  # block elements, and a number for those that may stand beside the article: -1 if they do by their tag
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, named = 0, False, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not any(beside for _, beside in open_):
+        if text and not any(beside < 0 for _, beside in open_):
             blocks.append((tuple(name for name, _ in open_), text, min(linked, len(text))))
+            around.append(tuple(beside for _, beside in open_ if beside))
         parts.clear()
         linked = 0
 
@@ -86,7 +86,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             parts.append(" ")
         elif name == "a":
             in_link = not closing
-        if name in RAW or name in VOID or name in INLINE and not (not closing and _is_beside(name, attributes)):
+        if name in RAW or name in VOID or name in INLINE and not (not closing and _is_named_beside(name, attributes)):
             if name in INLINE and closing and any(n == name and b for n, b in open_):
                 end_block()
                 while open_.pop()[0] != name:
@@ -104,10 +104,33 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if open_ and (names[-1] == "p" or names[-1] in ends):
             open_.pop()
         if not attributes.rstrip().endswith("/") or name not in ("path", "use"):
-            open_.append((name, _is_beside(name, attributes)))
+            beside = -1 if name in ASIDE else 0
+            if not beside and _is_named_beside(name, attributes):
+                beside = named = named + 1
+            open_.append((name, beside))
     add(page[at:])
     end_block()
-    return blocks
+    wraps = _wrappers(blocks, around) if any(around) else set()
+    return [block for block, beside in zip(blocks, around, strict=True) if wraps.issuperset(beside)]
+
+
+def _wrappers(blocks: list[tuple[tuple[str, ...], str, int]], around: list[tuple[int, ...]]) -> set[int]:
+    """The named elements that hold the page itself, such as one of class "page no-sidebar".
+
+    They hold most of the punctuated text outside links, and at least four times
+    as much as stands in no named element but other wrappers: long comments
+    below an article are none.
+    """
+    weights = [(len(text) - linked) * any(mark in text for mark in _MARKS) for _, text, linked in blocks]
+    held: dict[int, int] = defaultdict(int)
+    for beside, weight in zip(around, weights, strict=True):
+        for element in beside:
+            held[element] += weight
+    wraps: set[int] = set()
+    for element in sorted(e for e in held if 2 * held[e] > sum(weights)):  # outer ones have smaller numbers
+        if 4 * sum(w for beside, w in zip(around, weights, strict=True) if wraps.issuperset(beside)) <= held[element]:
+            wraps.add(element)
+    return wraps
 
 
 def main_text(page: str | None, least: float = 0.25) -> str:

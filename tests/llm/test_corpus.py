@@ -141,6 +141,13 @@ def test_main_text_holds_all_parts_of_the_article():
         assert main_text.main_text(f"<body><nav><a href=x>Home</a></nav>{page}</body>") == f"The title {lead} {body.strip()}"
 
 
+def test_main_text_of_pages_whose_wrapper_is_named_after_a_part_beside_the_article():
+    article = "<p>Some long text, with marks and more.</p><p>It goes on, as texts do.</p>"
+    comments = "<div class=comments><p>Great post, thanks. I liked it, all of it, and will read it again.</p></div>"
+    for start in ("<body><div class='layout no-sidebar'>", "<body class='comments-open'><div>", "<body><div class='page with-comments'><div id=search-result>"):
+        assert main_text.main_text(f"{start}{article}{comments}") == "Some long text, with marks and more. It goes on, as texts do."
+
+
 def test_repeated_passages_of_lines_go_but_for_the_first(docs, none):
     found = {r.doc_id: r for r in line_chunks.dedupe_lines(docs).collect()}
     texts = _texts()
