@@ -44,11 +44,14 @@ class PieceEncoder:
     ``spaces`` says what the tokenizer does with white space: "dropped" (and
     letters are lowered), or "leading", where one space belongs to the word
     after it (byte-level BPE). A full memory is emptied and filled anew.
+    Tokens added to the tokenizer, such as <|endoftext|>, have their own id
+    wherever a text spells them, as in the library.
     """
 
     def __init__(self, path: str, spaces: str, most_pieces: int = 1_000_000, group_chars: int = 4_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, self.added))})")
         self.model = self.tokenizer.model
         self.spaces, self.most_pieces, self.group_chars = spaces, most_pieces, group_chars
         self._forget()
@@ -60,6 +63,9 @@ class PieceEncoder:
 
     def _marked(self, text: str) -> str:
         """``text`` with a mark wherever the tokenizer is sure to cut."""
+        if any(token in text for token in self.added):
+            # Added tokens stand at odd places; what lies between them is encoded as texts of their own.
+            return _CUT.join(part if k % 2 else self._marked(part) for k, part in enumerate(self.at_added.split(text)))
         if self.spaces == "dropped":
             return text.replace("\n", " ").replace(" ", _CUT)
         if _RUN.search(text):

@@ -45,11 +45,12 @@ def none(spark):
 def test_ids_are_those_of_the_whole_text():
     rng = random.Random(1)
     texts = ["".join(rng.choice(" \n\tab'1.é<|́s\x1f￿") for _ in range(30)) for _ in range(500)] + _texts()
+    texts += ["".join(rng.choice([" ", "\n", "a", "'s", "́", ".", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]) for _ in range(12)) for _ in range(500)]
     for name, spaces in (("word_bpe_49k.json", "dropped"), ("byte_bpe_50k.json", "leading")):
         for group in (20, 4_000_000):
-            encoder = tokens.PieceEncoder(_file(name), spaces, group_chars=group)
+            encoder, library = tokens.PieceEncoder(_file(name), spaces, group_chars=group), Tokenizer.from_file(_file(name))
             for text, found in zip(texts, encoder.encode(texts), strict=True):
-                assert found.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+                assert found.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_wavelet_matrix_answers_like_a_list():
@@ -67,7 +68,6 @@ def test_wavelet_matrix_answers_like_a_list():
 
 def test_token_files_round_trip(docs, none):
     tokenizer = Tokenizer.from_file(_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     files = wavelet.write_token_files(docs, _file("byte_bpe_50k.json"), tokens_per_file=500)
     found = {r.doc_id: r for r in wavelet.read_documents(files).collect()}
     start = 0
@@ -115,7 +115,6 @@ def test_packing_keeps_every_token_once_without_padding(docs, none):
             total += length
         assert total <= 256 and total & (total - 1) == 0
     tokenizer = Tokenizer.from_file(_file("word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(_texts()):
         joined = np.frombuffer(b"".join(t for _, t in sorted(pieces[i])), "<u4").tolist()
         assert joined == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
