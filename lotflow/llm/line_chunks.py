@@ -4,6 +4,10 @@ A document's lines are cut into chunks where a rolling hash over the last
 lines' hashes says so. The cuts depend on the lines alone, so a passage is cut
 alike wherever it stands and whatever comes before it. Chunks of two lines or
 more that occur again are compared byte by byte; all but the first are removed.
+
+A repeated passage seldom begins and ends where chunks do. What chunks leave of
+it is found by its pairs of neighbouring lines: each pair that occurs again is
+compared in the same way, and together they cover the passage.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from lotflow.llm.words import WHITE, mixed
 
 #: Lines under the rolling hash, and one cut in so many places on average.
 ROLL_LINES, LINES_PER_CUT = 2, 3
+_PASSAGE = pa.schema([*((c, pa.int64()) for c in ("key", "doc_id", "row", "start", "end")), ("passage", pa.string())])
+_PASSAGE_DDL = "key long, doc_id long, row long, start long, end long, passage string"
 
 
 def chunk_ends(lines: list[str]) -> list[int]:
@@ -46,20 +52,79 @@ def _chunk_rows(docs: DataFrame, whole: bool) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            rows = {"key": [], "doc_id": [], "row": [], "start": [], "chunk": []}
+            rows = {name: [] for name in _PASSAGE.names}
             for doc, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text")), strict=True):
-                for start, _, chunk in chunks(text or ""):
+                for start, end, chunk in chunks(text or ""):
                     key = xxhash.xxh3_64_intdigest(chunk.encode("utf-8", "surrogatepass")) - (1 << 63)
-                    for name, value in zip(rows, (key, doc, row, start, chunk if whole else None), strict=True):
+                    for name, value in zip(rows, (key, doc, row, start, end, chunk if whole else None), strict=True):
                         rows[name].append(value)
-            yield pa.RecordBatch.from_pydict(rows, pa.schema([*((c, pa.int64()) for c in list(rows)[:4]), ("chunk", pa.string())]))
+            yield pa.RecordBatch.from_pydict(rows, _PASSAGE)
+
+    return docs.mapInArrow(run, _PASSAGE_DDL)
+
+
+def _worded(lines: list[str]) -> list[int]:
+    return [n for n, line in enumerate(lines) if line.strip(WHITE)]
+
+
+def _pair_rows(docs: DataFrame) -> DataFrame:
+    """Key, document, row hash and first line of each pair of neighbouring lines with words; lines without may stand between."""
+
+    def run(batches):
+        for batch in batches:
+            keys, starts, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+            for text in batch.column("text").to_pylist():
+                lines = (text or "").split("\n")
+                at = _worded(lines)
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(lines[n].encode("utf-8", "surrogatepass")) for n in at), np.uint64, len(at))
+                keys.append(mixed(hashes[:-1]) + hashes[1:])
+                starts.append(np.array(at[:-1], np.int64))
+                sizes.append(max(0, len(at) - 1))
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column("doc_id").take(owner), batch.column("row").take(owner), pa.array(np.concatenate(starts))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "row", "start"])
+
+    return docs.mapInArrow(run, "key long, doc_id long, row long, start long")
 
-    return docs.mapInArrow(run, "key long, doc_id long, row long, start long, chunk string")
+
+def _pairs_left(docs: DataFrame) -> DataFrame:
+    """The pairs that begin at lines ``_starts`` of each text, but for those inside one of the chunks ``_gone``."""
+
+    def run(batches):
+        for batch in batches:
+            rows = {name: [] for name in _PASSAGE.names}
+            for doc, row, text, starts, gone in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text", "_starts", "_gone")), strict=True):
+                lines, starts = text.split("\n"), set(starts)
+                chunk = {n: span["start"] for span in gone or () for n in range(span["start"], span["end"])}
+                at = _worded(lines)
+                for first, last in zip(at, at[1:], strict=False):
+                    if first in starts and (first not in chunk or chunk[first] != chunk.get(last)):
+                        passage = "\n".join(lines[first : last + 1])
+                        key = xxhash.xxh3_64_intdigest(passage.encode("utf-8", "surrogatepass")) - (1 << 63)
+                        for name, value in zip(rows, (key, doc, row, first, last + 1, passage), strict=True):
+                            rows[name].append(value)
+            yield pa.RecordBatch.from_pydict(rows, _PASSAGE)
+
+    return docs.mapInArrow(run, _PASSAGE_DDL)
+
+
+def _later(found: DataFrame, name: str) -> DataFrame:
+    """Where passages stand that occur before, as doc_id, row, start and end; those that overlap their first occurrence are left out."""
+    # Grouping by the text itself is the comparison of bytes.
+    first = found.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "row", "start", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = staged(first.drop("n"), f"first_{name}")
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end"))
+    return staged(found.join(first, ["key", "passage"]).filter(~same).select("doc_id", "row", "start", "end"), f"later_{name}")
+
+
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("_gone"))
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated chunks; of each, the one in the smallest doc_id, then the first in the text, stays.
+    """``docs`` without repeated passages of two lines or more; of each, the one in the smallest doc_id, then the first in the text, stays.
 
+    Lines without words do not count, but go with a passage that they stand in.
     Adds n_lines and n_removed_lines (replaced if they exist). Null texts stay
     null, with no lines; a text that is all repeats becomes empty. Rows with
     equal doc_id and text count as one document and are treated alike.
@@ -67,15 +132,19 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
     row = F.xxhash64("text").alias("row")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row, "text")
+    this = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row"))
     again = _chunk_rows(keyed, whole=False).groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     again = staged(again.select("key"), "repeated_keys")
-    found = staged(_chunk_rows(keyed, whole=True).join(again, "key"), "repeated_chunks")
-    # Grouping by the text itself is the comparison of bytes.
-    first = found.groupBy("key", "chunk").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    first = staged(first.drop("n"), "first_chunks")
-    later = found.join(first, ["key", "chunk"]).filter(~F.struct("doc_id", "row", "start").eqNullSafe(F.col("first")))
-    gone = later.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set("start").alias("_gone"))
-    gone = staged(gone, "chunks_to_remove")
+    later = _later(staged(_chunk_rows(keyed, whole=True).join(again, "key"), "repeated_chunks"), "chunks")
+
+    pairs = staged(_pair_rows(keyed), "line_pairs")
+    again = staged(pairs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "repeated_pair_keys")
+    starts = pairs.join(again, "key").groupBy("doc_id", "row").agg(F.collect_set("start").alias("_starts"))
+    open_ = starts.join(_by_document(later), this, "left").select(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "_starts", "_gone")
+    left = keyed.join(staged(open_, "pairs_to_compare"), this).select("doc_id", "row", "text", "_starts", "_gone")
+    later = later.union(_later(staged(_pairs_left(left), "repeated_pairs"), "pairs"))
+
+    gone = staged(_by_document(later), "lines_to_remove")
     marked = docs.select(*columns, row.alias("_hash")).join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_row")), "left")
 
     def remove(batches):
@@ -84,10 +153,10 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
             for text, gone in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist(), strict=True):
                 lines = text.split("\n") if text is not None else []
                 total.append(len(lines))
-                if gone:
-                    drop = {n for start, end, _ in chunks(text) if start in gone for n in range(start, end)}
+                drop = {n for span in gone or () for n in range(span["start"], span["end"])}
+                if drop:
                     text = "\n".join(x for n, x in enumerate(lines) if n not in drop)
-                removed.append(len(drop) if gone else 0)
+                removed.append(len(drop))
                 texts.append(text)
             kept = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(total, pa.int64()), pa.array(removed, pa.int64())], names=[*columns, "n_lines", "n_removed_lines"])

@@ -156,6 +156,31 @@ def test_repeated_passages_of_lines_go_but_for_the_first(docs, none):
     assert line_chunks.dedupe_lines(none).count() == 0
 
 
+def test_repeated_passages_go_whole_wherever_chunks_are_cut(spark):
+    rng = random.Random(11)
+    line = lambda: " ".join(str(rng.random()) for _ in range(3))
+    passages = [[line() for _ in range(n)] for n in (2, 3, 4, 6, 8, 12) for _ in range(5)]
+    texts = []
+    for _ in range(60):
+        lines = [line()]
+        for passage in rng.sample(passages, 3):
+            start = rng.randint(0, len(passage) - 2)
+            lines += [*passage[start:], *(line() for _ in range(rng.randint(1, 3)))]
+        texts.append(lines)
+    texts.append([*texts[3][:4], "", *texts[3][4:]])
+    texts.append(texts[-1])
+    seen, expected = set(), []
+    for lines in texts:
+        at = [n for n, x in enumerate(lines) if x]
+        pairs = [(a, b + 1, tuple(lines[a : b + 1])) for a, b in zip(at, at[1:], strict=False)]
+        gone = {n for a, b, pair in pairs if pair in seen for n in range(a, b)}
+        seen.update(pair for _, _, pair in pairs)
+        expected.append("\n".join(x for n, x in enumerate(lines) if n not in gone))
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text for r in line_chunks.dedupe_lines(table).collect()}
+    assert [found[i] for i in range(len(texts))] == expected and expected[-1] == ""
+
+
 def test_near_copies_share_a_class(docs, none):
     found = {r.doc_id: r.class_id for r in near_copies.near_copies(docs).collect()}
     assert found == {i: {1: 0, 4: 3, 6: 5, 7: 5}.get(i, i) for i in range(len(_texts()))}
