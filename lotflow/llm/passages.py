@@ -28,7 +28,7 @@ from lotflow.llm.words import grouped, mixed, word_hashes
 
 WINDOW = 13
 #: Most and least suffixes per part of the tree; classes of first words that are counted; bytes of text whose suffixes are sent together; words per task when cutting.
-_PART, _SMALL_PART, _CLASSES, _SENT, _CUT = 4_000_000, 1_000, 1 << 16, 12 << 20, 3_000_000
+_PART, _SMALL_PART, _CLASSES, _SENT, _CUT = 4_000_000, 1_000, 1 << 16, 6 << 20, 3_000_000
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 #: A first word that needs more than so many parts is split by prefixes of so many words.
 _PREFIXES = ((1, 2), (30, 4), (1000, 8))
@@ -132,9 +132,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     for r in real.mapInArrow(_count_first_words, "first long, n long").groupBy("first").agg(F.sum("n").alias("n")).collect():  # 65,536 rows at most
         sizes[r["first"]] = r.n
     total = int(sizes.sum())
-    parts = Parts(sizes, max(min(_PART, total // (4 * tasks)), _SMALL_PART))
+    parts = Parts(sizes, max(min(_PART, total // (2 * tasks)), _SMALL_PART))
     # A prime number of groups deals out any regular doc_ids evenly.
-    groups = next(n for n in count(max(2 * tasks, total // _CUT)) if all(n % d for d in range(2, int(n**0.5) + 1)))
+    groups = next(n for n in count(max(tasks, total // _CUT)) if all(n % d for d in range(2, int(n**0.5) + 1)))
 
     def send(batches):
         ids, texts, held = [], [], 0
