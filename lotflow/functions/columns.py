@@ -95,9 +95,5 @@ def reporting_window(run_date: dt.date, mode: str) -> tuple[dt.datetime, dt.date
 
 
 def legacy_archive_path(prefix: str, device: Column, ts: Column) -> Column:
-    """The archive path of a reading in the flat legacy layout.
-
-    ``prefix/DEVICE/yyyyMM/yyyyMMdd``: the same folders Spark writes as
-    ``feed=/device_dir=/month=/day=`` partitions, spelled without keys.
-    """
+    """Where the archive keeps a reading: ``prefix/DEVICE/yyyyMM/yyyyMMdd``, without the file's extension."""
     return F.concat_ws("/", F.lit(prefix.rstrip("/")), device, day_text(ts, "yyyyMM"), day_text(ts))

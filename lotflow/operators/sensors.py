@@ -122,8 +122,8 @@ def latest_value(readings: DataFrame) -> DataFrame:
 def archive_layout(timed: DataFrame) -> DataFrame:
     """Valid readings with their archive partition columns.
 
-    Files sit under ``feed=F/device_dir=D/month=yyyyMM/day=yyyyMMdd``; each
-    file holds the columns device, value and time exactly as read.
+    Files lie at ``FEED/DEVICE/yyyyMM/yyyyMMdd.csv``; each holds the columns
+    device, value and time exactly as read.
     """
     valid = timed.filter(F.col("ts").isNotNull())
     return valid.select(

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import sensors as ops
+from lotflow.sources.dayfiles import FILES_SCHEMA, read_day_files, write_day_files, written_files
 from lotflow.sources.sinks import path_exists, read_batches, write_batch_attempt
-
-ARCHIVE_READ_SCHEMA = (
-    "device string, value string, time string, feed string, device_dir string, month string, day string"
-)
-
+from lotflow.sources.tables import SCHEMAS
 
 def archive_parallelism(spark: SparkSession) -> int:
     """Write tasks for the archive shuffle.
@@ -25,37 +22,28 @@ def archive_parallelism(spark: SparkSession) -> int:
 
 
 def start_archive(readings: DataFrame, folder: str, available_now: bool = True):
-    """Starts the archive stream and the quarantine-and-report stream over ``readings``.
-
-    Valid readings go to one headed CSV per feed, device and day per
-    micro-batch, through Spark's file sink: files become visible only when the
-    batch commits, and the source offsets advance only after that, so
-    readings are consumed only once their files are committed. The second
-    stream handles each micro-batch once for two outputs: invalid readings go
-    to ``quarantine`` and the count of archived readings per file to
-    ``report``, each in the batch's own attempt folder (a retried batch
-    counts once), so the report needs no pass over the small files.
-    Returns the two streaming queries.
+    """Starts the archive stream and the quarantine stream over ``readings``.
+
+    Valid readings go to ``archive/FEED/DEVICE/yyyyMM/yyyyMMdd.csv``. The files
+    of a micro-batch become visible together when it commits, and the source
+    offsets advance only after that, so readings are consumed only once their
+    files are in place, and a repeated batch adds nothing twice. Later readings
+    of an archived day get a file of their own beside the first.
+
+    Readings without a valid time go to ``quarantine`` through Spark's
+    exactly-once file sink. Returns the two streaming queries.
     """
-    spark = readings.sparkSession
-    timed = ops.with_reading_time(readings)
-    laid_out = ops.archive_layout(timed).repartition(archive_parallelism(spark), *ops.ARCHIVE_PARTITIONS)
-    archive = (
-        laid_out.writeStream.format("csv").option("header", True).partitionBy(*ops.ARCHIVE_PARTITIONS)
-        .option("checkpointLocation", f"{folder}/_checkpoints/archive").option("path", f"{folder}/archive")
-    )
-
-    def quarantine_and_count(batch: DataFrame, batch_id: int) -> None:
-        timed_batch = ops.with_reading_time(batch).persist()
-        try:
-            write_batch_attempt(timed_batch.filter(F.col("ts").isNull()).drop("ts"), f"{folder}/quarantine", batch_id)
-            counts = ops.archive_layout(timed_batch).groupBy("feed", "device", "month", "day").count()
-            write_batch_attempt(counts, f"{folder}/report", batch_id)
-        finally:
-            timed_batch.unpersist()
-
-    side = readings.writeStream.foreachBatch(quarantine_and_count).option("checkpointLocation", f"{folder}/_checkpoints/side")
-    writers = [archive, side]
+    tasks = archive_parallelism(readings.sparkSession)
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        laid_out = ops.archive_layout(ops.with_reading_time(batch))
+        write_day_files(laid_out, ops.ARCHIVE_PARTITIONS, f"{folder}/archive", f"{folder}/archive_log", batch_id, tasks)
+
+    writers = [
+        readings.writeStream.foreachBatch(archive).option("checkpointLocation", f"{folder}/_checkpoints/archive"),
+        ops.unparseable(readings).writeStream.format("parquet").option("path", f"{folder}/quarantine")
+        .option("checkpointLocation", f"{folder}/_checkpoints/quarantine"),
+    ]
     if available_now:
         writers = [w.trigger(availableNow=True) for w in writers]
     return [w.start() for w in writers]
@@ -63,20 +51,31 @@ def start_archive(readings: DataFrame, folder: str, available_now: bool = True):
 
 def quarantined(spark: SparkSession, folder: str) -> DataFrame:
     """Readings set aside for an invalid time, as read."""
-    return read_batches(spark, f"{folder}/quarantine")
+    return spark.read.schema(SCHEMAS["readings"]).parquet(f"{folder}/quarantine")
+
+
+def archived_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the archive with their feed, device, month and day."""
+    if not path_exists(spark, f"{folder}/archive_log/files"):
+        return spark.createDataFrame([], f"{FILES_SCHEMA}, feed string, device string, month string, day string")
+    keys = {name: F.col("keys")[k] for k, name in enumerate(("feed", "device", "month", "day"))}
+    return written_files(spark, f"{folder}/archive_log").withColumns(keys)
 
 
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings archived per feed, device and day."""
-    if not path_exists(spark, f"{folder}/report"):
-        return spark.createDataFrame([], "feed string, device string, month string, day string, readings bigint")
-    counts = read_batches(spark, f"{folder}/report")
-    return counts.groupBy("feed", "device", "month", "day").agg(F.sum("count").cast("bigint").alias("readings"))
+    return archived_files(spark, folder).groupBy("feed", "device", "month", "day").agg(F.sum("rows").alias("readings"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The committed archive files, with their partition columns as text."""
-    return spark.read.schema(ARCHIVE_READ_SCHEMA).option("header", True).csv(f"{folder}/archive")
+    """The rows of all archived files as text, with the device, month and day that they lie under.
+
+    The archive's log names the files, so no folders are listed, and each task
+    reads a share of the many small files.
+    """
+    rows = read_day_files(archived_files(spark, folder), f"{folder}/archive", ["device", "value", "time"], archive_parallelism(spark))
+    keys = {name: F.col("keys")[k] for k, name in enumerate(ops.ARCHIVE_PARTITIONS)}
+    return rows.withColumns(keys).drop("keys")
 
 
 def start_daily_stats(readings: DataFrame, store: str, checkpoint: str, available_now: bool = True):

@@ -9,8 +9,6 @@ from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_root, duck_for
 
 MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors", "streams", "tracking"]
-# Jobs that write one file per device and day are covered at one scale only (see test_streaming).
-SKIP = {"sensor_archive", "sensor_archive_stream", "restore_sensor_archive"}
 
 
 def _cases():
@@ -19,7 +17,7 @@ def _cases():
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
-                if hasattr(module, name) and name not in SKIP and name != "distinct_boxes_per_day_approx":
+                if hasattr(module, name) and name != "distinct_boxes_per_day_approx":
                     yield module_name, name
 
 
