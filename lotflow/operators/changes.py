@@ -100,24 +100,8 @@ def apply_sequence(replica: DataFrame, changes: DataFrame, keys: list[str], imag
     return untouched.select(*names).unionByName(images.select(*names))
 
 
-def latest_decisions(changes: DataFrame, keys: list[str], image: list[F.Column]) -> DataFrame:
-    """Per key, the latest change as ``seq``, ``op`` and image struct ``_img``.
-
-    Decisions from separate slices of a log combine by taking the greatest
-    ``seq`` again, which is what makes sequence mode independent of batching.
-    """
-    latest = changes.groupBy(*keys).agg(F.max(F.struct("seq", "op", F.struct(*image).alias("_img"))).alias("_last"))
-    return latest.select(*keys, "_last.seq", "_last.op", "_last._img")
-
-
-def merge_decisions(decisions: DataFrame, keys: list[str]) -> DataFrame:
-    """Combines decision slices: the greatest ``seq`` per key wins."""
-    latest = decisions.groupBy(*keys).agg(F.max(F.struct("seq", "op", "_img")).alias("_last"))
-    return latest.select(*keys, "_last.seq", "_last.op", "_last._img")
-
-
 def replica_from_decisions(replica: DataFrame, decisions: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """Applies merged decisions to a starting replica (sequence mode)."""
+    """Applies the latest change per key (``seq``, ``op`` and image ``_img``) to a starting replica."""
     untouched = _null_safe_join(replica, decisions.select(*keys), keys, "left_anti")
     images = decisions.filter(F.col("op").isin(*IMAGE_OPS)).select(*[F.col(f"_img.{c}").alias(c) for c in names])
     return untouched.select(*names).unionByName(images.select(*names))

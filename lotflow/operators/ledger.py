@@ -218,6 +218,23 @@ def record_submission(staged: DataFrame, write_outcomes: DataFrame) -> DataFrame
     )
 
 
+RECORD_SETS = ["HEADER", "DETAIL", "CONTROL"]
+
+
+def submission_rows(said: DataFrame) -> DataFrame:
+    """Ledger rows of the submissions whose reports (``failed``, ``sets``, ``counters``) settle their status.
+
+    One failed write is enough for '004'; '001' needs all three record sets.
+    Others are still open. Each distinct counter gives a row.
+    """
+    complete = F.size(F.array_intersect("sets", F.array(*map(F.lit, RECORD_SETS)))) == len(RECORD_SETS)
+    status = F.when(F.col("failed"), F.lit(STAGING_FAILED)).when(complete, F.lit(PENDING))
+    counter = F.explode(F.array_compact(F.array_distinct(F.flatten("counters")))).alias("counter")
+    return said.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        "batch_id", "order_no", counter, "posting_date", "tenant", F.lit("A").alias("action"), "status", F.lit(None).cast("string").alias("original_posting_date"),
+    )
+
+
 def status_by_day(ledger: DataFrame, tenant: str) -> DataFrame:
     """Order-days per posting day and state of their latest attempt."""
     rows = ledger.filter(F.col("tenant") == tenant)

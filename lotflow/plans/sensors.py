@@ -49,9 +49,9 @@ def device_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 def device_daily_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily statistics kept by a stream over the reading buffer."""
     folder = run_folder(spark, "device_daily_stats_stream")
-    query = streams.start_daily_stats(load_stream(spark, root, "readings"), f"{folder}/partials", f"{folder}/_checkpoint")
+    query = streams.start_daily_stats(load_stream(spark, root, "readings"), folder)
     query.awaitTermination()
-    return streams.daily_stats_view(spark, f"{folder}/partials")
+    return streams.daily_stats_view(spark, folder)
 
 
 def device_hourly_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from lotflow.sources.sinks import list_names
+
 FILES_SCHEMA = "keys array<string>, file string, rows long"
 
 
@@ -58,6 +60,7 @@ class DayFileWriter(DataSourceArrowWriter):
     def __init__(self, options: dict[str, str], names: list[str]):
         self.root, self.log, self.batch = options["path"].rstrip("/"), options["log"].rstrip("/"), options["batch"]
         self.keys, self.names, self.attempt = int(options["path_columns"]), names, uuid.uuid4().hex
+        self.lines = options.get("lines") == "true"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, root = file_system(self.root)
@@ -65,7 +68,7 @@ class DayFileWriter(DataSourceArrowWriter):
         staging = f"{log}/staging/{self.attempt}"
         system.create_dir(staging, recursive=True)
         files, now, out = [], None, None
-        header = ",".join(self.names[self.keys :]).encode() + b"\n"
+        header = b"" if self.lines else ",".join(self.names[self.keys :]).encode() + b"\n"
         for batch in iterator:
             special = any(pc.any(pc.match_substring_regex(c, '[,"\\r\\n]|^$')).as_py() for c in batch.columns[self.keys :])
             options = csv.WriteOptions(include_header=False, quoting_style="needed" if special else "none")
@@ -79,7 +82,10 @@ class DayFileWriter(DataSourceArrowWriter):
                     files.append({"keys": keys, "staged": name, "file": f"{place}_{self.batch}.csv" if taken else f"{place}.csv", "rows": 0})
                     out = system.open_output_stream(name)
                     out.write(header)
-                csv.write_csv(rows, out, options)
+                if self.lines:
+                    out.write("".join(f"{line}\n" for line in rows.column(0).to_pylist()).encode())
+                else:
+                    csv.write_csv(rows, out, options)
                 files[-1]["rows"] += len(rows)
         if out:
             out.close()
@@ -136,7 +142,7 @@ class DayFileWriter(DataSourceArrowWriter):
 
 
 class DayFiles(DataSource):
-    """The ``dayfiles`` format. Options: ``path``, ``log``, ``batch`` and ``path_columns``."""
+    """The ``dayfiles`` format. Options: ``path``, ``log``, ``batch``, ``path_columns``, and ``lines`` for text that is laid out already."""
 
     @classmethod
     def name(cls) -> str:
@@ -148,12 +154,25 @@ class DayFiles(DataSource):
         return DayFileWriter(dict(self.options), schema.names)
 
 
-def write_day_files(rows: DataFrame, keys: list[str], path: str, log: str, batch: int, tasks: int) -> None:
-    """Writes ``rows`` below ``path``, one new file for each value of ``keys``, as batch number ``batch`` of ``log``."""
+def write_day_files(
+    rows: DataFrame, keys: list[str], path: str, log: str, batch: int, tasks: int, order: list[str] | None = None, lines: bool = False
+) -> None:
+    """Writes ``rows`` below ``path``, one new file for each value of ``keys``, as batch number ``batch`` of ``log``.
+
+    Within a file, rows are sorted by the columns ``order``, which are not written. With ``lines`` the only
+    other column is text that is written line by line as it is, without a header.
+    """
+    order = order or []
     rows.sparkSession.dataSource.register(DayFiles)
-    columns = [*keys, *(c for c in rows.columns if c not in keys)]
-    laid_out = rows.select(*(F.col(c).cast("string").alias(c) for c in columns)).repartition(tasks, *keys).sortWithinPartitions(*keys)
-    laid_out.write.format("dayfiles").mode("append").options(path=path, log=log, batch=batch, path_columns=len(keys)).save()
+    columns = [*keys, *(c for c in rows.columns if c not in keys and c not in order)]
+    laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).select(*(F.col(c).cast("string").alias(c) for c in columns))
+    options = {"path": path, "log": log, "batch": batch, "path_columns": len(keys), "lines": lines}
+    laid_out.write.format("dayfiles").mode("append").options(**options).save()
+
+
+def next_batch(spark: SparkSession, log: str) -> int:
+    """The first free batch number of ``log``, for jobs that do not number their batches."""
+    return max((int(name.removesuffix(".json")) + 1 for name in list_names(spark, f"{log}/files") if name.endswith(".json")), default=0)
 
 
 def written_files(spark: SparkSession, log: str) -> DataFrame:

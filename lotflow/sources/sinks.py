@@ -91,37 +91,6 @@ def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> D
     return reader.parquet(f"{table}/v={current}")
 
 
-def write_batch_attempt(df: DataFrame, store: str, batch_id: int) -> None:
-    """Writes one micro-batch's output under ``store/batch=<id>/attempt=<unique>``.
-
-    A retried batch writes a second attempt beside the first instead of
-    replacing it; ``read_batches`` uses one committed attempt per batch, so
-    the retry neither doubles nor loses the batch.
-    """
-    df.write.mode("errorifexists").parquet(f"{store}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
-
-
-def read_batches(spark: SparkSession, store: str) -> DataFrame:
-    """All micro-batch outputs of ``store``, one committed attempt per batch.
-
-    The attempt kept per batch is the smallest committed attempt name; the
-    choice table has one row per batch, so it is broadcast.
-    """
-    rows = spark.read.parquet(store)
-    committed = []
-    for batch in list_names(spark, store):
-        if not batch.startswith("batch="):
-            continue
-        attempts = sorted(
-            name for name in list_names(spark, f"{store}/{batch}")
-            if name.startswith("attempt=") and path_exists(spark, f"{store}/{batch}/{name}/_SUCCESS")
-        )
-        if attempts:
-            committed.append((int(batch[6:]), attempts[0][8:]))
-    chosen = spark.createDataFrame(committed, "batch int, attempt string")
-    return rows.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-
-
 def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Appends rows to a Parquet table, matching columns by name."""
     writer = df.write.mode("append")

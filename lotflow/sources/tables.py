@@ -41,6 +41,9 @@ SCHEMAS = {
     "frame_die double, product_size double, ratio double, area_no string, op_no string, equipment_no string, "
     "equipment_type string, op_unit_qty double",
     "readings": "device string, value double, time string, feed string",
+    "staging_outcomes": "batch_id string, tenant string, order_no string, posting_date string, record_set string, "
+    "outcome string, counters array<bigint>, message string, staged_ts timestamp_ntz",
+    "closures": "batch_id string, tenant string, order_no string, record_set string, sent_ts timestamp_ntz",
 }
 
 

@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotflow.operators import changes as ops
-from lotflow.sources.sinks import path_exists, read_batches, write_batch_attempt
+from lotflow.streaming.state import committed, read_state
 
 
-def start_replication(changes: DataFrame, keys: list[str], image: list, store: str, checkpoint: str, available_now: bool = True):
-    """Starts a stream that records the latest change per key of each micro-batch.
+def start_replication(changes: DataFrame, keys: list[str], image: list, checkpoint: str, available_now: bool = True):
+    """Starts a stream that keeps the latest change per key in Spark's state store.
 
-    Each batch writes its per-key decisions under ``store/batch=<id>``.
-    Decisions merge by greatest ``seq``, so the replica does not depend on
-    how the log was cut into batches, and a replayed batch changes nothing.
+    The greatest ``seq`` wins, so the replica does not depend on how the log was
+    cut into batches. Nothing is written but the state, which has one row per key.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decisions = ops.latest_decisions(ops.applicable(batch), keys, image)
-        write_batch_attempt(decisions, store, batch_id)
-
-    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    latest = F.max(F.struct("seq", "op", F.struct(*image).alias("_img"))).alias("_last")
+    writer = ops.applicable(changes).groupBy(*keys).agg(latest).writeStream.outputMode("update").format("noop")
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def replica_view(spark: SparkSession, start: DataFrame, store: str, keys: list[str]) -> DataFrame:
-    """The replica: ``start`` with every recorded decision applied."""
-    if not path_exists(spark, store):
+def replica_view(spark: SparkSession, start: DataFrame, checkpoint: str, keys: list[str]) -> DataFrame:
+    """The replica: ``start`` with the latest change of every key applied."""
+    if not committed(spark, checkpoint):
         return start
-    decisions = ops.merge_decisions(read_batches(spark, store), keys)
+    decisions = read_state(spark, checkpoint).select("key.*", "value.max.*")
     return ops.replica_from_decisions(start, decisions, keys, start.columns)

@@ -1,4 +1,4 @@
-"""Recording submissions as staging-write outcomes arrive."""
+"""Recording submissions as the reports of their staging writes arrive."""
 
 from __future__ import annotations
 
@@ -6,44 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import ledger as ops
-from lotflow.sources.sinks import path_exists, read_batches, write_batch_attempt
+from lotflow.sources.partitions import merge_partitions, read_partitions
+from lotflow.sources.tables import SCHEMAS
 
-LEDGER_ROW_SCHEMA = (
-    "batch_id string, order_no string, counter bigint, posting_date string, tenant string, action string, "
-    "status string, original_posting_date string"
-)
+SUBMISSION = ["batch_id", "order_no", "posting_date", "tenant"]
 
 
-def start_submission_recorder(outcomes: DataFrame, staged: DataFrame, store: str, checkpoint: str, available_now: bool = True):
-    """Starts a stream turning staging-write outcomes into ledger rows.
+def start_submission_recorder(reports: DataFrame, ledger: str, checkpoint: str, available_now: bool = True):
+    """Starts a stream turning reports of staging writes (layout of ``staging_outcomes``) into rows of ``ledger``.
 
-    ``outcomes`` is a stream of (batch_id, record_set, ok) reported by the
-    staging writer; ``staged`` holds the staged confirmations (batch_id,
-    order_no, counter, posting_date, tenant). Each micro-batch records the
-    batches it saw: pending, or '004' when any of their writes failed. The
-    rows go to their own attempt folder under ``store``, so a retried batch
-    is recorded once.
+    Spark's state store holds what each submission has reported so far, so open
+    submissions survive a restart and the order of reports does not matter. A
+    micro-batch hands on the submissions it changed; those with a status are
+    merged into the posting days they belong to, one row per counter. A batch
+    that is repeated merges the same rows again.
     """
+    said = reports.groupBy(*SUBMISSION).agg(
+        F.bool_or(F.col("outcome") != "WRITTEN").alias("failed"), F.collect_set("record_set").alias("sets"), F.collect_set("counters").alias("counters")
+    )
+
     def record(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.select("batch_id").distinct()
-        rows = ops.record_submission(staged.join(seen, "batch_id", "left_semi"), batch)
-        write_batch_attempt(rows, store, batch_id)
+        merge_partitions(ops.submission_rows(batch), ledger, SCHEMAS["ledger"], [*SUBMISSION, "counter"], "posting_date")
 
-    writer = outcomes.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
+    writer = said.writeStream.outputMode("update").foreachBatch(record).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def recorded_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Ledger rows recorded so far by the stream.
-
-    A staged batch whose outcomes were split over micro-batches is recorded
-    by each of them; its rows are combined, a failure in any part winning.
-    """
-    if not path_exists(spark, store):
-        return spark.createDataFrame([], LEDGER_ROW_SCHEMA)
-    rows = read_batches(spark, store)
-    keys = ["batch_id", "order_no", "counter", "posting_date", "tenant", "action", "original_posting_date"]
-    combined = rows.groupBy(*keys).agg(F.max("status").alias("status"))
-    return combined.select("batch_id", "order_no", "counter", "posting_date", "tenant", "action", "status", "original_posting_date")
+def recorded_rows(spark: SparkSession, ledger: str) -> DataFrame:
+    """Ledger rows recorded so far by the stream."""
+    return read_partitions(spark, ledger, SCHEMAS["ledger"], "posting_date")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lotflow.operators import sensors as ops
 from lotflow.sources.dayfiles import FILES_SCHEMA, read_day_files, write_day_files, written_files
-from lotflow.sources.sinks import path_exists, read_batches, write_batch_attempt
+from lotflow.sources.sinks import path_exists
 from lotflow.sources.tables import SCHEMAS
+from lotflow.streaming.state import committed, read_state
 
 def archive_parallelism(spark: SparkSession) -> int:
     """Write tasks for the archive shuffle.
@@ -78,26 +79,22 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumns(keys).drop("keys")
 
 
-def start_daily_stats(readings: DataFrame, store: str, checkpoint: str, available_now: bool = True):
-    """Starts a stream keeping mergeable daily statistics per device.
+def start_daily_stats(readings: DataFrame, checkpoint: str, available_now: bool = True):
+    """Starts a stream keeping daily statistics per device in Spark's state store.
 
-    Each micro-batch writes its partial summary under ``store/batch=<id>``;
-    a retried batch adds an attempt that is not counted twice. Late
-    readings simply join their day's partials.
+    The state has one row per device and day; late readings join their day.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_attempt(ops.daily_partials(ops.with_reading_time(batch)), store, batch_id)
-
-    writer = readings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = ops.daily_partials(ops.with_reading_time(readings)).writeStream.outputMode("update").format("noop")
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def daily_stats_view(spark: SparkSession, store: str) -> DataFrame:
-    """Final daily statistics from the partials written so far."""
-    if not path_exists(spark, store):
-        return spark.createDataFrame(
-            [], "device string, day date, readings bigint, usable bigint, min_value double, max_value double, avg_value double"
-        )
-    return ops.merge_daily_partials(read_batches(spark, store))
+def daily_stats_view(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Daily statistics of all readings seen so far."""
+    key, sums = "device: string, day: date", "readings: bigint, usable: bigint, min_value: double, max_value: double, sum_value: double"
+    if not committed(spark, checkpoint):
+        return ops.merge_daily_partials(spark.createDataFrame([], f"{key}, {sums}"))
+    named = read_state(spark, checkpoint).select(F.col("key").cast(f"struct<{key}>"), F.col("value").cast(f"struct<{sums}>"))
+    return ops.merge_daily_partials(named.select("key.*", "value.*"))

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "work_orders", "receipts", "return_events", "outcome_log", "confirmations", "ledger", "acks",
     "label_changes", "lot_labels", "hold_changes", "time_settings", "readings",
-    "service_replies", "standard_time_log",
+    "service_replies", "standard_time_log", "staging_outcomes", "closures",
 ]
 
 

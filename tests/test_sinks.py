@@ -107,14 +107,13 @@ def test_half_written_version_is_skipped_not_reused(spark):
 
 
 def test_retried_stream_batch_counts_once(spark):
-    from lotflow.sources.sinks import read_batches, write_batch_attempt
+    from lotflow.sources.partitions import merge_partitions, read_partitions
 
     store = tempfile.mkdtemp(prefix="lotflow-attempts-") + "/s"
-    batch = spark.createDataFrame([(1,), (2,)], "x int")
-    write_batch_attempt(batch, store, 0)
-    write_batch_attempt(batch, store, 0)
-    write_batch_attempt(spark.createDataFrame([(3,)], "x int"), store, 1)
-    assert sorted(r["x"] for r in read_batches(spark, store).collect()) == [1, 2, 3]
+    batch = spark.createDataFrame([(1, "a"), (2, "a")], "x int, part string")
+    for rows in (batch, batch, spark.createDataFrame([(3, "b")], "x int, part string")):
+        merge_partitions(rows, store, "x int, part string", ["x"], "part")
+    assert sorted(r["x"] for r in read_partitions(spark, store, "x int, part string", "part").collect()) == [1, 2, 3]
 
 
 def test_catch_up_covers_missing_days_once(spark):

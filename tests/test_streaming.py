@@ -81,10 +81,10 @@ def test_daily_stats_stream_restart_equals_batch(spark):
     folder, files = _split(spark, root, "readings", 4)
     source, state = f"{folder}/source", f"{folder}/state"
     _feed(files[:2], source)
-    sensor_streams.start_daily_stats(load_folder_stream(spark, source, "readings", 1), f"{state}/p", f"{state}/c").awaitTermination()
+    sensor_streams.start_daily_stats(load_folder_stream(spark, source, "readings", 1), state).awaitTermination()
     _feed(files[2:], source)
-    sensor_streams.start_daily_stats(load_folder_stream(spark, source, "readings", 1), f"{state}/p", f"{state}/c").awaitTermination()
-    result = sensor_streams.daily_stats_view(spark, f"{state}/p")
+    sensor_streams.start_daily_stats(load_folder_stream(spark, source, "readings", 1), state).awaitTermination()
+    result = sensor_streams.daily_stats_view(spark, state)
     expected = sensor_ops.daily_stats(load(spark, root, "readings"))
     assert_same_rows(spark_rows(result), spark_rows(expected), "daily stats", rel=1e-9)
 
@@ -99,22 +99,35 @@ def test_submission_recorder_restart_equals_batch_recording(spark):
     from lotflow.operators import ledger as ledger_ops
     from lotflow.streaming import ledger as ledger_streams
 
-    ledger = load(spark, data_root("sf0.01"), "ledger").filter(F.col("tenant") == "800")
-    staged = ledger.select("batch_id", "order_no", "counter", "posting_date", "tenant").distinct()
-    batches = staged.select("batch_id").distinct()
-    # Made up for the test: the detail write of every batch whose id ends in 1 failed.
-    outcomes = batches.select("batch_id", F.lit("header").alias("record_set"), F.lit(True).alias("ok")).unionByName(
-        batches.select("batch_id", F.lit("detail").alias("record_set"), (~F.col("batch_id").endswith("1")).alias("ok")))
-    folder = tempfile.mkdtemp(prefix="lotflow-recorder-")
-    outcomes.repartition(3).write.parquet(f"{folder}/all")
-    files = sorted(glob.glob(f"{folder}/all/part-*.parquet"))
-    schema = "batch_id string, record_set string, ok boolean"
-    source = f"{folder}/source"
+    root = data_root("sf0.001")
+    folder, files = _split(spark, root, "staging_outcomes", 3)
+    source, state = f"{folder}/source", f"{folder}/state"
     for part in (files[:1], files[1:]):
         _feed(part, source)
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-        ledger_streams.start_submission_recorder(stream, staged, f"{folder}/rows", f"{folder}/ckpt").awaitTermination()
-    result = ledger_streams.recorded_rows(spark, f"{folder}/rows")
-    expected = ledger_ops.record_submission(staged, outcomes)
+        stream = load_folder_stream(spark, source, "staging_outcomes", 1)
+        ledger_streams.start_submission_recorder(stream, f"{state}/ledger", f"{state}/c").awaitTermination()
+    result = ledger_streams.recorded_rows(spark, f"{state}/ledger")
+    reports = load(spark, root, "staging_outcomes")
+    staged = reports.withColumn("counter", F.explode("counters")).filter("counter is not null")
+    outcomes = reports.select("batch_id", (F.col("outcome") == "WRITTEN").alias("ok"))
+    # Recorded at once, every submission gets a status; the stream leaves those open that lack a report.
+    open_ = reports.groupBy("batch_id").agg(F.count_distinct("record_set").alias("n"), F.bool_or(F.col("outcome") != "WRITTEN").alias("failed")).filter("n < 3 and not failed")
+    expected = ledger_ops.record_submission(staged, outcomes).join(open_, "batch_id", "left_anti").select(result.columns)
     assert_same_rows(spark_rows(result), spark_rows(expected), "recorded")
     assert result.filter("status = '004'").count() > 0
+
+
+def test_submission_is_recorded_once_all_sets_are_in_and_fails_late(spark, tmp_path):
+    from lotflow.sources.tables import SCHEMAS
+    from lotflow.streaming import ledger as ledger_streams
+
+    # Made-up reports: one file per list, each read as a micro-batch of a run of its own.
+    reports = [[("HEADER", "WRITTEN", [1, 2])], [("DETAIL", "WRITTEN", []), ("HEADER", "WRITTEN", [1, 2])], [("CONTROL", "WRITTEN", [2, 3, None])], [("DETAIL", "REFUSED", None)]]
+    seen = []
+    for k, rows in enumerate(reports):
+        full = [("b1", "800", "o1", "20240321", kind, outcome, counters, None, None) for kind, outcome, counters in rows]
+        spark.createDataFrame(full, SCHEMAS["staging_outcomes"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = load_folder_stream(spark, f"{tmp_path}/in", "staging_outcomes")
+        ledger_streams.start_submission_recorder(stream, f"{tmp_path}/ledger", f"{tmp_path}/c").awaitTermination()
+        seen.append(sorted((r["counter"], r["status"]) for r in ledger_streams.recorded_rows(spark, f"{tmp_path}/ledger").collect()))
+    assert seen == [[], [], [(1, "001"), (2, "001"), (3, "001")], [(1, "004"), (2, "004"), (3, "004")]]
