@@ -13,14 +13,13 @@ from lotflow.functions.timeparse import strict_timestamp
 def attach_parameter(df: DataFrame, parameters: DataFrame, name: str, column: str | None = None) -> DataFrame:
     """Stamps the value of setting ``name`` from a name/value table on every row.
 
-    The setting is one value, read back once and stamped as a literal (so
-    later filters on it fold into the plan). A missing setting stops the job
-    with ``KeyError`` instead of producing rows without it.
+    The setting is a scalar subquery of the plan: it is read once, when the job
+    runs, without a job of its own. Where it is missing or null the job stops
+    with an error that names it, instead of producing rows without it.
     """
-    row = parameters.filter(F.col("name") == name).agg(F.max("value").alias("v"), F.count(F.lit(1)).alias("n")).first()
-    if row["n"] == 0:
-        raise KeyError(f"parameter {name} is missing")
-    return df.withColumn(column or name, F.lit(row["v"]))
+    found = parameters.filter(F.col("name") == name).agg(F.max("value").alias("value"))
+    value = F.coalesce("value", F.raise_error(F.lit(f"setting {name} is missing")).cast("string"))
+    return df.withColumn(column or name, found.select(value).scalar())
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

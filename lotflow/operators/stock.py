@@ -208,13 +208,13 @@ def render_requests(actions: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
     The transaction id is derived from the call itself, so a call that is sent
     again after a failure carries the same id and the service can recognise a
-    repeat.
+    repeat. Calls that have an id already keep it.
     """
     identity = F.concat_ws(
         "|", "order_no", F.coalesce("box_no", F.lit("")), F.col("event_ts").cast("string"), "action", F.col("step").cast("string")
     )
     send_time = F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S"))
-    tid = F.upper(F.substring(F.sha2(identity, 256), 1, 32))
+    tid = F.col("transaction_id") if "transaction_id" in actions.columns else F.upper(F.substring(F.sha2(identity, 256), 1, 32))
 
     def element(tag: str, value) -> F.Column:
         return F.concat(F.lit(f"<{tag}>"), xml_escape(F.coalesce(value, F.lit(""))), F.lit(f"</{tag}>"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.timeparse import strict_compact_date
+
+YIELD_KEYS = ["plant", "operation_no", "posting_date"]
 MEASURES = ["input_qty", "output_qty", "reject_qty", "defect_qty", "yield", "defect_rate"]
 
 
@@ -49,6 +52,38 @@ def yield_summary(confirmations: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def yield_revisions(confirmations: DataFrame) -> DataFrame:
+    """Per plant, operation and posting day: the figures as delivered at 08:00 on the following day, and as they are now.
+
+    Confirmations recorded from that time on are ``late_confirmations`` and were
+    not in the delivered figures. A quantity without rows is 0. Posting days
+    that are no dates written yyyyMMdd are left out.
+    """
+    zero = F.lit(0).cast("decimal(13,3)")
+    day = strict_compact_date(F.col("posting_date"))
+    late = F.col("event_ts") >= F.concat(F.date_add(day, 1).cast("string"), F.lit(" 08:00:00")).cast("timestamp_ntz")
+    measures = {
+        "output_qty": F.col("yield_qty"), "reject_qty": F.coalesce("scrap_qty", zero),
+        "defect_qty": F.when(F.col("rework_flag") == "X", F.col("yield_qty")).otherwise(zero),
+    }
+    sums = [F.sum(v).cast("decimal(23,3)").alias(k) for k, v in measures.items()]
+    sums += [F.coalesce(F.sum(F.when(~F.col("_late"), v)), zero).cast("decimal(23,3)").alias(f"delivered_{k}") for k, v in measures.items()]
+    timed = confirmations.withColumn("_late", late).filter(day.isNotNull())
+    found = timed.groupBy(*YIELD_KEYS).agg(F.count_if("_late").alias("late_confirmations"), F.count_if(~F.col("_late")).alias("delivered_rows"), *sums)
+    rate = lambda kind: _ratio(F.col(f"{kind}output_qty"), F.col(f"{kind}output_qty") + F.col(f"{kind}reject_qty"))
+    return found.withColumns({"delivered_yield": rate("delivered_"), "yield": rate("")})
+
+
+def with_rates(figures: DataFrame, kind: str) -> DataFrame:
+    """The ``kind`` quantities of ``yield_revisions`` ('' or 'delivered_') with the columns of ``yield_summary``."""
+    output, reject, defect = (F.col(f"{kind}{q}") for q in ("output_qty", "reject_qty", "defect_qty"))
+    total = (output + reject).cast("decimal(23,3)")
+    return figures.select(
+        *YIELD_KEYS, total.alias("input_qty"), output.alias("output_qty"), reject.alias("reject_qty"), defect.alias("defect_qty"),
+        _ratio(output, total).alias("yield"), _ratio(defect, total).alias("defect_rate"),
+    )
+
+
 def order_yield_progress(confirmations: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Good quantity confirmed at each order's last operation against its plan.
 

@@ -14,7 +14,7 @@ def test_attach_parameter_and_missing_parameter(spark):
     params = spark.createDataFrame([("TENANT", "800"), ("PLANT", "P100")], "name string, value string")
     stamped = relational.attach_parameter(rows, params, "TENANT", "tenant").collect()
     assert sorted((r["id"], r["tenant"]) for r in stamped) == [(1, "800"), (2, "800")]
-    with pytest.raises(KeyError):
+    with pytest.raises(Exception, match="setting CONTROLLER is missing"):
         relational.attach_parameter(rows, params, "CONTROLLER").collect()
 
 

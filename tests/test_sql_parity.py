@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_root, duck_for
 
-MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors", "streams", "tracking"]
+MODULES = ["stock", "ledger", "orders", "reports", "replication", "rules", "sensors", "streams", "tracking", "deliveries"]
 
 
 def _cases():
