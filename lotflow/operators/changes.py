@@ -20,7 +20,7 @@ daily batches costs the same shuffles as replaying one batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import normalize_nulls
@@ -100,6 +100,22 @@ def apply_sequence(replica: DataFrame, changes: DataFrame, keys: list[str], imag
     return untouched.select(*names).unionByName(images.select(*names))
 
 
+def versions(replica: DataFrame, changes: DataFrame, key: str, image: list[F.Column]) -> DataFrame:
+    """Every version of each ``key``'s row with the time from which and until which it was valid.
+
+    The distinct rows of ``replica`` are the first versions, valid since before
+    the log. Each change ends what is valid for its key; an image op starts a
+    new version. Versions that ended as they began are left out.
+    """
+    names = replica.columns
+    follows = F.lead("modify_ts").over(Window.partitionBy(key).orderBy("seq"))
+    timed = changes.withColumn("valid_to", follows).filter(F.col("op").isin(*IMAGE_OPS))
+    timed = timed.select(*image, F.col("modify_ts").alias("valid_from"), "valid_to").filter("valid_to is null or valid_to > valid_from")
+    first_change = changes.groupBy(F.col(key).alias("_key")).agg(F.min_by("modify_ts", "seq").alias("valid_to"))
+    first = replica.distinct().join(first_change, F.col(key) == F.col("_key"), "left")
+    return first.select(*names, F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to").unionByName(timed)
+
+
 def replica_from_decisions(replica: DataFrame, decisions: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
     """Applies the latest change per key (``seq``, ``op`` and image ``_img``) to a starting replica."""
     untouched = _null_safe_join(replica, decisions.select(*keys), keys, "left_anti")

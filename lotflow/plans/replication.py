@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.functions.columns import NULL_TOKENS, seconds_between
+from lotflow.functions.columns import NULL_TOKENS, lot_prefix, seconds_between
 from lotflow.functions.timeparse import SECOND_TIME_PATTERN, strict_timestamp
 from lotflow.operators import changes as ops
+from lotflow.operators.orders import withdrawn_mes_orders
+from lotflow.operators.relational import coerce_timestamps, delete_by_keys, subtract_rows
+from lotflow.plans.orders import ORDER_STATUS_CURRENT_SQL
 from lotflow.session import run_folder
-from lotflow.sources.sinks import publish_version
+from lotflow.sources.sinks import materialize, publish_buckets, publish_version
 from lotflow.sources.tables import SCHEMAS, load
 
 LABEL_KEYS = ["lot_no"]
+# Buckets of the label replica; for replicas of terabytes, about one per 200 MB.
+LABEL_BUCKETS = 16
 HOLD_IMAGE_KEYS = ["lot_no", "hold_no", "hold_code", "equipment"]
 HOLD_DELETE_KEYS = ["hold_no"]
 HOLD_COLUMNS = ["lot_no", "hold_no", "hold_code", "equipment", "hold_reason", "hold_user", "hold_ts", "release_ts"]
@@ -58,24 +65,24 @@ def sequence_labels(replica: DataFrame, log: DataFrame) -> DataFrame:
 def replicate_and_acknowledge(replica: DataFrame, log: DataFrame, store: str) -> DataFrame:
     """Three-phase apply of the whole log, then acknowledgement.
 
-    The new replica is published as a version recording the last applied
-    ``seq``; only then is the log rewritten without the rows consumed. If the
-    apply fails nothing is acknowledged, and the next run reads the same rows.
+    The log is read once and kept, so exactly the changes that were applied are
+    acknowledged, even if the source grows meanwhile. The new replica is
+    published as a version recording the last applied ``seq``; only then is the
+    log rewritten without the rows consumed. If the apply fails nothing is
+    acknowledged, and the next run reads the same rows.
     """
-    consumed = ops.applicable(log)
-    result = ops.apply_phased(replica, consumed, LABEL_KEYS, LABEL_KEYS, label_image())
-    position = consumed.agg(F.max("seq")).first()[0]
-    target = publish_version(result, f"{store}/lot_labels", position)
-    publish_version(ops.ack_changes(log, position), f"{store}/label_changes")
-    return replica.sparkSession.read.parquet(target)
+    return _apply_and_acknowledge(materialize(log), lambda read: ops.apply_phased(replica, ops.applicable(read), LABEL_KEYS, LABEL_KEYS, label_image()), store, "lot_labels", "label_changes")
 
 
 def replicate_and_acknowledge_holds(log: DataFrame, store: str) -> DataFrame:
     """As ``replicate_and_acknowledge``, from the hold log into an empty replica."""
-    consumed = ops.applicable(log)
-    position = consumed.agg(F.max("seq")).first()[0]
-    target = publish_version(phased_holds(log), f"{store}/lot_holds", position)
-    publish_version(ops.ack_changes(log, position), f"{store}/hold_changes")
+    return _apply_and_acknowledge(materialize(log), phased_holds, store, "lot_holds", "hold_changes")
+
+
+def _apply_and_acknowledge(log: DataFrame, apply: Callable[[DataFrame], DataFrame], store: str, replica: str, changes: str) -> DataFrame:
+    position = ops.applicable(log).agg(F.max("seq")).first()[0]
+    target = publish_version(apply(log), f"{store}/{replica}", position)
+    publish_version(ops.ack_changes(log, position), f"{store}/{changes}")
     return log.sparkSession.read.parquet(target)
 
 
@@ -106,6 +113,38 @@ def replicate_holds(spark: SparkSession, root: str) -> DataFrame:
     return replicate_and_acknowledge_holds(load(spark, root, "hold_changes"), run_folder(spark, "replicate_holds"))
 
 
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each lot's label with its validity period."""
+    log = ops.applicable(load(spark, root, "label_changes"))
+    return ops.versions(load(spark, root, "lot_labels"), log, "lot_no", label_image())
+
+
+def withdraw(replica: DataFrame, withdrawn: DataFrame, table: str) -> DataFrame:
+    """Removes the lots of ``withdrawn`` MES orders (mo_no) from ``replica`` and publishes the rest as a new version.
+
+    ``replica`` lies in buckets of ``mo_no``, so it is not shuffled, however many orders are withdrawn.
+    """
+    return publish_buckets(delete_by_keys(replica, withdrawn, ["mo_no"]), table, "mo_no", LABEL_BUCKETS)
+
+
+def withdraw_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The label replica without the lots of deleted work orders."""
+    table, labels = f"{run_folder(spark, 'withdraw_labels')}/lot_labels", load(spark, root, "lot_labels")
+    replica = publish_buckets(labels.withColumn("mo_no", lot_prefix(F.col("lot_no"))), table, "mo_no", LABEL_BUCKETS)
+    return withdraw(replica, withdrawn_mes_orders(load(spark, root, "work_orders")), table).select(labels.columns)
+
+
+def labels_to_print(spark: SparkSession, root: str) -> DataFrame:
+    """Labels as they are after replication that no row of the earlier replica showed: those to print anew."""
+    old = load(spark, root, "lot_labels")
+    return subtract_rows(sequence_labels(old, load(spark, root, "label_changes")), old)
+
+
+def typed_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The label change log with its times as timestamps, whatever text they were written as."""
+    return coerce_timestamps(load(spark, root, "label_changes"))
+
+
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Lots whose rows differ between the replica and its last-change-wins update.
 
@@ -228,6 +267,35 @@ SELECT lot_no, hold_no, hold_code, equipment, hold_reason, hold_user, hold_ts, r
 WHERE rn = 1 AND hold_no NOT IN (SELECT hold_no FROM log WHERE op = 'DELETE' AND hold_no IS NOT NULL)
 """
 
+LABEL_HISTORY_SQL = f"""
+WITH {LABEL_LOG_SQL},
+timed AS (SELECT *, lead(modify_ts) OVER (PARTITION BY lot_no ORDER BY seq) AS valid_to FROM log),
+first_change AS (SELECT lot_no, min_by(modify_ts, seq) AS valid_to FROM log GROUP BY lot_no)
+SELECT l.*, CAST(NULL AS TIMESTAMP) AS valid_from, c.valid_to FROM (SELECT DISTINCT * FROM lot_labels) l LEFT JOIN first_change c ON c.lot_no = l.lot_no
+UNION ALL
+SELECT {_LABEL_IMAGE_SQL}, modify_ts, valid_to
+FROM timed WHERE op IN ('INSERT', 'UPDATE-INS') AND (valid_to IS NULL OR valid_to > modify_ts)
+"""
+
+LABELS_TO_PRINT_SQL = f"""
+WITH new AS ({REPLICATE_LABELS_SEQUENCE_SQL})
+SELECT * FROM (SELECT * FROM new GROUP BY ALL HAVING count(*) = 1) EXCEPT SELECT * FROM lot_labels
+"""
+
+TYPED_LABEL_CHANGES_SQL = """
+SELECT * REPLACE (CASE WHEN regexp_full_match(expire_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+  THEN try_cast(expire_date AS TIMESTAMP) END AS expire_date) FROM label_changes
+"""
+
+WITHDRAW_LABELS_SQL = f"""
+WITH last AS ({ORDER_STATUS_CURRENT_SQL}),
+withdrawn AS (
+  SELECT w.mo_no FROM work_orders w JOIN last l ON l.order_no = w.order_no WHERE w.mo_no IS NOT NULL
+  GROUP BY w.mo_no HAVING bool_and(coalesce(l.status = 'D', false))
+)
+SELECT * FROM lot_labels WHERE substr(lot_no, 1, 12) NOT IN (SELECT mo_no FROM withdrawn)
+"""
+
 SNAPSHOT_DIFF_SQL = f"""
 WITH new AS ({REPLICATE_LABELS_SEQUENCE_SQL}),
 o AS (SELECT DISTINCT * FROM lot_labels),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.operators.orders import FINISHED
+from lotflow.operators.orders import FINISHED, process_steps
 from lotflow.plans.replication import REPLICATE_HOLDS_SQL, phased_holds
 from lotflow.plans.stock import NET_STOCK_PER_ORDER_SQL, net_stock_per_order
 from lotflow.sources.tables import load
@@ -155,3 +155,30 @@ sums AS (
 )
 SELECT op, m, n, a, b, a / nullif(b, 0) FROM sums
 """
+
+
+def order_process_map(spark: SparkSession, root: str) -> DataFrame:
+    """How work orders flow from step to step: how often one activity follows another, in how many orders, after how long."""
+    work_orders, confirmations, receipts, returns = (load(spark, root, t) for t in ("work_orders", "confirmations", "receipts", "return_events"))
+    event = lambda df, activity, ts: df.select("order_no", activity.alias("activity"), F.col(ts).alias("ts"))
+    return process_steps(
+        event(work_orders.filter("status is not null"), F.concat(F.lit("STATUS "), "status"), "status_ts")
+        .unionByName(event(confirmations, F.concat(F.lit("OPERATION "), "operation_no"), "event_ts"))
+        .unionByName(event(receipts.filter("scan_status = 'F'"), F.lit("RECEIPT"), "scan_ts"))
+        .unionByName(event(returns, F.lit("RETURN"), "event_ts"))
+    )
+
+
+ORDER_PROCESS_MAP_SQL = """
+WITH events AS (
+  SELECT order_no, 'STATUS ' || status AS activity, status_ts AS ts FROM work_orders WHERE status IS NOT NULL
+  UNION SELECT order_no, 'OPERATION ' || operation_no, event_ts FROM confirmations
+  UNION SELECT order_no, 'RECEIPT', scan_ts FROM receipts WHERE scan_status = 'F'
+  UNION SELECT order_no, 'RETURN', event_ts FROM return_events
+),
+pairs AS (
+  SELECT order_no, activity, lead(activity) OVER w AS next, epoch_us(lead(ts) OVER w - ts) AS us
+  FROM events WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY order_no ORDER BY ts, activity)
+)
+SELECT activity, next, count(*), count(DISTINCT order_no), avg(us) / 3600000000.0 FROM pairs WHERE next IS NOT NULL GROUP BY 1, 2
+"""

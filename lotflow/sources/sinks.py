@@ -82,6 +82,20 @@ def publish_version(df: DataFrame, table: str, position: str | None = None) -> s
     return target
 
 
+def publish_buckets(df: DataFrame, table: str, by: str, buckets: int) -> DataFrame:
+    """Writes ``df`` as the next version of ``table``, in buckets of the column ``by``, and returns it read back.
+
+    Later joins on ``by`` take the rows as they lie, without a shuffle. The
+    buckets are known to this session's catalog; the files are those of any version.
+    """
+    spark = df.sparkSession
+    present = _version_numbers(spark, table, committed=False)
+    name = f"version_{uuid.uuid4().hex}"
+    target = f"{table}/v={max(present) + 1 if present else 0}"
+    df.write.format("parquet").bucketBy(buckets, by).sortBy(by).mode("errorifexists").option("path", target).saveAsTable(name)
+    return spark.table(name)
+
+
 def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
     """The latest committed version of a versioned table, or ``None`` before the first."""
     current = latest_version(spark, table)
