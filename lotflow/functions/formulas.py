@@ -1,9 +1,9 @@
 """Safe arithmetic formulas stored in rule tables.
 
 Rule rows carry formula text such as ``(FRAMEDIE*3)/GROSSDIE``. The text is
-never executed. It is tokenised against a fixed grammar, parsed with the
-standard ``ast`` module, and the tree is turned into a Spark ``Column`` so
-evaluation runs in the JVM with whole-stage code generation.
+never executed. Its tokens are checked against a fixed grammar and brought into
+the order in which a stack evaluates them, over whole columns at a time. Neither
+step recurses, so formulas may have any length and depth.
 
 Grammar: decimal numbers (digits with an optional fraction), the variables
 below, binary ``+ - * /``, unary minus, parentheses and spaces. Arithmetic is
@@ -12,7 +12,6 @@ IEEE double: a division by zero gives an infinity or NaN rather than an error.
 
 from __future__ import annotations
 
-import ast
 import re
 
 import numpy as np
@@ -23,48 +22,45 @@ from pyspark.sql import functions as F
 VARIABLES = {"GROSSDIE": "gross_die", "FRAMEDIE": "frame_die", "ProductSize": "product_size"}
 
 _TOKEN = re.compile(r"[0-9]+(?:\.[0-9]+)?(?![0-9.A-Za-z_])|[A-Za-z_][A-Za-z0-9_]*|[-+*/()]| +")
-_BINARY = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*", ast.Div: "/"}
+#: Operators by how tightly they bind; '~' stands for the unary minus.
+_BINDS = {"+": 1, "-": 1, "*": 2, "/": 2, "~": 3}
+_APPLY = {"+": np.add, "-": np.subtract, "*": np.multiply, "/": np.divide}
 
 
-def parse_formula(text: str | None) -> ast.expr | None:
-    """The expression tree of a valid formula, or ``None`` when it is invalid."""
-    if text is None or not text.strip():
-        return None
-    position = 0
-    pieces = []
-    for match in _TOKEN.finditer(text):
+def parse_formula(text: str | None) -> list[float | str] | None:
+    """The numbers, columns and operators of a valid formula in stack order, or ``None`` when it is invalid."""
+    out, held, position, value_next = [], [], 0, True
+    for match in _TOKEN.finditer(text or ""):
+        token = match.group(0)
         if match.start() != position:
             return None
-        token = match.group(0)
-        if token[0].isalpha() or token[0] == "_":
-            if token not in VARIABLES:
+        position = match.end()
+        if token[0] == " ":
+            continue
+        if value_next:
+            if token in "(-":
+                held.append("(" if token == "(" else "~")
+            elif token[0].isdigit() or token in VARIABLES:
+                out.append(VARIABLES.get(token) or float(token))
+                value_next = False
+            else:
+                return None
+        elif token == ")":
+            while held and held[-1] != "(":
+                out.append(held.pop())
+            if not held:
                 return None
-            pieces.append(token)
-        elif token[0].isdigit():
-            # Re-spelled so leading zeros ('007') parse; the value is the same double.
-            pieces.append(repr(float(token)))
+            held.pop()
+        elif token in _APPLY:
+            while held and _BINDS.get(held[-1], 0) >= _BINDS[token]:
+                out.append(held.pop())
+            held.append(token)
+            value_next = True
         else:
-            pieces.append(token)
-        position = match.end()
-    if position != len(text):
-        return None
-    try:
-        tree = ast.parse("".join(pieces).strip(), mode="eval").body
-    except SyntaxError:
+            return None
+    if value_next or position != len(text) or "(" in held:
         return None
-    return tree if _allowed(tree) else None
-
-
-def _allowed(node: ast.AST) -> bool:
-    if isinstance(node, ast.BinOp):
-        return type(node.op) in _BINARY and _allowed(node.left) and _allowed(node.right)
-    if isinstance(node, ast.UnaryOp):
-        return isinstance(node.op, ast.USub) and _allowed(node.operand)
-    if isinstance(node, ast.Constant):
-        return type(node.value) in (int, float)
-    if isinstance(node, ast.Name):
-        return node.id in VARIABLES
-    return False
+    return out + held[::-1]
 
 
 def is_valid(text: str | None) -> bool:
@@ -89,15 +85,16 @@ def ieee_divide(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator == 0, by_zero).otherwise(F.try_divide(numerator, denominator))
 
 
-def evaluate_numpy(tree: ast.expr, values: dict[str, np.ndarray]) -> np.ndarray:
-    """Vectorised evaluation of a parsed formula over column arrays."""
-    if isinstance(tree, ast.Constant):
-        return np.full(len(next(iter(values.values()))), float(tree.value))
-    if isinstance(tree, ast.Name):
-        return values[VARIABLES[tree.id]]
-    if isinstance(tree, ast.UnaryOp):
-        return -evaluate_numpy(tree.operand, values)
-    left, right = evaluate_numpy(tree.left, values), evaluate_numpy(tree.right, values)
+def evaluate_numpy(steps: list[float | str], values: dict[str, np.ndarray]) -> np.ndarray:
+    """Evaluates a parsed formula over column arrays."""
+    stack, size = [], len(next(iter(values.values())))
     with np.errstate(all="ignore"):
-        return {"+": np.add, "-": np.subtract, "*": np.multiply, "/": np.divide}[_BINARY[type(tree.op)]](left, right)
-
+        for step in steps:
+            if step == "~":
+                stack.append(-stack.pop())
+            elif step in _APPLY:
+                right = stack.pop()
+                stack.append(_APPLY[step](stack.pop(), right))
+            else:
+                stack.append(values[step] if isinstance(step, str) else np.full(size, step))
+    return stack.pop()

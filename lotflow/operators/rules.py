@@ -73,9 +73,9 @@ def evaluate_formulas(settings: DataFrame) -> DataFrame:
         values = {name: n.astype("float64").to_numpy() for name, n in zip(formulas.VARIABLES.values(), numbers, strict=True)}
         ok, machine = np.zeros(len(formula), dtype=bool), np.full(len(formula), np.nan)
         for text, positions in formula.groupby(formula).indices.items():
-            tree = formulas.parse_formula(text)
-            if tree is not None:
-                machine[positions] = formulas.evaluate_numpy(tree, {k: v[positions] for k, v in values.items()})
+            steps = formulas.parse_formula(text)
+            if steps is not None:
+                machine[positions] = formulas.evaluate_numpy(steps, {k: v[positions] for k, v in values.items()})
                 ok[positions] = True
         with np.errstate(all="ignore"):
             labour = machine / ratio.astype("float64").to_numpy()

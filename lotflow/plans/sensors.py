@@ -162,7 +162,7 @@ def feed_coverage(readings: DataFrame) -> DataFrame:
     A quarantined reading counts on the day that the first eight digits of its
     time text name, if they name one. Every feed has a row for every day that
     any feed has readings of. The list of those days, which the calendar
-    bounds, is the only thing read back before the final join.
+    bounds, is a scalar subquery of the plan.
     """
     digits = F.substring(F.regexp_replace("time", "[^0-9]", ""), 1, 8)
     timed = ops.with_reading_time(readings).withColumn("day", F.coalesce(F.to_date("ts"), strict_compact_date(digits)))
@@ -171,9 +171,8 @@ def feed_coverage(readings: DataFrame) -> DataFrame:
         F.sum("n").alias("readings"), F.sum(F.col("n") - F.col("valid")).alias("quarantined"),
         F.count(F.when(F.col("valid") > 0, F.col("device"))).alias("reported"),
     )
-    days = [row.day for row in per_device.select("day").filter("day is not null").distinct().collect()]
     feeds = per_device.groupBy("feed").agg(F.count_distinct("device").alias("devices"), F.bool_or(F.col("day").isNull()).alias("_undated"))
-    dated = F.array(*map(F.lit, days)).cast("array<date>")
+    dated = per_device.agg(F.collect_set("day").alias("days")).scalar()
     spine = feeds.select("feed", "devices", F.explode(F.when(F.col("_undated"), F.array_append(dated, F.lit(None).cast("date"))).otherwise(dated)).alias("day"))
     joined = spine.join(counted, F.col("feed").eqNullSafe(F.col("_feed")) & F.col("day").eqNullSafe(F.col("_day")), "left")
     reported = F.when(F.col("day").isNotNull(), F.coalesce("reported", F.lit(0)))

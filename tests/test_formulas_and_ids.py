@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,8 +29,7 @@ def _model(text, gross, frame, size):
         __neg__ = lambda a: Num(-float(a))
 
     if None in (gross, frame, size):
-        tree = formulas.parse_formula(text)
-        names = {n.id for n in __import__("ast").walk(tree) if type(n).__name__ == "Name"}
+        names = set(__import__("re").findall("[A-Za-z]+", text))
         used = {"GROSSDIE": gross, "FRAMEDIE": frame, "ProductSize": size}
         if any(used[n] is None for n in names):
             return None
@@ -70,6 +70,12 @@ def test_rejected_formulas():
         assert formulas.is_valid(text), text
 
 
+def test_formulas_of_any_length_and_depth():
+    values = {name: np.array([2.0]) for name in formulas.VARIABLES.values()}
+    for text, expected in (("+".join(["GROSSDIE"] * 50_000), 1e5), ("(" * 5_000 + "-2" + ")" * 5_000, -2.0), ("-" * 9_001 + "3", -3.0), ("2-3-4*-(5-7)/2", -5.0)):
+        assert formulas.evaluate_numpy(formulas.parse_formula(text), values).tolist() == [expected]
+
+
 def test_batch_id_laws(spark):
     root = data_root("sf0.01")
     ids = ledger_jobs.assign_batch_ids(spark, root).collect()
