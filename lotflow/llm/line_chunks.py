@@ -6,8 +6,11 @@ alike wherever it stands and whatever comes before it. Chunks of two lines or
 more that occur again are compared byte by byte; all but the first are removed.
 
 A repeated passage seldom begins and ends where chunks do. What chunks leave of
-it is found by its pairs of neighbouring lines: each pair that occurs again is
-compared in the same way, and together they cover the passage.
+it is found by its pairs of neighbouring lines, which are compared in the same
+way and together cover the passage.
+
+Keys and places decide what to compare and what to remove. Texts move twice,
+however much repeats: once to compare bytes and once to be cut.
 """
 
 from __future__ import annotations
@@ -23,8 +26,6 @@ from lotflow.llm.words import WHITE, mixed
 
 #: Lines under the rolling hash, and one cut in so many places on average.
 ROLL_LINES, LINES_PER_CUT = 2, 3
-_PASSAGE = pa.schema([*((c, pa.int64()) for c in ("key", "doc_id", "row", "start", "end")), ("passage", pa.string())])
-_PASSAGE_DDL = "key long, doc_id long, row long, start long, end long, passage string"
 
 
 def chunk_ends(lines: list[str]) -> list[int]:
@@ -37,88 +38,57 @@ def chunk_ends(lines: list[str]) -> list[int]:
     return [*ends[ends < len(lines)].tolist(), len(lines)]
 
 
-def chunks(text: str):
-    """Yields (start, end, text) of each chunk with at least two lines that have words."""
-    lines = text.split("\n")
-    start = 0
-    for end in chunk_ends(lines):
-        if end - start > 1 and sum(bool(x.strip(WHITE)) for x in lines[start:end]) > 1:
-            yield start, end, "\n".join(lines[start:end])
-        start = end
-
-
-def _chunk_rows(docs: DataFrame, whole: bool) -> DataFrame:
-    """Key, document, row hash, place and (if ``whole``) text of each chunk."""
-
-    def run(batches):
-        for batch in batches:
-            rows = {name: [] for name in _PASSAGE.names}
-            for doc, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text")), strict=True):
-                for start, end, chunk in chunks(text or ""):
-                    key = xxhash.xxh3_64_intdigest(chunk.encode("utf-8", "surrogatepass")) - (1 << 63)
-                    for name, value in zip(rows, (key, doc, row, start, end, chunk if whole else None), strict=True):
-                        rows[name].append(value)
-            yield pa.RecordBatch.from_pydict(rows, _PASSAGE)
-
-    return docs.mapInArrow(run, _PASSAGE_DDL)
-
-
 def _worded(lines: list[str]) -> list[int]:
     return [n for n, line in enumerate(lines) if line.strip(WHITE)]
 
 
-def _pair_rows(docs: DataFrame) -> DataFrame:
-    """Key, document, row hash and first line of each pair of neighbouring lines with words; lines without may stand between."""
-
-    def run(batches):
-        for batch in batches:
-            keys, starts, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
-            for text in batch.column("text").to_pylist():
-                lines = (text or "").split("\n")
-                at = _worded(lines)
-                hashes = np.fromiter((xxhash.xxh3_64_intdigest(lines[n].encode("utf-8", "surrogatepass")) for n in at), np.uint64, len(at))
-                keys.append(mixed(hashes[:-1]) + hashes[1:])
-                starts.append(np.array(at[:-1], np.int64))
-                sizes.append(max(0, len(at) - 1))
-            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-            columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column("doc_id").take(owner), batch.column("row").take(owner), pa.array(np.concatenate(starts))]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "row", "start"])
-
-    return docs.mapInArrow(run, "key long, doc_id long, row long, start long")
-
-
-def _pairs_left(docs: DataFrame) -> DataFrame:
-    """The pairs that begin at lines ``_starts`` of each text, but for those inside one of the chunks ``_gone``."""
-
-    def run(batches):
-        for batch in batches:
-            rows = {name: [] for name in _PASSAGE.names}
-            for doc, row, text, starts, gone in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text", "_starts", "_gone")), strict=True):
-                lines, starts = text.split("\n"), set(starts)
-                chunk = {n: span["start"] for span in gone or () for n in range(span["start"], span["end"])}
-                at = _worded(lines)
-                for first, last in zip(at, at[1:], strict=False):
-                    if first in starts and (first not in chunk or chunk[first] != chunk.get(last)):
-                        passage = "\n".join(lines[first : last + 1])
-                        key = xxhash.xxh3_64_intdigest(passage.encode("utf-8", "surrogatepass")) - (1 << 63)
-                        for name, value in zip(rows, (key, doc, row, first, last + 1, passage), strict=True):
-                            rows[name].append(value)
-            yield pa.RecordBatch.from_pydict(rows, _PASSAGE)
-
-    return docs.mapInArrow(run, _PASSAGE_DDL)
-
-
-def _later(found: DataFrame, name: str) -> DataFrame:
-    """Where passages stand that occur before, as doc_id, row, start and end; those that overlap their first occurrence are left out."""
-    # Grouping by the text itself is the comparison of bytes.
-    first = found.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "row", "start", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    first = staged(first.drop("n"), f"first_{name}")
-    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end"))
-    return staged(found.join(first, ["key", "passage"]).filter(~same).select("doc_id", "row", "start", "end"), f"later_{name}")
+def _bytes(lines: list[str], start: int, end: int) -> bytes:
+    return "\n".join(lines[start:end]).encode("utf-8", "surrogatepass")
 
 
-def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("_gone"))
+def passages(lines: list[str]) -> set[tuple[int, int]]:
+    """(start, end) of the chunks of ``lines`` with at least two lines that have words, and of each pair of such lines."""
+    at = _worded(lines)
+    found = {(a, b + 1) for a, b in zip(at, at[1:], strict=False)}
+    start = 0
+    for end in chunk_ends(lines):
+        if end - start > 2 and np.searchsorted(at, end) - np.searchsorted(at, start) > 1:
+            found.add((start, end))
+        start = end
+    return found
+
+
+def _places(batches):
+    """Key, document, row hash and place of each passage."""
+    for batch in batches:
+        keys, places, sizes = [], [], []
+        for text in batch.column("text").to_pylist():
+            lines = (text or "").split("\n")
+            found = sorted(passages(lines)) if len(lines) > 1 else []
+            keys += [xxhash.xxh3_64_intdigest(_bytes(lines, *place)) - (1 << 63) for place in found]
+            places += found
+            sizes.append(len(found))
+        owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+        start, end = np.array(places, np.int64).reshape(-1, 2).T
+        columns = [pa.array(keys, pa.int64()), batch.column("doc_id").take(owner), batch.column("row").take(owner), pa.array(start), pa.array(end)]
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "row", "start", "end"])
+
+
+def _texts_of_keys(batches):
+    """Key and bytes of the passages at ``places``; those that are equal within a batch once."""
+    for batch in batches:
+        found = set()
+        for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
+            lines = text.split("\n")
+            found.update((p["key"], _bytes(lines, p["start"], p["end"])) for p in places)
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary())], names=["key", "passage"])
+
+
+def _of_documents(docs: DataFrame, places: DataFrame, how: str, *fields: str) -> DataFrame:
+    """``docs`` (doc_id, row, ...) with all their ``places``. Texts are sorted and merged, so they move alike at every size."""
+    own = places.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set(F.struct(*fields)).alias("places"))
+    this = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row"))
+    return docs.join(own.hint("merge"), this, how).drop("_doc", "_row")
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
@@ -127,42 +97,40 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     Lines without words do not count, but go with a passage that they stand in.
     Adds n_lines and n_removed_lines (replaced if they exist). Null texts stay
     null, with no lines; a text that is all repeats becomes empty. Rows with
-    equal doc_id and text count as one document and are treated alike.
+    equal doc_id and text count as one document and are treated alike. Other
+    columns are kept, whatever their names. Should two different passages have
+    the same key, neither is removed.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
-    row = F.xxhash64("text").alias("row")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row, "text")
-    this = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row"))
-    again = _chunk_rows(keyed, whole=False).groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    again = staged(again.select("key"), "repeated_keys")
-    later = _later(staged(_chunk_rows(keyed, whole=True).join(again, "key"), "repeated_chunks"), "chunks")
-
-    pairs = staged(_pair_rows(keyed), "line_pairs")
-    again = staged(pairs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "repeated_pair_keys")
-    starts = pairs.join(again, "key").groupBy("doc_id", "row").agg(F.collect_set("start").alias("_starts"))
-    open_ = starts.join(_by_document(later), this, "left").select(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "_starts", "_gone")
-    left = keyed.join(staged(open_, "pairs_to_compare"), this).select("doc_id", "row", "text", "_starts", "_gone")
-    later = later.union(_later(staged(_pairs_left(left), "repeated_pairs"), "pairs"))
-
-    gone = staged(_by_document(later), "lines_to_remove")
-    marked = docs.select(*columns, row.alias("_hash")).join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_row")), "left")
+    given = docs.select(F.struct(*columns).alias("given"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"))
+    keyed = given.select("doc_id", "row", F.col("given.text").alias("text"))
+    places = staged(keyed.mapInArrow(_places, "key long, doc_id long, row long, start long, end long"), "passages")
+    again = places.groupBy("key").agg(F.min(F.struct("doc_id", "row", "start", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    again = staged(places.join(again.drop("n"), "key"), "repeated_passages")
+
+    # A key is good if all its passages have the same bytes.
+    compared = _of_documents(keyed, again, "inner", "key", "start", "end").select("text", "places").mapInArrow(_texts_of_keys, "key long, passage binary")
+    good = compared.distinct().groupBy("key").agg(F.count("*").alias("n")).filter("n = 1").select("key")
+    overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end"))
+    gone = staged(again.filter(~overlaps).join(good, "key").select("doc_id", "row", "start", "end").distinct(), "lines_to_remove")
 
     def remove(batches):
         for batch in batches:
+            fields = dict(zip(columns, batch.column("given").flatten(), strict=True))
             texts, total, removed = [], [], []
-            for text, gone in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist(), strict=True):
+            for text, places in zip(fields["text"].to_pylist(), batch.column("places").to_pylist(), strict=True):
                 lines = text.split("\n") if text is not None else []
                 total.append(len(lines))
-                drop = {n for span in gone or () for n in range(span["start"], span["end"])}
+                drop = {n for place in places or () for n in range(place["start"], place["end"])}
                 if drop:
                     text = "\n".join(x for n, x in enumerate(lines) if n not in drop)
                 removed.append(len(drop))
                 texts.append(text)
-            kept = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(total, pa.int64()), pa.array(removed, pa.int64())], names=[*columns, "n_lines", "n_removed_lines"])
+            fields["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*fields.values(), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], names=[*columns, "n_lines", "n_removed_lines"])
 
     schema = docs.select(*columns).schema.add("n_lines", "long").add("n_removed_lines", "long")
-    return marked.select(*columns, "_gone").mapInArrow(remove, schema)
+    return _of_documents(given, gone, "left", "start", "end").select("given", "places").mapInArrow(remove, schema)
 
 
 def deduped_lines(spark: SparkSession, root: str) -> DataFrame:
