@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.llm.store import staged
+from lotflow.llm.store import sliced, staged
 from lotflow.llm.words import WHITE, mixed
 
 #: Lines under the rolling hash, and one cut in so many places on average.
@@ -60,7 +60,7 @@ def passages(lines: list[str]) -> set[tuple[int, int]]:
 
 def _places(batches):
     """Key, document, row hash and place of each passage."""
-    for batch in batches:
+    for batch in sliced(batches):
         keys, places, sizes = [], [], []
         for text in batch.column("text").to_pylist():
             lines = (text or "").split("\n")
@@ -76,7 +76,7 @@ def _places(batches):
 
 def _texts_of_keys(batches):
     """Key and bytes of the passages at ``places``; those that are equal within a batch once."""
-    for batch in batches:
+    for batch in sliced(batches):
         found = set()
         for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
             lines = text.split("\n")
@@ -115,7 +115,7 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     gone = staged(again.filter(~overlaps).join(good, "key").select("doc_id", "row", "start", "end").distinct(), "lines_to_remove")
 
     def remove(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             fields = dict(zip(columns, batch.column("given").flatten(), strict=True))
             texts, total, removed = [], [], []
             for text, places in zip(fields["text"].to_pylist(), batch.column("places").to_pylist(), strict=True):

@@ -156,19 +156,21 @@ def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
 
     A text taken whole stays as it is; otherwise its words keep the white space
     that follows them. ``n_chars``, where there is one, is counted anew. Other
-    columns are kept. Rows that share a doc_id, or have none, are documents of
+    columns are kept, whatever their names. Rows that share a doc_id, or have none, are documents of
     their own; null texts are never drawn.
     """
-    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
-    sized = staged(keyed.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_row"), "mix_sizes")
+    # The documents' own columns stay together, so their names clash with none of those below.
+    keyed = staged(docs.select(F.struct(*docs.columns).alias("given"), F.monotonically_increasing_id().alias("_row")), "mix_rows")
+    sized = staged(keyed.select("given.doc_id", "given.source", word_count(F.col("given.text")).alias("size"), "_row"), "mix_sizes")
     used = mixed_pieces(*mix(sized, **parameters)).groupBy("_row", "turn").agg(
         F.sum("words").alias("_taken"), F.first("size").alias("_size"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_parts")
     )
-    words = F.regexp_extract_all("text", F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), 0)
+    whole = F.col("_taken") == F.col("_size")
+    words = F.regexp_extract_all("given.text", F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), 0)
     chosen = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_words"), (p["start"] + 1).cast("int"), p["words"].cast("int"))))
-    out = keyed.join(used, "_row").withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words))
-    text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.array_join(chosen, ""))
-    out = out.withColumn("text", text)
+    out = keyed.join(used, "_row").withColumn("_words", F.when(~whole, words))
+    out = out.withColumn("_text", F.when(whole, F.col("given.text")).otherwise(F.array_join(chosen, "")))
+    new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.char_length("_text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*(new.get(c, F.col("given")[c]).alias(c) for c in docs.columns))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.llm.components import components
-from lotflow.llm.store import staged
+from lotflow.llm.store import sliced, staged
 from lotflow.llm.words import grouped, mixed, windows, word_hashes
 
 WORDS, BANDS, ROWS = 5, 25, 5
@@ -96,7 +96,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     """doc_id, a 128-bit digest of the text, band keys and regions of each document."""
 
     def run(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             at = 0
             for group in grouped(batch.column("text").to_pylist()):
                 words, ends = word_hashes(group)

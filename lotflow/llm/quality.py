@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lotflow.llm.store import sliced
 from lotflow.llm.words import WHITE, grouped, windows, word_codes
 
 #: What is found out about each document.
@@ -210,7 +211,7 @@ def judged(docs: DataFrame, model: LineModel | None, least_content: float = 0.8,
     kept = [c for c in docs.columns if c != into]
 
     def run(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             found = pa.array(judge(batch.column("text").to_pylist(), model, least_content), VERDICT)
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, into])
 
