@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, root): the documents that the stage before it
 kept, and the folder with the other input tables. Its result is written as
 Parquet and read again before the next stage begins.
+
+Stages take null and empty texts, null and repeated doc_ids, repeated rows and
+further columns of any name, which all but the last stage hand on. An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules, with a line model fitted on the labelled ones."""
     raw = spark.read.parquet(f"{root}/documents.parquet")
     model = quality.fit_line_model(raw, spark.read.parquet(f"{root}/labels.parquet"))
-    return quality.judged(docs, model, into="_rules").filter("_rules.kept").drop("_rules")
+    verdict = max(docs.columns, key=len) + "_"  # longer than any name, so it is no other column's
+    return quality.judged(docs, model, into=verdict).filter(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -37,11 +42,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
     Rows are told apart by a key of their own, as they may share a doc_id.
     """
-    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows_to_compare")
-    classes = near_copies.near_copies(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    keyed = staged(docs.select(F.struct(*docs.columns).alias("given"), F.monotonically_increasing_id().alias("_row")), "rows_to_compare")
+    classes = near_copies.near_copies(keyed.select(F.col("_row").alias("doc_id"), "given.text")).select(F.col("doc_id").alias("_row"), "class_id")
+    facts = keyed.select("_row", "given.doc_id", F.xxhash64("given.text").alias("hash"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "hash", "_row"))
-    kept = classes.join(keyed.select("_row", "doc_id", F.xxhash64("text").alias("hash")), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = classes.join(facts, "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select("given.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
