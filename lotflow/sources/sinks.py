@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path``, the path as Hadoop knows it, and the JVM."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
@@ -35,13 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
+    fs, jpath, _ = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly below ``path``; empty when it does not exist."""
-    fs, jpath, _ = _fs(spark, path)
+    fs, jpath, _ = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
@@ -144,7 +145,7 @@ def write_single_text_file(lines: DataFrame, folder: str, file_name: str) -> str
     ``FileExistsError`` is raised instead.
     """
     spark = lines.sparkSession
-    fs, target, jvm = _fs(spark, f"{folder}/{file_name}")
+    fs, target, jvm = hadoop_path(spark, f"{folder}/{file_name}")
     if fs.exists(target):
         raise FileExistsError(f"{folder}/{file_name}")
     staging = f"{folder}/_staging_{uuid.uuid4().hex}"
