@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.session import run_folder
+from lotflow.sources.sinks import hadoop_path
+
+#: Folders of the tables that this process has staged, in order.
+_made: list[str] = []
+#: Those of the last finished stage.
+_done: list[str] = []
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -20,10 +27,32 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = run_folder(spark, f"llm/{name}")
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
+    _made.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def in_turn(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes ``stage(spark, ...)`` free the tables that the stage before it has staged.
+
+    For stages whose results are written before the next one begins, so that a
+    chain of them needs no more disk than its largest stage. Tables staged
+    between the stages stay.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, *rest) -> DataFrame:
+        while _done:
+            system, path, _ = hadoop_path(spark, _done.pop())
+            system.delete(path, True)
+        before = len(_made)
+        result = stage(spark, *rest)
+        _done.extend(_made[before:])
+        return result
+
+    return run
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     """``batches`` in pieces of at most ``rows``, for steps that send whole texts back: both sides then hold few of them."""
     for batch in batches:
