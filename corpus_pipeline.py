@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, root): the documents that the stage before it
 kept, and the folder with the other input tables. Its result is written as
-Parquet and read again before the next stage begins.
+Parquet and read again before the next stage begins, which then frees the
+intermediate tables of the stage before it.
 
 Stages take null and empty texts, null and repeated doc_ids, repeated rows and
 further columns of any name, which all but the last stage hand on. An empty
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.llm import line_chunks, mixing, near_copies, packing, quality
-from lotflow.llm.store import staged
+from lotflow.llm.store import in_turn, staged
 
 
+@in_turn
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules, with a line model fitted on the labelled ones."""
     raw = spark.read.parquet(f"{root}/documents.parquet")
@@ -32,11 +34,13 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+@in_turn
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages of several lines that earlier ones have."""
     return _with_length(line_chunks.dedupe_lines(docs).select(*docs.columns))
 
 
+@in_turn
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each class of near copies: that with the smallest doc_id, or one without if none has any.
 
@@ -50,11 +54,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return keyed.join(kept, "_row", "left_semi").select("given.*")
 
 
+@in_turn
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as the mix of sources takes them; those taken twice have two rows."""
     return mixing.mixed_documents(docs)
 
 
+@in_turn
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The pieces of all documents in sequences of at most 2048 tokens."""
     return packing.packed_pieces(docs)
