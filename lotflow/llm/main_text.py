@@ -12,7 +12,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,26 +46,57 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 def _is_named_beside(name: str, attributes: str) -> bool:
-    if name in ("html", "body", "article", "main") and "comment" not in attributes.lower():
+    if "=" not in attributes or name in ("html", "body", "article", "main") and "comment" not in attributes.lower():
         return False
-    given = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
+    given = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
+    if name == "p" or name in HEADINGS:  # often named for their subject: "search-terms" are terms, a "cookie-notice" is a notice
+        return any(words and words[-1].lower() in BESIDE for words in map(_TITLED.findall, given.split()))
     return any(word.lower() in BESIDE for word in _TITLED.findall(given))
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Blocks of text in page order: tag path, text and how many of its characters are in links."""
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    around: list[tuple[int, ...]] = []  # for each block, the elements around it that are named as standing beside the article
-    open_: list[tuple[str, int]] = []  # block elements, and a number for those that may stand beside the article: -1 if they do by their tag
+@dataclass
+class Tree:
+    """Tag paths as a tree: each has a number above that of its parent; 0 is the path of the page itself."""
+
+    parents: list[int] = field(default_factory=lambda: [0])
+    names: list[str] = field(default_factory=lambda: [""])
+    _known: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def child(self, parent: int, name: str) -> int:
+        path = self._known.setdefault((parent, name), len(self.names))
+        if path == len(self.names):
+            self.parents.append(parent)
+            self.names.append(name)
+        return path
+
+
+def _summed_up(values: list[int], parents: list[int]) -> list[int]:
+    """For each node of a tree the sum over it and all below it."""
+    sums = values[:]
+    for node in range(len(sums) - 1, 0, -1):
+        sums[parents[node]] += sums[node]
+    return sums
+
+
+def text_blocks(page: str) -> tuple[Tree, list[tuple[int, str, int]]]:
+    """The page's tag paths, and its blocks of text in page order: path, text and how many of its characters are in links."""
+    tree = Tree()
+    blocks: list[tuple[int, str, int]] = []
+    around: list[int] = []  # for each block, the innermost element around it that is named as standing beside the article
+    outer = [0]  # for each such element, the next one around it; 0 is none
+    open_: list[tuple[str, int, int]] = []  # elements: name, path and innermost named element
+    count: Counter[str] = Counter()  # open elements by name
+    hidden = 0  # open elements that stand beside the article by their tag
     parts: list[str] = []
-    linked, in_link, at, named = 0, False, 0, 0
+    linked, in_link, at = 0, False, 0
 
     def end_block() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text and not any(beside < 0 for _, beside in open_):
-            blocks.append((tuple(name for name, _ in open_), text, min(linked, len(text))))
-            around.append(tuple(beside for _, beside in open_ if beside))
+        text = "" if hidden else " ".join(html.unescape("".join(parts)).split())
+        if text:
+            _, path, named = open_[-1] if open_ else ("", 0, 0)
+            blocks.append((path, text, min(linked, len(text))))
+            around.append(named)
         parts.clear()
         linked = 0
 
@@ -73,6 +105,13 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         parts.append(text)
         linked += len(text.strip()) * in_link
 
+    def close() -> str:
+        nonlocal hidden
+        name = open_.pop()[0]
+        count[name] -= 1
+        hidden -= name in ASIDE
+        return name
+
     while tag := _TAG.search(page, at):
         add(page[at : tag.start()])
         at = tag.end()
@@ -87,49 +126,53 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif name == "a":
             in_link = not closing
         if name in RAW or name in VOID or name in INLINE and not (not closing and _is_named_beside(name, attributes)):
-            if name in INLINE and closing and any(n == name and b for n, b in open_):
+            if name in INLINE and closing and count[name]:  # only named ones are ever open
                 end_block()
-                while open_.pop()[0] != name:
+                while close() != name:
                     pass
             elif name == "hr":
                 end_block()
             continue
         end_block()
-        names = [n for n, _ in open_]
         if closing:
-            if name in names:
-                del open_[len(names) - 1 - names[::-1].index(name) :]
+            while count[name] and close() != name:
+                pass
             continue
-        ends = _ENDS.get(name, set())
-        if open_ and (names[-1] == "p" or names[-1] in ends):
-            open_.pop()
+        if open_ and (open_[-1][0] == "p" or open_[-1][0] in _ENDS.get(name, ())):
+            close()
         if not attributes.rstrip().endswith("/") or name not in ("path", "use"):
-            beside = -1 if name in ASIDE else 0
-            if not beside and _is_named_beside(name, attributes):
-                beside = named = named + 1
-            open_.append((name, beside))
+            _, path, named = open_[-1] if open_ else ("", 0, 0)
+            if name not in ASIDE and _is_named_beside(name, attributes):
+                outer.append(named)
+                named = len(outer) - 1
+            open_.append((name, tree.child(path, name), named))
+            count[name] += 1
+            hidden += name in ASIDE
     add(page[at:])
     end_block()
-    wraps = _wrappers(blocks, around) if any(around) else set()
-    return [block for block, beside in zip(blocks, around, strict=True) if wraps.issuperset(beside)]
+    wraps = _wrappers(blocks, around, outer)
+    return tree, [block for block, named in zip(blocks, around, strict=True) if named in wraps]
 
 
-def _wrappers(blocks: list[tuple[tuple[str, ...], str, int]], around: list[tuple[int, ...]]) -> set[int]:
-    """The named elements that hold the page itself, such as one of class "page no-sidebar".
+def _wrappers(blocks: list[tuple[int, str, int]], around: list[int], outer: list[int]) -> set[int]:
+    """The named elements that hold the page itself, such as one of class "page no-sidebar", and 0 for none.
 
     They hold most of the punctuated text outside links, and at least four times
     as much as stands in no named element but other wrappers: long comments
     below an article are none.
     """
-    weights = [(len(text) - linked) * any(mark in text for mark in _MARKS) for _, text, linked in blocks]
-    held: dict[int, int] = defaultdict(int)
-    for beside, weight in zip(around, weights, strict=True):
-        for element in beside:
-            held[element] += weight
-    wraps: set[int] = set()
-    for element in sorted(e for e in held if 2 * held[e] > sum(weights)):  # outer ones have smaller numbers
-        if 4 * sum(w for beside, w in zip(around, weights, strict=True) if wraps.issuperset(beside)) <= held[element]:
+    own = [0] * len(outer)
+    for (_, text, linked), named in zip(blocks, around, strict=True):
+        own[named] += (len(text) - linked) * any(mark in text for mark in _MARKS)
+    held = _summed_up(own, outer)
+    wraps, free = {0}, own[0]
+    # Elements that hold over half of the text lie within each other, outer ones first.
+    for element in range(1, len(outer)):
+        if 2 * held[element] > held[0]:
+            if 4 * free > held[element]:
+                break
             wraps.add(element)
+            free += own[element]
     return wraps
 
 
@@ -143,18 +186,21 @@ def main_text(page: str | None, least: float = 0.25) -> str:
     tenths of their text is kept whole, but for paths made of links. Without
     one, every block on a content path is kept, wherever it stands, and headings
     in the elements around them, which are too short to score.
+
+    Elements that are never closed nest to any depth; time grows with the
+    length of the page alone.
     """
-    blocks = text_blocks(page or "")
+    tree, blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked in blocks:
         for k, n in enumerate((1, len(text), sum(map(text.count, _MARKS)), linked)):
             totals[path][k] += n
     ratio = {p: math.log1p(max(0, chars - links) / n) * (1 + math.log1p(marks / n)) for p, (n, chars, marks, links) in totals.items()}
     own = [ratio[path] for path, _, _ in blocks]
     smooth = [(2 * own[k] + own[max(k - 1, 0)] + own[min(k + 1, len(own) - 1)]) / 4 for k in range(len(own))]
-    score: dict[tuple[str, ...], float] = defaultdict(float)
+    score: dict[int, float] = defaultdict(float)
     for (path, _, _), s in zip(blocks, smooth, strict=True):
         score[path] += s / totals[path][0]
     mean = sum(score[p] * totals[p][1] for p in totals) / sum(t[1] for t in totals.values())
@@ -162,17 +208,18 @@ def main_text(page: str | None, least: float = 0.25) -> str:
     chosen = {p for p in plain if score[p] >= least * mean}
     if not chosen:
         return ""
-    held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path in chosen:
-        for depth, name in enumerate(path, 1):
-            if name in ("article", "main"):
-                held[path[:depth]] += totals[path][1]
-    place = min((p for p in held if held[p] >= 0.9 * sum(totals[c][1] for c in chosen)), key=len, default=None)
+    held = _summed_up([totals[p][1] if p in chosen else 0 for p in range(len(tree.names))], tree.parents)
+    place = next((p for p, name in enumerate(tree.names) if name in ("article", "main") and held[p] >= 0.9 * held[0]), None)
     if place is None:
-        inside = {path[:depth] for path in chosen for depth in range(len(path))}
-        kept = chosen | {p for p in plain if p and p[-1] in HEADINGS and p[:-1] in inside}
+        # Elements with chosen paths below them, which may have headings.
+        inside = {tree.parents[p] for p in range(1, len(held)) if held[p]}
+        kept = chosen | {p for p in plain if tree.names[p] in HEADINGS and tree.parents[p] in inside}
     else:
-        kept = {p for p in plain if p[: len(place)] == place}
+        within = {place}
+        for p in range(place + 1, len(held)):
+            if tree.parents[p] in within:
+                within.add(p)
+        kept = plain & within
     return " ".join(text for path, text, _ in blocks if path in kept)
 
 

@@ -142,13 +142,20 @@ def word_count(text: Column) -> Column:
 
 
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
-    """Per document of ``documents``: its source's size and target, and how many of its words the mix takes."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    pieces, slots = mix(staged(docs, "mix_sizes"))
-    used = mixed_pieces(pieces, slots, "left")
+    """Per row of ``documents``: its source's size and target, and how many of its words the mix takes."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return taken_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+
+
+def taken_words(sizes: DataFrame, **parameters) -> DataFrame:
+    """For each row of ``sizes`` (doc_id, source, size): size, its source's size and target, and the words that the mix takes.
+
+    Rows that share a doc_id, or have none, stay rows of their own, also those without words.
+    """
+    rows = staged(sizes.select("doc_id", "source", "size", F.monotonically_increasing_id().alias("_row")), "mix_sizes")
+    used = mixed_pieces(*mix(rows, **parameters), "left")
     taken = F.sum(F.when(F.col("turn").isNotNull(), F.col("words")).otherwise(0))
-    # ``first`` tells apart rows that share a doc_id.
-    return used.groupBy("doc_id", "source", "first", "size", "source_size", "target").agg(taken.alias("taken")).drop("source", "first")
+    return used.groupBy("_row", "doc_id", "size", "source_size", "target").agg(taken.alias("taken")).drop("_row")
 
 
 def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:

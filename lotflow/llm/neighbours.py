@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from lotflow.llm.store import staged
 
-#: Rows that the trees are fitted on at most, and rows of a leaf compared in one task.
-FIT_ROWS, ROWS_PER_TASK = 20_000, 4_000
+#: Rows that the trees are fitted on at most, and rows and queries of a leaf compared in one task.
+FIT_ROWS, ROWS_PER_TASK, QUERIES_PER_TASK = 20_000, 4_000, 50_000
 
 
 @dataclass
@@ -108,27 +108,32 @@ def nearest(
     vectors are searched once and stand for their k+1 smallest ids, which is
     all that any result can hold of them.
 
+    Rows without a vec_id take no part either. Rows repeated in full count once.
+    Different vectors under one vec_id are each searched for, and each gets its
+    own ranks; they are not each other's neighbours. Other columns are not used.
+
     A query's walk ends when its leaves hold ``search_share`` times as many
     sample rows as there are (a row counts once per tree): more finds more.
     """
     spark = vectors.sparkSession
     embedding = F.col("embedding").cast("array<double>")
     good = F.size("embedding").__gt__(0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.select("vec_id", embedding.alias("embedding")).filter(F.coalesce(good, F.lit(False)))
+    usable = vectors.select("vec_id", embedding.alias("embedding")).filter(F.col("vec_id").isNotNull() & F.coalesce(good, F.lit(False)))
     width = usable.groupBy(F.size("embedding").alias("w")).count().orderBy(F.desc("count"), "w").first()
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not width:
         return empty
     usable = usable.filter(F.size("embedding") == width.w)
     first = Window.partitionBy("embedding").orderBy("vec_id")
-    least = usable.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= k + 1)
-    distinct = staged(least.groupBy("embedding").agg(F.min("vec_id").alias("key"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
+    least = usable.withColumn("_n", F.dense_rank().over(first)).filter(F.col("_n") <= k + 1)
+    distinct = least.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
+    distinct = staged(distinct.withColumn("key", F.monotonically_increasing_id()), "vectors")
     asked = usable.join(queries.select("vec_id").distinct(), "vec_id").join(distinct.select("embedding", "key"), "embedding")
-    asked = staged(asked.select(F.col("vec_id").alias("query_id"), "key"), "queries")
+    asked = staged(asked.select(F.col("vec_id").alias("query_id"), "key").distinct(), "queries")
 
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     longest = distinct.agg(F.max(length)).first()[0]
-    sample = np.array([r.embedding for r in distinct.orderBy(F.xxhash64("key")).limit(fit_rows).select("embedding").collect()])
+    sample = np.array([r.embedding for r in distinct.orderBy(F.xxhash64("embedding"), "id").limit(fit_rows).select("embedding").collect()])
 
     def lifted(x: np.ndarray) -> np.ndarray:
         x = x / longest
@@ -136,6 +141,8 @@ def nearest(
 
     forest = Forest.fit(lifted(sample), trees, leaf_rows)
     rows = max(int(search_share * len(sample)), 50 * k)
+    # The queries that visit a leaf are dealt to ``turns`` tasks, each of which gets the leaf's rows.
+    turns = max(1, -(-asked.count() // QUERIES_PER_TASK))
     # Large leaves are dealt to several tasks, by their share of the sample.
     tasks = np.maximum(1, np.ceil(forest.held / len(sample) * distinct.count() / ROWS_PER_TASK)).astype(np.int64)
 
@@ -145,7 +152,8 @@ def nearest(
             leaf = forest.leaves(lifted(x)).ravel()
             at = np.repeat(np.arange(len(x)), trees)
             part = batch.column("key").to_numpy()[at] % tasks[leaf]
-            yield _placed(batch, at, leaf, part)
+            for turn in range(turns):
+                yield _placed(batch, at, leaf, part * turns + turn)
 
     def look(batches):
         for batch in batches:
@@ -156,10 +164,11 @@ def nearest(
             leaf = np.concatenate([*found, np.empty(0, np.int64)]).astype(np.int64)
             every = np.repeat(np.arange(len(leaf)), tasks[leaf])
             part = np.arange(len(every)) - np.repeat(np.cumsum(tasks[leaf]) - tasks[leaf], tasks[leaf])
-            yield _placed(batch, at[every], leaf[every], part)
+            turn = batch.column("key").to_numpy()[at[every]] % turns
+            yield _placed(batch, at[every], leaf[every], part * turns + turn)
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        out = [np.empty(0, np.int64)] * 2 + [np.empty(0)]
+        out = [np.empty(0, np.int64)] * 3 + [np.empty(0)]
         if len(asked) and len(held):
             q, r = _matrix(asked["embedding"].combine_chunks()), _matrix(held["embedding"].combine_chunks())
             picks = []
@@ -169,25 +178,26 @@ def nearest(
                 a, b = np.nonzero(near >= least - 1e-12)
                 picks.append((a + at, b))
             a, b = (np.concatenate(x) for x in zip(*picks, strict=True))
-            out = [asked["key"].to_numpy()[a], held["key"].to_numpy()[b], np.einsum("ij,ij->i", q[a], r[b])]
-        return pa.table(out, names=["key", "found", "score"])
-
-    kind = "key long, leaf long, part long, embedding array<double>"
-    search = distinct.join(asked.select("key").distinct(), "key").select("key", "embedding").repartition("key").mapInArrow(look, kind)
-    index = distinct.select("key", "embedding").mapInArrow(place, kind)
-    pairs = search.groupBy("leaf", "part").cogroup(index.groupBy("leaf", "part")).applyInArrow(compare, "key long, found long, score double")
-    best = Window.partitionBy("key").orderBy(F.desc("score"), "found")
-    pairs = pairs.groupBy("key", "found").agg(F.max("score").alias("score")).withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= k + 1)
+            out = [asked["key"].to_numpy()[a], held["key"].to_numpy()[b], held["id"].to_numpy()[b], np.einsum("ij,ij->i", q[a], r[b])]
+        return pa.table(out, names=["key", "found", "id", "score"])
+
+    kind = "key long, id long, leaf long, part long, embedding array<double>"
+    search = distinct.join(asked.select("key").distinct(), "key").select("key", "id", "embedding").repartition("key").mapInArrow(look, kind)
+    index = distinct.select("key", "id", "embedding").mapInArrow(place, kind)
+    pairs = search.groupBy("leaf", "part").cogroup(index.groupBy("leaf", "part")).applyInArrow(compare, "key long, found long, id long, score double")
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "id")
+    pairs = pairs.groupBy("key", "found", "id").agg(F.max("score").alias("score")).withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= k + 1)
     ids = distinct.select(F.col("key").alias("found"), "ids")
-    each = asked.join(pairs, "key").join(ids, "found").select("query_id", "score", F.explode("ids").alias("vec_id")).filter("vec_id <> query_id")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    each = asked.join(pairs, "key").join(ids, "found").select("query_id", "score", "key", F.explode("ids").alias("vec_id")).filter("vec_id <> query_id")
+    order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     return each.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _placed(batch: pa.RecordBatch, at: np.ndarray, leaf: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
     """Rows ``at`` of a batch, each with a leaf and a part of it."""
-    key, embedding = (batch.column(c).take(pa.array(at, pa.int64())) for c in ("key", "embedding"))
-    return pa.RecordBatch.from_arrays([key, pa.array(leaf, pa.int64()), pa.array(part, pa.int64()), embedding], names=["key", "leaf", "part", "embedding"])
+    key, name, embedding = (batch.column(c).take(pa.array(at, pa.int64())) for c in ("key", "id", "embedding"))
+    columns = {"key": key, "id": name, "leaf": pa.array(leaf, pa.int64()), "part": pa.array(part, pa.int64()), "embedding": embedding}
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

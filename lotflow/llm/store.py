@@ -65,6 +65,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return run_folder(spark, f"llm/{name}")
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` as Arrow names it: Hadoop's schemes s3a and s3n are its s3, and local files are plain paths."""
+    return re.sub(r"^file:/+", "/", re.sub(r"^s3[an]://", "s3://", path))
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``path`` and the path within it, for use inside tasks."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+    return fs.FileSystem.from_uri(arrow_uri(path))

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lotflow.llm import line_chunks, main_text, mixing, near_copies, neighbours, packing, quality, repeats, tokens, warc, wavelet
+from lotflow.llm import line_chunks, main_text, mixing, near_copies, neighbours, packing, quality, repeats, store, tokens, warc, wavelet
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_lines string"
@@ -147,6 +147,15 @@ def test_main_text_of_pages_whose_wrapper_is_named_after_a_part_beside_the_artic
         assert main_text.main_text(f"{start}{article}{comments}") == "Some long text, with marks and more. It goes on, as texts do."
 
 
+def test_main_text_of_elements_that_are_never_closed_and_of_paragraphs_named_for_their_subject():
+    text = "Some long text, with marks and more."
+    for start in ("<div>", "<div class=page>", "<div class=widget>"):
+        assert main_text.main_text(start * 20_000 + f"<p>{text}") in ("", text)
+    assert main_text.main_text("<div>" * 20_000 + f"<p>{text}") == text
+    page = f"<div><p class=search-terms>{text}</p><p>{text}</p><p class=cookie-notice>We use cookies, as all do.</p></div>"
+    assert main_text.main_text(page) == f"{text} {text}"
+
+
 def test_repeated_passages_of_lines_go_but_for_the_first(docs, none):
     found = {r.doc_id: r for r in line_chunks.dedupe_lines(docs).collect()}
     texts = _texts()
@@ -242,6 +251,19 @@ def test_rows_that_share_a_doc_id_or_have_none_stay_documents_of_their_own(spark
     assert Counter((r.doc_id, r.text) for r in once) == Counter(rows)
 
 
+def test_mix_counts_words_per_row_and_shares_the_excess_of_full_sources(spark):
+    rows = [(1, "a", 400), (1, "a", 0), (1, "a", 0), (None, "a", 0), (2, "b", 1000), (3, "c", 1000), (4, None, 0), (5, None, None)]
+    found = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, source string, size long"), block_words=8).collect()
+    assert Counter((r.doc_id, r.size) for r in found) == Counter((i, n or 0) for i, _, n in rows)
+    # 3600 words: a stops at twice its size, and b and c share the other 2800 by their weights of 2 and 1.
+    targets = {1: 800, 2: 2800 * 2 / 3, 3: 2800 / 3}
+    for r in found:
+        if r.size:
+            assert r.target == pytest.approx(targets[r.doc_id]) and abs(r.taken - r.target) <= 8 and r.taken <= 2 * r.size
+        else:
+            assert r.taken == 0
+
+
 def test_neighbours_are_found_and_ranked(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(400, 8)).round(3)
@@ -260,6 +282,31 @@ def test_neighbours_are_found_and_ranked(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_of_repeated_rows_and_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 2)
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(60, 4)).round(3).tolist()
+    rows = [*enumerate(vectors), (0, vectors[0]), (7, vectors[7]), (7, vectors[7]), (None, vectors[3]), (20, vectors[50]), (21, vectors[51])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = defaultdict(list)
+    for r in neighbours.nearest(table, table.filter("vec_id % 20 = 0"), k=5).orderBy("rank").collect():
+        found[r.query_id].append((r.rank, r.vec_id, round(r.score, 9)))
+
+    def best(query, vector):
+        scores = {(i, tuple(v)): float(np.dot(v, vector)) for i, v in rows if i not in (None, query)}
+        ranked = sorted(scores.items(), key=lambda item: (-item[1], item[0][0]))[:5]
+        return [(rank, i, round(score, 9)) for rank, ((i, _), score) in enumerate(ranked, 1)]
+
+    assert found.keys() == {0, 20, 40}
+    assert found[0] == best(0, vectors[0]) and found[40] == best(40, vectors[40])
+    assert sorted(found[20]) == sorted(best(20, vectors[20]) + best(20, vectors[50]))
+
+
+def test_files_in_cloud_stores_are_named_as_arrow_does():
+    names = {"s3a://b/x": "s3://b/x", "s3n://b/x": "s3://b/x", "file:///d/x": "/d/x", "file:/d/x": "/d/x", "gs://b/x": "gs://b/x", "/d/s3a://x": "/d/s3a://x"}
+    assert {name: store.arrow_uri(name) for name in names} == names
+
+
 def test_line_model_tells_junk_from_prose_it_has_not_seen(spark):
     rng = random.Random(5)
     prose = lambda: " ".join(rng.choice(["the", "river", "was", "calm", "and", "birds", "sang"]) + str(rng.random())[2:5] for _ in range(14)) + "."
