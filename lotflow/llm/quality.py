@@ -24,8 +24,8 @@ VERDICT = pa.struct([
     *((c, pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
     ("base_failed", pa.bool_()), ("content_share", pa.float64()), ("kept", pa.bool_()),
 ])
-#: Labelled documents that the model is fitted on at most.
-FIT_DOCS = 2_000
+#: Labelled documents that the model is fitted on at most, and lines that each of them has at most.
+FIT_DOCS, FIT_LINES = 2_000, 2_000
 _KINDS = 7
 
 
@@ -177,9 +177,12 @@ def judge(texts: list[str | None], model: LineModel | None, least_content: float
             start = end
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> LineModel | None:
+def fit_line_model(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS, fit_lines: int = FIT_LINES) -> LineModel | None:
     """Fits the line model on up to ``fit_docs`` labelled documents, chosen by a hash of doc_id.
 
+    The driver fits it, so what it gets is bounded: chosen documents of over
+    ``fit_lines`` lines are left out, and of rows that share a doc_id only the
+    one whose text comes first is used.
     ``labels`` has doc_id and quality (1 good, 0 bad); null labels and texts
     without words are left out. Without examples of both kinds there is no model (None).
     """
@@ -193,7 +196,9 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS)
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(data, pa.binary())], names=["quality", "lines"])
 
     quality = F.col("quality").cast("int").alias("quality")
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(quality, "text").mapInArrow(features, "quality int, lines binary").collect()
+    short = docs.select("doc_id", "text").filter(F.regexp_count("text", F.lit("\n")) < fit_lines)
+    once = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", quality).agg(F.min("text").alias("text"))
+    rows = sorted(once.select("quality", "text").mapInArrow(features, "quality int, lines binary").collect())
     width = line_features(line_counts("a")).shape[1]
     known = [(np.frombuffer(r.lines, "<f8").reshape(-1, width), r.quality == 1) for r in rows if r.lines]
     if len({good for _, good in known}) < 2:

@@ -1,9 +1,9 @@
 """Removing byte strings that an earlier document already has.
 
-Suffixes are compared by prefix doubling: the name of a string is made from
-the names of its halves, and places whose prefix is unique drop out before
-longer prefixes are compared. Comparing every byte's suffix would shuffle
-many times the corpus, so the first comparisons look at sampled places only.
+Strings are compared by names, which are hashes; tasks build them by doubling,
+each from the names of its two halves. Ranking the suffixes of all bytes would
+shuffle many times the corpus, so only chosen places are compared between
+documents, first by short names and, where these repeat, by longer ones.
 
 Every string of ``LENGTH`` bytes is represented by the place in it whose next
 ``PREFIX`` bytes have the least name. Equal strings have their place at the same

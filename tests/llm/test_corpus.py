@@ -319,3 +319,30 @@ def test_line_model_tells_junk_from_prose_it_has_not_seen(spark):
     assert kept.pop(500) is False and kept.pop(501) is False
     assert sum(kept[i] == bool(i % 2) for i in range(60, 120)) >= 57
     assert quality.fit_line_model(table, labels.limit(0)) is None
+
+
+def test_long_and_repeated_documents_do_not_swell_the_fit(spark):
+    good, bad = "The river was calm, and birds sang.\nIt was late.", "MENU | HOME | MENU\n| TOP |"
+    rows = [(1, good), (2, bad)]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, quality int")
+    fit = lambda more: quality.fit_line_model(spark.createDataFrame([*rows, *more], "doc_id long, text string"), labels, fit_lines=50)
+    plain, more = fit([]), fit([(3, "x\n" * 50), (1, good), (2, bad), (2, bad)])
+    assert np.array_equal(plain.line, more.line) and np.array_equal(plain.step, more.step)
+
+
+def test_quality_counts_are_those_of_a_plain_count(docs, spark):
+    # Made-up texts; the last ones repeat lines and words, with white space that is none of ours (U+00A0).
+    more = ["a b c d e f g h i j k", "a b c d e " * 3, "x\n x\nx\n\n\nx \r\nx\u00a0\n", "#tag $5 | <b> 100%\u00a0& *", "w " * 9, "one two three four five six seven eight nine ten\n" * 2]
+    texts = [*_texts(), *more]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(i, t) for i, t in enumerate(more, len(_texts()))], "doc_id long, text string"))
+    found = {r.doc_id: r.quality_rules for r in quality.judged(table, None).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        words = WORD.findall(text or "")
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        seen = Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+        inside = {k + j for k in range(len(words) - 4) if seen[tuple(words[k : k + 5])] > 1 for j in range(5)}
+        failed = len(words) < 10 or 100 * len(inside) > 20 * len(words)
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(inside), failed, not failed)
+        r = found[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) == want
