@@ -30,13 +30,24 @@ def read_partitions(spark: SparkSession, table: str, schema: str, by: str) -> Da
     return rows.join(_runs(spark, table, by), [by, "run"], "left_semi").select(*empty.columns)
 
 
-def merge_partitions(updates: DataFrame, table: str, schema: str, keys: list[str], by: str) -> None:
+def merge_partitions(updates: DataFrame, table: str, schema: str, keys: list[str], by: str, only: str | None = None) -> None:
     """Puts ``updates`` into ``table``: rows with known ``keys`` are replaced, others are added.
 
     ``updates`` has each key once and no null in ``by``. Only the partitions it
     names are read and written. Merging the same rows again changes no result.
+
+    ``only`` names the partition of all ``updates``, if there is just one. While
+    that is new, they are written without a look at the rest of the table, so
+    the cost doesn't grow with the number of partitions.
     """
     spark = updates.sparkSession
+    if only and only.isalnum() and not path_exists(spark, f"{table}/rows/{by}={only}"):
+        run = f"{0:010d}-{uuid.uuid4().hex}"
+        columns = [c for c in spark.createDataFrame([], schema).columns if c != by]
+        updates.select(*columns).write.parquet(f"{table}/rows/{by}={only}/run={run}")
+        mark = spark.range(1).select(F.lit(only).alias(by), F.lit(run).alias("run"))
+        mark.coalesce(1).write.mode("append").parquet(f"{table}/runs")
+        return
     updates = materialize(updates.select(*spark.createDataFrame([], schema).columns))
     touched = updates.select(by).distinct()
     if touched.isEmpty():

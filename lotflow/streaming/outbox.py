@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from lotflow.operators import stock as ops
 from lotflow.operators.latest import dense_index
-from lotflow.session import run_folder
 from lotflow.sources.partitions import merge_partitions, read_partitions
-from lotflow.sources.sinks import latest_version, publish_version
+from lotflow.sources.sinks import latest_version, materialize, publish_version
 
 CALL_SCHEMA = (
     "order_no string, box_no string, customer_lot string, event_ts timestamp_ntz, direction string, action string, step int, transaction_id string"
 )
-RECORD_SCHEMA = f"{CALL_SCHEMA}, status string, message string, batch string"
+OUTCOME_SCHEMA = "transaction_id string, status string, message string, batch string"
 SEND_ORDER = ["order_no", "event_ts", "step", "box_no"]
 
 
@@ -49,24 +48,28 @@ def start_posting(spark: SparkSession, folder: str, send: Callable[[str], tuple[
     Calls of one order go out from one task, by time and step. A call that
     raises an error is recorded as failed.
     """
-    calls = spark.readStream.schema(CALL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/outbox/v={latest_version(spark, f'{folder}/outbox')}")
+    calls = spark.readStream.schema(CALL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(_outbox(spark, folder))
 
     def post(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.repartition("order_no").sortWithinPartitions(*SEND_ORDER)
         # Replies are written before they are used, so that no call is sent again when they are read twice.
-        replies = run_folder(spark, "outbox_replies")
-        ops.post_in_order(ops.render_requests(ordered, run_ts), send).write.parquet(replies)
-        parsed = ops.parse_responses(spark.read.schema(ops.RESPONSE_SCHEMA).parquet(replies))
-        status = F.when(F.col("success"), F.lit("SUCCESS")).otherwise(F.lit("FAIL"))
-        record = batch.join(parsed, "transaction_id").withColumn("status", status).withColumn("batch", F.lit(f"{batch_id:010d}"))
-        merge_partitions(record, f"{folder}/record", RECORD_SCHEMA, ["transaction_id"], "batch")
+        replies = materialize(ops.post_in_order(batch.repartition("order_no").sortWithinPartitions(*SEND_ORDER), send))
+        status = F.when(F.col("success"), F.lit("SUCCESS")).otherwise(F.lit("FAIL")).alias("status")
+        name = f"{batch_id:010d}"
+        outcomes = ops.parse_responses(replies.coalesce(1)).select("transaction_id", status, "message", F.lit(name).alias("batch"))
+        merge_partitions(outcomes, f"{folder}/record", OUTCOME_SCHEMA, ["transaction_id"], "batch", name)
 
-    return calls.writeStream.foreachBatch(post).option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start()
+    requests = ops.render_requests(calls, run_ts)
+    return requests.writeStream.foreachBatch(post).option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start()
+
+
+def _outbox(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/outbox/v={latest_version(spark, f'{folder}/outbox')}"
 
 
 def posting_record(spark: SparkSession, folder: str) -> DataFrame:
     """One row per call sent so far, with its outcome."""
-    return read_partitions(spark, f"{folder}/record", RECORD_SCHEMA, "batch")
+    calls = spark.read.schema(CALL_SCHEMA).parquet(_outbox(spark, folder))
+    return calls.join(read_partitions(spark, f"{folder}/record", OUTCOME_SCHEMA, "batch"), "transaction_id")
 
 
 def post_outbox(calls: DataFrame, send: Callable[[str], tuple[int, str]], run_ts: dt.datetime, folder: str) -> DataFrame:

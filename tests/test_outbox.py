@@ -63,3 +63,18 @@ def test_only_the_unfinished_batch_is_sent_again(spark, tmp_path, monkeypatch):
     repeated = {t for t in again if again.count(t) > 1}
     assert len(rows) == 40 and set(again) == {r.transaction_id for r in rows}
     assert first and repeated == set(sent) - first and max(again.count(t) for t in again) == 2
+
+
+def test_a_batch_costs_a_few_jobs_however_many_came_before(spark, tmp_path):
+    box = f"{tmp_path}/box"
+    outbox.fill_outbox(_calls(spark), box, RUN, calls_per_batch=5)
+    query = outbox.start_posting(spark, box, _service(str(tmp_path)), RUN)
+    query.awaitTermination()
+    batches = query.lastProgress["batchId"] + 1
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+    assert batches >= 3 and outbox.posting_record(spark, box).count() == 40
+    assert 0 < jobs <= 5 * batches
+
+
+def test_an_outbox_without_calls(spark, tmp_path):
+    assert outbox.post_outbox(_calls(spark).limit(0), _service(str(tmp_path)), RUN, f"{tmp_path}/box").collect() == []

@@ -39,3 +39,11 @@ def test_run_without_its_mark_does_not_count(spark, tmp_path):
     assert _rows(spark, table) == {("0101", 1, 10)}
     _merge(spark, [], table)
     assert _rows(spark, table) == {("0101", 1, 10)}
+
+
+def test_a_single_partition_is_merged_as_among_others(spark, tmp_path):
+    for k, only in enumerate((None, "0101")):
+        table = f"{tmp_path}/{k}"
+        for rows in ([("0101", 1, 10), ("0101", 2, 11)], [("0101", 2, 20)], [("0101", 2, 20), ("0101", 3, 21)]):
+            merge_partitions(spark.createDataFrame(rows, SCHEMA), table, SCHEMA, ["day", "id"], "day", only)
+        assert _rows(spark, table) == {("0101", 1, 10), ("0101", 2, 20), ("0101", 3, 21)}
