@@ -8,6 +8,7 @@ itself always cuts, so the ids are those of the whole text.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -60,6 +61,7 @@ class PieceEncoder:
         self.known: dict[str, int] = {}
         self.ends = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
+        self.marks: dict[str, list[int]] = {}
 
     def _marked(self, text: str) -> str:
         """``text`` with a mark wherever the tokenizer is sure to cut."""
@@ -83,22 +85,31 @@ class PieceEncoder:
             at = cut.start()
         yield text[at:]
 
-    def _look_up(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of pieces: plain words from the model itself, others through all steps."""
-        out: list[list[int]] = [[]] * len(pieces)
-        rest = []
-        for k, piece in enumerate(pieces):
-            plain = _PLAIN.fullmatch(piece)
-            if not plain:
-                rest.append(k)
+    def _learn(self, pieces: list[str]) -> None:
+        """Remembers the ids of new pieces: plain words from the model itself, others through all steps."""
+        ids, lengths, plain, rest = array("I"), array("q"), [], []
+        tokenize, marks, lower, space = self.model.tokenize, self.marks, self.spaces == "dropped", "" if self.spaces == "dropped" else "Ġ"
+        for piece in pieces:
+            found = _PLAIN.fullmatch(piece)
+            if not found:
+                rest.append(piece)
                 continue
-            word = _spelled(plain[2].lower()) if self.spaces == "dropped" else "Ġ" * len(plain[1]) + _spelled(plain[2])
-            out[k] = [t.id for t in self.model.tokenize(word)]
-            if plain[3]:
-                out[k] += [t.id for t in self.model.tokenize(plain[3])]
-        for k, found in zip(rest, self.tokenizer.encode_batch_fast([pieces[k] for k in rest], add_special_tokens=False), strict=True):
-            out[k] = found.ids
-        return out
+            lead, word, after = found.groups()
+            word = _spelled(word.lower() if lower else word)
+            before = len(ids)
+            ids.extend([t.id for t in tokenize(space + word if lead else word)])
+            if after:
+                if after not in marks:
+                    marks[after] = [t.id for t in tokenize(after)]
+                ids.extend(marks[after])
+            plain.append(piece)
+            lengths.append(len(ids) - before)
+        for found in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False):
+            ids.extend(found.ids)
+            lengths.append(len(found.ids))
+        self.known.update(zip(chain(plain, rest), range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.frombuffer(lengths, np.int64))])
+        self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)])
 
     def _encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` in a row, and how many each text has."""
@@ -110,11 +121,7 @@ class PieceEncoder:
         pieces = coded.dictionary.to_pylist()
         fresh = [p for p in pieces if p not in self.known]
         if fresh:
-            found = self._look_up(fresh)
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+            self._learn(fresh)
         at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
         lengths = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(lengths)

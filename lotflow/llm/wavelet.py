@@ -44,7 +44,7 @@ class WaveletMatrix:
         zeros, before = np.empty(levels, np.int64), np.zeros((levels, blocks), np.uint32)
         planes = np.zeros((levels, blocks * BLOCK // 8), np.uint8)
         for level in range(levels):
-            ones = (now >> (levels - 1 - level)) & 1 == 1
+            ones = (now & (1 << (levels - 1 - level))) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[level, : len(packed)] = packed
             per_block = np.bitwise_count(planes[level].view(np.uint64)).reshape(blocks, -1).sum(1, dtype=np.uint32)

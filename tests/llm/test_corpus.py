@@ -53,6 +53,20 @@ def test_ids_are_those_of_the_whole_text():
                 assert found.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_marks_after_words_are_looked_up_once():
+    encoder, asked = tokens.PieceEncoder(_file("byte_bpe_50k.json"), "leading"), []
+
+    class Model:
+        def tokenize(self, text, model=encoder.model):
+            asked.append(text)
+            return model.tokenize(text)
+
+    encoder.model = Model()
+    found = [ids.tolist() for ids in encoder.encode(["one, two, three,", "four, five."])]
+    assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in ("one, two, three,", "four, five.")]
+    assert sorted(asked) == sorted(["one", "Ġtwo", "Ġthree", "four", "Ġfive", ",", "."])
+
+
 def test_wavelet_matrix_answers_like_a_list():
     values = np.random.default_rng(0).integers(0, 700, 3000).astype(np.uint32)
     _, ends, matrix = wavelet.from_bytes(wavelet.to_bytes([None, 4], np.array([1000, 3000]), values))
